@@ -53,14 +53,13 @@ def high_water(target: DataFrame | None, ts: str):
 
 
 def _aligned(batch: DataFrame, target: DataFrame | None) -> DataFrame:
-    """Batch columns in target order, then any new batch columns."""
+    """Batch columns in target order (NULL where the batch lacks one), then new ones."""
     if target is None:
         return batch
     extra = [c for c in batch.columns if c not in target.columns]
-    missing = [c for c in target.columns if c not in batch.columns]
-    if missing:
-        raise MergeRefused(f"batch lacks target columns {missing}")
-    return batch.select(*target.columns, *extra)
+    return batch.select(*[
+        F.col(c) if c in batch.columns else F.lit(None).cast(target.schema[c].dataType).alias(c)
+        for c in target.columns], *extra)
 
 
 def merge_insert(spark: SparkSession, batch: DataFrame, path: str, key: str,
@@ -82,35 +81,42 @@ def _touched(values: DataFrame, partition_cols: list[str]) -> DataFrame:
     return values.select(*partition_cols).distinct()
 
 
-def merge_upsert(spark: SparkSession, batch: DataFrame, path: str, key: str,
-                 partition_cols: list[str], staging_root: str) -> DataFrame:
-    """Replace target rows matched on ``key`` and insert the other batch rows.
+def merge_upsert(spark: SparkSession, batch: DataFrame, path: str, keys: list[str] | str,
+                 partition_cols: list[str], staging_root: str,
+                 key_determines_partition: bool = False) -> DataFrame:
+    """Replace target rows matched on ``keys`` and insert the other batch rows.
 
     Only partitions holding a batch row or a matched target row are
-    rewritten; the rest of the table is not read beyond its key and partition
-    columns.  A batch in which several rows share a key that the target holds
-    is refused (the replacement would be ambiguous); several new rows with one
-    key are all inserted.  When nothing matches, the batch is simply appended.
+    rewritten.  When the key determines the partition (a trip id hashes the
+    pickup time that also names the month), matches are looked for only in
+    the batch's partitions, which the semi join prunes at scan time; otherwise
+    the target's key and partition columns are scanned.  A batch in which
+    several rows share a key the target holds is refused, as the replacement
+    would be ambiguous; several new rows with one key are all inserted.  When
+    nothing matches, the batch is simply appended.
     """
+    keys = [keys] if isinstance(keys, str) else list(keys)
     target = read_target(spark, path)
     if target is None:
         write_partitioned(batch, path, partition_cols, mode="overwrite")
         return read_target(spark, path)
     batch = _aligned(batch, target)
-    target_keys = target.select(key, *partition_cols)
-    matched = target_keys.join(batch.select(key).distinct(), key, "left_semi")
-    ambiguous = (batch.join(matched.select(key).distinct(), key, "left_semi")
-                 .groupBy(key).count().filter(F.col("count") > 1))
+    batch_parts = _touched(batch, partition_cols)
+    candidates = target.select(*keys, *partition_cols)
+    if key_determines_partition and partition_cols:
+        candidates = candidates.join(F.broadcast(batch_parts), partition_cols, "left_semi")
+    batch_keys = batch.select(*keys).distinct()
+    matched = candidates.join(batch_keys, keys, "left_semi")
+    ambiguous = (batch.join(matched.select(*keys).distinct(), keys, "left_semi")
+                 .groupBy(*keys).count().filter(F.col("count") > 1))
     if ambiguous.limit(1).count() > 0:
         raise MergeRefused("several batch rows match one target row")
     if matched.limit(1).count() == 0:
         write_partitioned(batch, path, partition_cols, mode="append")
         return read_target(spark, path)
-    touched = _touched(batch, partition_cols).unionByName(
-        _touched(matched, partition_cols)).distinct()
-    kept = (target.join(F.broadcast(touched) if len(partition_cols) else touched,
-                        partition_cols, "left_semi")
-            .join(batch.select(key).distinct(), key, "left_anti"))
+    touched = batch_parts.unionByName(_touched(matched, partition_cols)).distinct()
+    kept = (target.join(F.broadcast(touched), partition_cols, "left_semi")
+            .join(batch_keys, keys, "left_anti"))
     for c in batch.columns:
         if c not in kept.columns:
             kept = kept.withColumn(c, F.lit(None).cast(batch.schema[c].dataType))

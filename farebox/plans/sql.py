@@ -143,12 +143,38 @@ _MODEL_CHAIN = [
 ]
 
 
+_CTE_NAMES = [n for n, _ in _MODEL_CHAIN]
+
+
+def model_ctes(upto: str, prefix: str = "", green: str = "green_tripdata",
+               yellow: str = "yellow_tripdata") -> list[str]:
+    """CTE definitions of the model chain up to ``upto``, names prefixed.
+
+    ``green`` and ``yellow`` replace the raw tables, e.g. by a filtered subquery.
+    """
+    import re
+
+    chain = _MODEL_CHAIN[: _CTE_NAMES.index(upto) + 1]
+    out = []
+    for name, body in chain:
+        text = body.replace("FROM green_tripdata", f"FROM {green}").replace(
+            "FROM yellow_tripdata", f"FROM {yellow}")
+        for other in _CTE_NAMES:
+            text = re.sub(rf"\bFROM {other}\b", f"FROM {prefix}{other}", text)
+            text = re.sub(rf"\bJOIN {other}\b", f"JOIN {prefix}{other}", text)
+        out.append(f"{prefix}{name} AS ({text}\n)")
+    return out
+
+
 def with_models(final: str, upto: str) -> str:
     """``final`` preceded by the model chain up to and including ``upto``."""
-    names = [n for n, _ in _MODEL_CHAIN]
-    chain = _MODEL_CHAIN[: names.index(upto) + 1]
-    ctes = ",\n".join(f"{name} AS ({body}\n)" for name, body in chain)
-    return f"WITH {ctes}\n{final}"
+    return "WITH " + ",\n".join(model_ctes(upto)) + "\n" + final
+
+
+def _files_before(table: str, month: str, inclusive: bool = False) -> str:
+    op = "<=" if inclusive else "<"
+    return (f"(SELECT * FROM {table} WHERE regexp_extract(source_file, '(\\d{{4}}-\\d{{2}})', 1)"
+            f" {op} '{month}')")
 
 
 STAGE_GREEN_SQL = STAGE_GREEN_BODY
@@ -222,3 +248,61 @@ SELECT count(*) AS zero_fare_trips FROM yellow_tripdata WHERE fare_amount = 0"""
 VENDORS_BETWEEN_DATES_SQL = """
 SELECT DISTINCT VendorID FROM yellow_tripdata
 WHERE tpep_dropoff_datetime BETWEEN TIMESTAMP '2020-03-01' AND TIMESTAMP '2020-03-15'"""
+
+# Incremental refreshes ------------------------------------------------------
+
+_PRIOR_AND_BATCH = (
+    model_ctes("fact", "p_", _files_before("green_tripdata", "2020-01"),
+               _files_before("yellow_tripdata", "2020-01"))
+    + model_ctes("fact", "b_"))
+
+REFRESH_FACT_INCREMENTAL_SQL = "WITH " + ",\n".join(_PRIOR_AND_BATCH) + """
+SELECT * FROM p_fact
+UNION ALL
+SELECT * FROM b_fact
+WHERE (SELECT max(pickup_datetime) FROM p_fact) IS NULL
+   OR pickup_datetime > (SELECT max(pickup_datetime) FROM p_fact)"""
+
+HIGH_WATER_DROPPED_ROWS_SQL = "WITH " + ",\n".join(_PRIOR_AND_BATCH) + """
+SELECT b.trip_id, b.taxi_type, b.pickup_datetime,
+       CASE WHEN b.pickup_datetime = h.high THEN 'equal' ELSE 'late' END AS reason
+FROM b_fact b, (SELECT max(pickup_datetime) AS high FROM p_fact) h
+WHERE b.pickup_datetime <= h.high
+  AND NOT EXISTS (SELECT 1 FROM p_fact p WHERE p.trip_id = b.trip_id)"""
+
+FACT_ADD_NEW_COLUMNS_SQL = "WITH " + ",\n".join(_PRIOR_AND_BATCH) + """
+SELECT *, CAST(NULL AS DATE) AS pickup_date FROM p_fact
+UNION ALL
+SELECT *, CAST(pickup_datetime AS DATE) AS pickup_date FROM b_fact b
+WHERE NOT EXISTS (SELECT 1 FROM p_fact p WHERE p.trip_id = b.trip_id)"""
+
+
+def _sequence_ctes(first: str = "2019-01", last: str = "2020-12") -> list[str]:
+    """Facts of files up to each month, the running high-water mark, and the grown fact."""
+    months, y, m = [], int(first[:4]), int(first[5:7])
+    while f"{y:04d}-{m:02d}" <= last:
+        months.append(f"{y:04d}-{m:02d}")
+        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
+    ctes: list[str] = []
+    for i, month in enumerate(months):
+        ctes += model_ctes("fact", f"m{i:02d}_",
+                           _files_before("green_tripdata", month, inclusive=True),
+                           _files_before("yellow_tripdata", month, inclusive=True))
+    marks = " UNION ALL ".join(
+        f"SELECT {i} AS k, max(pickup_datetime) AS mx FROM m{i:02d}_fact"
+        for i in range(len(months)))
+    ctes.append(f"marks AS ({marks})")
+    parts = ["SELECT * FROM m00_fact"]
+    for i in range(1, len(months)):
+        high = f"(SELECT max(mx) FROM marks WHERE k < {i})"
+        parts.append(f"SELECT * FROM m{i:02d}_fact WHERE {high} IS NULL "
+                     f"OR pickup_datetime > {high}")
+    ctes.append("seq_fact AS (" + "\nUNION ALL\n".join(parts) + ")")
+    return ctes
+
+
+MONTHLY_FACT_REFRESH_SEQUENCE_SQL = "WITH " + ",\n".join(_sequence_ctes()) + """
+SELECT * FROM seq_fact"""
+
+INCREMENTAL_ROLLUP_REFRESH_SQL = "WITH " + ",\n".join(_sequence_ctes()) + "\n" + (
+    ROLLUP_BODY.replace("FROM fact f", "FROM seq_fact f"))
