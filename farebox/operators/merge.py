@@ -63,24 +63,49 @@ def _aligned(batch: DataFrame, target: DataFrame | None) -> DataFrame:
 
 
 def merge_insert(spark: SparkSession, batch: DataFrame, path: str, key: str,
-                 partition_cols: list[str]) -> DataFrame:
+                 partition_cols: list[str], key_determines_partition: bool = False,
+                 schema=None) -> DataFrame:
     """Append batch rows whose ``key`` is absent from the target at ``path``.
 
     The batch is not deduplicated: two new rows with one key are both
     inserted, and a later correction of a stored key is ignored.  Rerunning a
-    batch therefore adds nothing.  Creates the target when absent.
+    batch therefore adds nothing.  Creates the target when absent.  When the
+    key determines the partition (a row hash that covers the partitioning
+    timestamp), only the batch's partitions of the target are read.
     """
     target = read_target(spark, path)
-    new_rows = batch if target is None else batch.join(
-        target.select(key).distinct(), key, "left_anti")
+    if target is None:
+        new_rows = batch
+    else:
+        stored = target.select(key, *partition_cols)
+        if key_determines_partition and partition_cols:
+            stored = _in_partitions(stored, _touched(batch, partition_cols), partition_cols)
+        new_rows = batch.join(stored.select(key).distinct(), key, "left_anti")
     write_partitioned(_aligned(new_rows, target), path, partition_cols, mode="append")
-    return read_target(spark, path)
+    out = read_target(spark, path)
+    if out is None and schema is not None:
+        return spark.createDataFrame([], schema)
+    return out
 
 
 def _touched(values: DataFrame, partition_cols: list[str]) -> DataFrame:
     return values.select(*partition_cols).distinct()
 
 
+def _in_partitions(df: DataFrame, parts: DataFrame, partition_cols: list[str]) -> DataFrame:
+    """Rows of ``df`` in the listed partitions; the NULL partition matches NULL.
+
+    The partition list is small (distinct partition values), so it is
+    broadcast and the semi join prunes the scan to those folders.
+    """
+    renamed = parts.select(*[F.col(c).alias(f"__p_{c}") for c in partition_cols])
+    cond = None
+    for c in partition_cols:
+        term = F.col(c).eqNullSafe(F.col(f"__p_{c}"))
+        cond = term if cond is None else cond & term
+    return df.join(F.broadcast(renamed), cond, "left_semi")
+
+
 def merge_upsert(spark: SparkSession, batch: DataFrame, path: str, keys: list[str] | str,
                  partition_cols: list[str], staging_root: str,
                  key_determines_partition: bool = False) -> DataFrame:
@@ -104,7 +129,7 @@ def merge_upsert(spark: SparkSession, batch: DataFrame, path: str, keys: list[st
     batch_parts = _touched(batch, partition_cols)
     candidates = target.select(*keys, *partition_cols)
     if key_determines_partition and partition_cols:
-        candidates = candidates.join(F.broadcast(batch_parts), partition_cols, "left_semi")
+        candidates = _in_partitions(candidates, batch_parts, partition_cols)
     batch_keys = batch.select(*keys).distinct()
     matched = candidates.join(batch_keys, keys, "left_semi")
     ambiguous = (batch.join(matched.select(*keys).distinct(), keys, "left_semi")
@@ -115,8 +140,7 @@ def merge_upsert(spark: SparkSession, batch: DataFrame, path: str, keys: list[st
         write_partitioned(batch, path, partition_cols, mode="append")
         return read_target(spark, path)
     touched = batch_parts.unionByName(_touched(matched, partition_cols)).distinct()
-    kept = (target.join(F.broadcast(touched), partition_cols, "left_semi")
-            .join(batch_keys, keys, "left_anti"))
+    kept = _in_partitions(target, touched, partition_cols).join(batch_keys, keys, "left_anti")
     for c in batch.columns:
         if c not in kept.columns:
             kept = kept.withColumn(c, F.lit(None).cast(batch.schema[c].dataType))
