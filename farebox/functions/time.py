@@ -32,13 +32,23 @@ def month_of_file(file_name: Column | str) -> Column:
     return F.regexp_extract(_c(file_name), r"(\d{4}-\d{2})", 1)
 
 
+def minute_number(ts: Column | str) -> Column:
+    """Whole minutes from 1970-01-01 00:00 to the start of the timestamp's minute.
+
+    Computed from calendar fields of a ``timestamp_ntz``, so no time zone is
+    involved.
+    """
+    col = _c(ts)
+    days = F.datediff(F.to_date(col), F.lit(dt.date(1970, 1, 1))).cast("bigint")
+    return days * 1440 + F.hour(col) * 60 + F.minute(col)
+
+
 def duration_minutes(start: Column | str, end: Column | str) -> Column:
     """Minute boundaries crossed from ``start`` to ``end`` (negative if reversed).
 
     Both ends are truncated to the minute first, so 10:00:59 to 10:01:01 is 1.
     """
-    return F.timestamp_diff("MINUTE", F.date_trunc("minute", _c(start)),
-                            F.date_trunc("minute", _c(end)))
+    return (minute_number(end) - minute_number(start)).cast("bigint")
 
 
 def date_bound(day: str | dt.date) -> Column:

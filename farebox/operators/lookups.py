@@ -10,14 +10,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_MAX_ROWS = 1_000_000  # dimensions up to this many rows are shipped to every task
+BROADCAST_MAX_ROWS = 100_000  # dimensions up to this many rows are shipped to every task
+
+
+_SMALL: dict[tuple[int, int], bool] = {}
 
 
 def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``dim`` with a broadcast hint when it has at most ``max_rows`` rows."""
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
+    """``dim`` with a broadcast hint when it has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows; its answer is remembered
+    per query plan for the session, so a static lookup is counted once.
+    """
+    key = (dim.semanticHash(), max_rows)
+    if key not in _SMALL:
+        _SMALL[key] = dim.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(dim) if _SMALL[key] else dim
 
 
 def lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,

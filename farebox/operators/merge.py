@@ -27,9 +27,9 @@ class MergeRefused(ValueError):
     """A batch that would make a merge ambiguous."""
 
 
-def read_target(spark: SparkSession, path: str) -> DataFrame | None:
-    """A written table with all its files' columns (new columns NULL for old files)."""
-    return try_read_parquet(spark, path, merge_schema=True)
+def read_target(spark: SparkSession, path: str, merge_schema: bool = True) -> DataFrame | None:
+    """A written table; with ``merge_schema`` all its files' columns (NULL where absent)."""
+    return try_read_parquet(spark, path, merge_schema=merge_schema)
 
 
 def after_high_water(batch: DataFrame, target: DataFrame | None, ts: str) -> DataFrame:
@@ -63,8 +63,7 @@ def _aligned(batch: DataFrame, target: DataFrame | None) -> DataFrame:
 
 
 def merge_insert(spark: SparkSession, batch: DataFrame, path: str, key: str,
-                 partition_cols: list[str], key_determines_partition: bool = False,
-                 schema=None) -> DataFrame:
+                 partition_cols: list[str], key_determines_partition: bool = False) -> None:
     """Append batch rows whose ``key`` is absent from the target at ``path``.
 
     The batch is not deduplicated: two new rows with one key are both
@@ -73,7 +72,7 @@ def merge_insert(spark: SparkSession, batch: DataFrame, path: str, key: str,
     key determines the partition (a row hash that covers the partitioning
     timestamp), only the batch's partitions of the target are read.
     """
-    target = read_target(spark, path)
+    target = read_target(spark, path, merge_schema=False)
     if target is None:
         new_rows = batch
     else:
@@ -82,10 +81,6 @@ def merge_insert(spark: SparkSession, batch: DataFrame, path: str, key: str,
             stored = _in_partitions(stored, _touched(batch, partition_cols), partition_cols)
         new_rows = batch.join(stored.select(key).distinct(), key, "left_anti")
     write_partitioned(_aligned(new_rows, target), path, partition_cols, mode="append")
-    out = read_target(spark, path)
-    if out is None and schema is not None:
-        return spark.createDataFrame([], schema)
-    return out
 
 
 def _touched(values: DataFrame, partition_cols: list[str]) -> DataFrame:
@@ -108,7 +103,7 @@ def _in_partitions(df: DataFrame, parts: DataFrame, partition_cols: list[str]) -
 
 def merge_upsert(spark: SparkSession, batch: DataFrame, path: str, keys: list[str] | str,
                  partition_cols: list[str], staging_root: str,
-                 key_determines_partition: bool = False) -> DataFrame:
+                 key_determines_partition: bool = False) -> None:
     """Replace target rows matched on ``keys`` and insert the other batch rows.
 
     Only partitions holding a batch row or a matched target row are
@@ -124,23 +119,27 @@ def merge_upsert(spark: SparkSession, batch: DataFrame, path: str, keys: list[st
     target = read_target(spark, path)
     if target is None:
         write_partitioned(batch, path, partition_cols, mode="overwrite")
-        return read_target(spark, path)
+        return
     batch = _aligned(batch, target)
-    batch_parts = _touched(batch, partition_cols)
+    batch_parts = _touched(batch, partition_cols) if partition_cols else None
     candidates = target.select(*keys, *partition_cols)
     if key_determines_partition and partition_cols:
         candidates = _in_partitions(candidates, batch_parts, partition_cols)
     batch_keys = batch.select(*keys).distinct()
     matched = candidates.join(batch_keys, keys, "left_semi")
+    if matched.limit(1).count() == 0:
+        write_partitioned(batch, path, partition_cols, mode="append")
+        return
     ambiguous = (batch.join(matched.select(*keys).distinct(), keys, "left_semi")
                  .groupBy(*keys).count().filter(F.col("count") > 1))
     if ambiguous.limit(1).count() > 0:
         raise MergeRefused("several batch rows match one target row")
-    if matched.limit(1).count() == 0:
-        write_partitioned(batch, path, partition_cols, mode="append")
-        return read_target(spark, path)
-    touched = batch_parts.unionByName(_touched(matched, partition_cols)).distinct()
-    kept = _in_partitions(target, touched, partition_cols).join(batch_keys, keys, "left_anti")
+    if partition_cols:
+        touched = batch_parts.unionByName(_touched(matched, partition_cols)).distinct()
+        kept = _in_partitions(target, touched, partition_cols).join(batch_keys, keys,
+                                                                    "left_anti")
+    else:
+        kept = target.join(batch_keys, keys, "left_anti")
     for c in batch.columns:
         if c not in kept.columns:
             kept = kept.withColumn(c, F.lit(None).cast(batch.schema[c].dataType))
@@ -149,11 +148,10 @@ def merge_upsert(spark: SparkSession, batch: DataFrame, path: str, keys: list[st
     write_partitioned(rewritten, staging, partition_cols, mode="overwrite")
     staged = spark.read.parquet(staging)
     write_partitioned(staged.select(*batch.columns), path, partition_cols, mode="overwrite")
-    return read_target(spark, path)
 
 
 def append_new_columns(spark: SparkSession, batch: DataFrame, path: str,
-                       partition_cols: list[str]) -> DataFrame:
+                       partition_cols: list[str]) -> None:
     """Append a batch that may carry new columns; none is dropped or retyped.
 
     The new columns enter the stored schema through the appended files; a
@@ -165,4 +163,3 @@ def append_new_columns(spark: SparkSession, batch: DataFrame, path: str,
             if c in batch.columns and batch.schema[c].dataType != target.schema[c].dataType:
                 raise MergeRefused(f"column {c} would change type")
     write_partitioned(_aligned(batch, target), path, partition_cols, mode="append")
-    return read_target(spark, path)

@@ -144,8 +144,8 @@ def freshness(df: DataFrame, ts: str, as_of, warn_hours: float,
               error_hours: float) -> DataFrame:
     """Grade the age of the newest ``ts`` against warning and error thresholds."""
     newest = df.agg(F.max(ts).alias("newest"))
-    age = (F.unix_micros(F.lit(as_of).cast("timestamp"))
-           - F.unix_micros(F.col("newest").cast("timestamp"))) / F.lit(3_600_000_000.0)
+    age = F.timestamp_diff("MICROSECOND", F.col("newest"),
+                           F.lit(as_of).cast("timestamp_ntz")) / F.lit(3_600_000_000.0)
     return newest.select(
         F.col("newest"), age.alias("age_hours")).withColumn(
         "status",

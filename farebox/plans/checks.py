@@ -37,7 +37,7 @@ from farebox.plans.marts import (
 )
 from farebox.plans.staging import stage_green, stage_yellow
 from farebox.plans.trips import clean_trips, union_trips
-from farebox.session import new_run_dir
+from farebox.session import new_run_dir, spark_job
 from farebox.sources.tables import read_table
 from farebox.sources.writers import write_table
 
@@ -141,16 +141,19 @@ def publish(spark: SparkSession, tables: dict[str, DataFrame], run_dir: str,
 # Jobs over a data folder --------------------------------------------------
 
 
+@spark_job
 def check_not_null_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL counts of the fact's not-null columns."""
     return null_counts(build_fact(spark, data_dir), S.FACT_NOT_NULL)
 
 
+@spark_job
 def check_unique_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip ids held by more than one fact row."""
     return unique(build_fact(spark, data_dir), "trip_id")
 
 
+@spark_job
 def check_accepted_values_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment codes and taxi types outside their accepted lists, with counts."""
     trips = clean_trips(union_trips(stage_green(read_table(spark, data_dir, "green_tripdata")),
@@ -167,6 +170,7 @@ def check_accepted_values_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+@spark_job
 def check_relationships_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact location ids with no zone, per column."""
     fact = build_fact(spark, data_dir)
@@ -177,12 +181,14 @@ def check_relationships_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+@spark_job
 def check_unique_combination_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated zone, month and type combinations of the rollup."""
     return unique_combination(monthly_zone_revenue(build_fact(spark, data_dir)),
                               ["pu_zone", "revenue_month", "taxi_type"])
 
 
+@spark_job
 def enforce_fact_contract_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the fact under its contract and report the schema as written."""
     path = f"{new_run_dir(spark, 'enforce_fact_contract')}/fct_trips"
@@ -190,6 +196,7 @@ def enforce_fact_contract_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema_rows(spark, read_fact(spark, path).schema)
 
 
+@spark_job
 def run_check_suite_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every declared check with its failure count, from one build of the models."""
     run_dir = new_run_dir(spark, "run_check_suite")
@@ -197,6 +204,7 @@ def run_check_suite_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_checks(spark, tables, declared_checks())
 
 
+@spark_job
 def build_and_test_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all models, run the checks, publish only when no blocking check fails."""
     run_dir = new_run_dir(spark, "build_and_test_models")

@@ -25,17 +25,17 @@ from farebox.operators.merge import (
     append_new_columns,
     high_water,
     merge_upsert,
-    read_target,
 )
 from farebox.plans.marts import (
     FACT_PARTITION,
     build_fact,
+    fact_high_water,
     monthly_zone_revenue,
     read_fact,
     store_fact,
     with_partition,
 )
-from farebox.session import new_run_dir
+from farebox.session import new_run_dir, spark_job
 from farebox.sources.writers import write_partitioned
 
 ROLLUP_KEY = ["pu_zone", "revenue_month", "taxi_type"]
@@ -69,8 +69,7 @@ def refresh_fact(spark: SparkSession, path: str, build_batch, staging_root: str)
     (written) so that it is computed a single time, then upserted on trip_id,
     touching only the months it holds.  Returns the added rows (staged).
     """
-    target = read_target(spark, path)
-    high = high_water(target, "pickup_datetime")
+    high = fact_high_water(spark, path)
     staged_path = f"{staging_root}/batch-{uuid.uuid4().hex}"
     batch = build_batch(high)
     store_fact(batch, staged_path)
@@ -156,6 +155,7 @@ def _prior(spark: SparkSession, data_dir: str, path: str, cutoff: str = CUTOFF)
     return read_fact(spark, path)
 
 
+@spark_job
 def refresh_fact_incremental_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prior fact of files before 2020-01, refreshed with the full batch."""
     run_dir = new_run_dir(spark, "refresh_fact_incremental")
@@ -165,6 +165,7 @@ def refresh_fact_incremental_job(spark: SparkSession, data_dir: str) -> DataFram
     return read_fact(spark, path, S.FACT_COLUMNS)
 
 
+@spark_job
 def high_water_dropped_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips the 2020-01 refresh skips because they are not later than the mark."""
     run_dir = new_run_dir(spark, "high_water_dropped_rows")
@@ -172,6 +173,7 @@ def high_water_dropped_rows_job(spark: SparkSession, data_dir: str) -> DataFrame
     return high_water_dropped(prior, build_fact(spark, data_dir))
 
 
+@spark_job
 def fact_add_new_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge a batch carrying a new pickup_date column into the prior fact."""
     run_dir = new_run_dir(spark, "fact_add_new_columns")
@@ -184,6 +186,7 @@ def fact_add_new_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_fact(spark, path, S.FACT_COLUMNS + ["pickup_date"])
 
 
+@spark_job
 def monthly_fact_refresh_sequence_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after monthly refreshes from 2019-01 to 2020-12."""
     run_dir = new_run_dir(spark, "monthly_fact_refresh_sequence")
@@ -191,6 +194,7 @@ def monthly_fact_refresh_sequence_job(spark: SparkSession, data_dir: str) -> Dat
     return read_fact(spark, fact_path, S.FACT_COLUMNS)
 
 
+@spark_job
 def incremental_rollup_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rollup kept current through the monthly refreshes, touched groups only."""
     run_dir = new_run_dir(spark, "incremental_rollup_refresh")

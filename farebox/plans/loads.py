@@ -16,7 +16,7 @@ from farebox import schemas as S
 from farebox.functions.time import month_of_file
 from farebox.operators.merge import merge_insert, read_target
 from farebox.plans.incremental import months_between
-from farebox.session import new_run_dir
+from farebox.session import new_run_dir, spark_job
 from farebox.sources.csv_text import (
     bad_lines,
     clean_line,
@@ -28,7 +28,7 @@ from farebox.sources.csv_text import (
     warehouse_columns,
 )
 from farebox.sources.tables import read_table
-from farebox.sources.writers import write_table
+from farebox.sources.writers import write_partitioned, write_table
 
 DAY = "pickup_day"
 
@@ -47,12 +47,12 @@ def first_file_rows(rows: DataFrame, order: list[str]) -> DataFrame:
 
 
 def load_lines(spark: SparkSession, lines: DataFrame, feed: str, target: str,
-               order: list[str]) -> DataFrame:
+               order: list[str]) -> None:
     """Parse, hash and merge a set of landed files into the ``feed`` target.
 
     Lines failing their types go to ``{target}_rejects``.  Hashes already in
     the target are skipped; among the new ones, the first file by ``order``
-    wins.  Returns the target.
+    wins.
     """
     parsed = parse_lines(lines, feed)
     write_table(bad_lines(parsed), f"{target}_rejects", mode="append")
@@ -60,12 +60,11 @@ def load_lines(spark: SparkSession, lines: DataFrame, feed: str, target: str,
     winners = first_file_rows(rows, order).drop("landed_at")
     batch = winners.withColumn(DAY, F.to_date(F.col(S.CSV_PICKUP[feed])))
     merge_insert(spark, batch, target, "unique_row_id", [DAY], key_determines_partition=True)
-    return read_warehouse(spark, target, feed)
 
 
 def read_warehouse(spark: SparkSession, target: str, feed: str) -> DataFrame:
     """A loaded warehouse table's columns, without its day partition column."""
-    df = read_target(spark, target)
+    df = read_target(spark, target, merge_schema=False)
     if df is None:
         raise FileNotFoundError(target)
     return df.select(*warehouse_columns(feed))
@@ -146,29 +145,35 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "tripdata_csv")
 
 
+@spark_job
 def load_month_csv_job(spark: SparkSession, data_dir: str,
                        file: str = "yellow_tripdata_2020-01.csv") -> DataFrame:
     """Load one monthly yellow CSV file into an absent day-partitioned target."""
     target = f"{new_run_dir(spark, 'load_month_csv')}/yellow_tripdata"
     lines = _lines(spark, data_dir).filter(F.col("source_file") == file)
-    return load_lines(spark, lines, "yellow", target, ["filename"])
+    load_lines(spark, lines, "yellow", target, ["filename"])
+    return read_warehouse(spark, target, "yellow")
 
 
+@spark_job
 def backfill_months_csv_job(spark: SparkSession, data_dir: str, first: str = "2020-01",
                             last: str = "2021-07") -> DataFrame:
     """Load the yellow CSV files of a month range in one run, in file-name order."""
     target = f"{new_run_dir(spark, 'backfill_months_csv')}/yellow_tripdata"
     lines = _lines(spark, data_dir)
     lines = lines.filter(csv_files(lines, "yellow", first, last))
-    return load_lines(spark, lines, "yellow", target, ["filename"])
+    load_lines(spark, lines, "yellow", target, ["filename"])
+    return read_warehouse(spark, target, "yellow")
 
 
+@spark_job
 def audit_load_job(spark: SparkSession, data_dir: str, feed: str = "green",
                    first: str = "2020-01", last: str = "2021-07") -> DataFrame:
     """Arrival and data lines of each expected green CSV file of 2020-01..2021-07."""
     return audit_load(_lines(spark, data_dir), spark, feed, first, last)
 
 
+@spark_job
 def csv_bad_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data lines of all CSV files that a typed load refuses, with the failing column."""
     lines = _lines(spark, data_dir)
@@ -177,7 +182,86 @@ def csv_bad_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+@spark_job
 def csv_schema_drift_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Header and row shapes of every CSV file against its feed's layout."""
     return schema_drift(_lines(spark, data_dir))
 
+
+
+# Converting CSV text to typed Parquet ---------------------------------------
+
+_INFERENCE_ORDER = ["bigint", "double", "timestamp_ntz"]
+
+
+def infer_types(texts: DataFrame, columns: list[str]) -> dict[str, str]:
+    """A type per text column: the first of bigint, double, timestamp that every
+    non-empty value casts to, else string (all-empty columns are string).
+
+    One aggregation pass; only one row of counts reaches the driver.
+    """
+    aggs = []
+    for i, c in enumerate(columns):
+        v = F.col(f"`{c}`")
+        aggs.append(F.count_if(v.isNotNull()).alias(f"n{i}"))
+        for j, t in enumerate(_INFERENCE_ORDER):
+            aggs.append(F.count_if(v.isNotNull() & v.try_cast(t).isNull()).alias(f"f{i}_{j}"))
+    counts = texts.agg(*aggs).first()
+    types = {}
+    for i, c in enumerate(columns):
+        chosen = "string"
+        if counts[f"n{i}"]:
+            for j, t in enumerate(_INFERENCE_ORDER):
+                if counts[f"f{i}_{j}"] == 0:
+                    chosen = t
+                    break
+        types[c] = chosen
+    return types
+
+
+def convert_csv(spark: SparkSession, lines: DataFrame, feed: str, target: str) -> DataFrame:
+    """Convert a feed's landed CSV files to Parquet partitioned by ``source_month``.
+
+    Months already present in the target are skipped.  Column names come
+    from the widest header among the pending files, types from the text of
+    all pending rows (an existing target keeps its column types).  Returns
+    one row per month: rows and whether this run converted it.
+    """
+    feed_lines = lines.filter(feed_of("source_file") == feed).withColumn(
+        "source_month", month_of_file("source_file"))
+    existing = read_target(spark, target)
+    done = [] if existing is None else [
+        r[0] for r in existing.select(F.col("source_month").cast("string")).distinct().collect()]
+    pending = feed_lines.filter(~F.col("source_month").isin(done)) if done else feed_lines
+    headers = [r[0] for r in pending.filter(F.col("line_number") == 1)
+               .select(clean_line()).distinct().collect()]
+    if headers:
+        names = max((h.split(",") for h in headers), key=len)
+        names = [n.strip() for n in names]
+        schema = ", ".join(f"`{n}` string" for n in names)
+        texts = (data_lines(pending)
+                 .withColumn("__f", F.from_csv(F.col("line"), schema, {"mode": "PERMISSIVE"}))
+                 .select("source_month", *[F.col(f"__f.`{n}`").alias(n) for n in names]))
+        types = infer_types(texts, names)
+        if existing is not None:
+            types.update({f.name: f.dataType.simpleString() for f in existing.schema.fields
+                          if f.name in types})
+        typed = texts.select("source_month",
+                             *[F.col(f"`{n}`").try_cast(types[n]).alias(n) for n in names])
+        write_partitioned(typed, target, ["source_month"], mode="append")
+    converted = read_target(spark, target)
+    summary = converted.groupBy(F.col("source_month").cast("string").alias("source_month")).agg(
+        F.count(F.lit(1)).alias("n_rows"))
+    return summary.select(F.lit(feed).alias("feed"), "source_month", "n_rows",
+                          (~F.col("source_month").isin(done) if done else F.lit(True)).alias(
+                              "converted_now"))
+
+
+@spark_job
+def convert_csv_to_parquet_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed Parquet copies of the green and yellow CSV files, by source month."""
+    run_dir = new_run_dir(spark, "convert_csv_to_parquet")
+    lines = _lines(spark, data_dir)
+    parts = [convert_csv(spark, lines, feed, f"{run_dir}/{feed}_tripdata")
+             for feed in ("green", "yellow")]
+    return parts[0].unionByName(parts[1])

@@ -9,6 +9,9 @@ returns the contract columns.
 
 from __future__ import annotations
 
+import datetime as dt
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,7 +22,7 @@ from farebox.functions.time import duration_minutes, month_start
 from farebox.operators.lookups import lookup_roles
 from farebox.operators.quality import enforce_contract
 from farebox.plans.trips import clean_trips, unioned_from
-from farebox.session import new_run_dir
+from farebox.session import new_run_dir, spark_job
 from farebox.sources.tables import read_table, try_read_parquet
 from farebox.sources.writers import write_partitioned, write_table
 
@@ -98,6 +101,24 @@ def with_partition(fact: DataFrame) -> DataFrame:
     return fact.withColumn(FACT_PARTITION, month_start("pickup_datetime"))
 
 
+def fact_high_water(spark: SparkSession, path: str):
+    """Newest pickup of a stored fact, or None when absent or empty.
+
+    The newest pickup lies in the newest month partition, whose name the
+    file listing gives; only that partition's pickup column is scanned.
+    """
+    df = try_read_parquet(spark, path, merge_schema=False)
+    if df is None:
+        return None
+    months = sorted({m.group(1) for f in df.inputFiles()
+                     if (m := re.search(rf"{FACT_PARTITION}=(\d{{4}}-\d{{2}}-\d{{2}})", f))})
+    if not months:
+        return None
+    newest = dt.date.fromisoformat(months[-1])
+    return (df.filter(F.col(FACT_PARTITION) == F.lit(newest))
+            .agg(F.max("pickup_datetime")).first()[0])
+
+
 def read_fact(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
     """A stored fact's columns (contract columns, then any added ones)."""
     df = try_read_parquet(spark, path, merge_schema=True)
@@ -131,16 +152,19 @@ def written_fact(spark: SparkSession, data_dir: str, run_dir: str | None = None)
     return read_fact(spark, path)
 
 
+@spark_job
 def dim_zones_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone dimension."""
     return zones_dim_from(spark, data_dir)
 
 
+@spark_job
 def fact_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full build of the trip fact, checked against its contract and written."""
     return written_fact(spark, data_dir)
 
 
+@spark_job
 def dim_vendors_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendors seen in the trip fact, named."""
     return dim_vendors(build_fact(spark, data_dir))
@@ -153,6 +177,7 @@ def monthly_rollup(spark: SparkSession, data_dir: str, run_dir: str | None = Non
     return spark.read.parquet(path)
 
 
+@spark_job
 def monthly_zone_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly zone revenue rollup, written and read back."""
     return monthly_rollup(spark, data_dir)

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.session import spark_job
 from farebox import schemas as S
 from farebox.functions.names import vendor_name
 from farebox.functions.time import (
@@ -263,24 +264,28 @@ def source_freshness(frames: dict[str, DataFrame], as_of: dt.datetime, warn_hour
 # Jobs over a data folder ----------------------------------------------------
 
 
+@spark_job
 def short_trips_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Green trips of at most one mile picked up from 2019-11-01 to 2019-12-01."""
     return short_trips(read_table(spark, data_dir, "green_tripdata"),
                        "2019-11-01", "2019-12-01", 1)
 
 
+@spark_job
 def daily_distance_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """November 2019 pickup days ranked by green distance under 100 miles."""
     return daily_distance(read_table(spark, data_dir, "green_tripdata"),
                           "2019-11-01", "2019-12-01", 100)
 
 
+@spark_job
 def zone_revenue_on_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickup zones ranked by green total amount on 2019-11-18."""
     return zone_revenue_on(read_table(spark, data_dir, "green_tripdata"),
                            read_table(spark, data_dir, "taxi_zones"), "2019-11-18")
 
 
+@spark_job
 def top_tip_dropoff_zones_job(spark: SparkSession, data_dir: str,
                               pickup_location_id: int = 161) -> DataFrame:
     """Dropoff zones by largest green tip from the zone of location 161."""
@@ -289,80 +294,97 @@ def top_tip_dropoff_zones_job(spark: SparkSession, data_dir: str,
     return top_tip_routes(read_table(spark, data_dir, "green_tripdata"), zones, wanted)
 
 
+@spark_job
 def zero_fare_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yellow trips with a zero fare."""
     return zero_fares(read_table(spark, data_dir, "yellow_tripdata"))
 
 
+@spark_job
 def vendors_between_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yellow vendors with a dropoff from 2020-03-01 to 2020-03-15."""
     return vendors_between(read_table(spark, data_dir, "yellow_tripdata"),
                            "2020-03-01", "2020-03-15")
 
 
+@spark_job
 def rollup_row_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the monthly zone revenue rollup."""
     return row_count(rollup_lazy(spark, data_dir))
 
 
+@spark_job
 def yearly_zone_revenue_job(spark: SparkSession, data_dir: str, year: int = 2019,
                             taxi_type: str = "green") -> DataFrame:
     """Zones ranked by green revenue in 2019, from the written rollup."""
     return yearly_zone_revenue(monthly_rollup(spark, data_dir), year, taxi_type)
 
 
+@spark_job
 def trips_in_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Green trips in October 2019, from the rollup."""
     return trips_in_month(rollup_lazy(spark, data_dir), "2019-10", "green")
 
 
+@spark_job
 def pivot_monthly_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Green and yellow revenue side by side per zone and month."""
     return pivot_revenue(rollup_lazy(spark, data_dir))
 
 
+@spark_job
 def zone_pair_flows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone_pair_flows(build_fact(spark, data_dir))
 
 
+@spark_job
 def daily_feed_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_feed_summary(build_fact(spark, data_dir))
 
 
+@spark_job
 def payment_mix_monthly_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return payment_mix(build_fact(spark, data_dir))
 
 
+@spark_job
 def borough_monthly_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return borough_monthly_revenue(build_fact(spark, data_dir))
 
 
+@spark_job
 def vendor_monthly_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return vendor_monthly_revenue(build_fact(spark, data_dir))
 
 
+@spark_job
 def approx_distinct_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_distinct_trips(build_fact(spark, data_dir))
 
 
+@spark_job
 def nest_trips_by_zone_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return nest_trips_by_zone_day(build_fact(spark, data_dir))
 
 
+@spark_job
 def custom_expectations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return custom_expectations(build_fact(spark, data_dir),
                                stage_fhv(read_table(spark, data_dir, "fhv_tripdata")))
 
 
+@spark_job
 def late_rows_by_file_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_rows_by_file({feed: read_table(spark, data_dir, f"{feed}_tripdata")
                               for feed in ("yellow", "green", "fhv")})
 
 
+@spark_job
 def fhv_base_monthly_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return fhv_base_monthly(stage_fhv(read_table(spark, data_dir, "fhv_tripdata")))
 
 
+@spark_job
 def source_freshness_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed freshness at 2021-01-01 with 6-hour warning and 24-hour error thresholds."""
     return source_freshness({feed: read_table(spark, data_dir, f"{feed}_tripdata")

@@ -306,3 +306,315 @@ SELECT * FROM seq_fact"""
 
 INCREMENTAL_ROLLUP_REFRESH_SQL = "WITH " + ",\n".join(_sequence_ctes()) + "\n" + (
     ROLLUP_BODY.replace("FROM fact f", "FROM seq_fact f"))
+
+
+# Checks ---------------------------------------------------------------------
+
+def _with(final: str, *extra: str, upto: str = "fact") -> str:
+    return "WITH " + ",\n".join(model_ctes(upto) + list(extra)) + "\n" + final
+
+
+CHECK_NOT_NULL_SQL = _with("\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_rows FROM fact"
+    for c in ("trip_id", "vendor_id", "pickup_datetime", "dropoff_datetime", "taxi_type",
+              "total_amount")))
+CHECK_UNIQUE_SQL = _with("""
+SELECT trip_id, count(*) AS n_rows FROM fact WHERE trip_id IS NOT NULL
+GROUP BY trip_id HAVING count(*) > 1""")
+CHECK_ACCEPTED_VALUES_SQL = _with("""
+SELECT 'payment_type' AS column_name, CAST(payment_type AS VARCHAR) AS value, count(*) AS n_rows
+FROM clean WHERE payment_type IS NOT NULL AND payment_type NOT IN (1, 2, 3, 4, 5, 6)
+GROUP BY payment_type
+UNION ALL
+SELECT 'taxi_type', taxi_type, count(*) FROM clean
+WHERE taxi_type IS NOT NULL AND taxi_type NOT IN ('yellow', 'green') GROUP BY taxi_type""",
+                                  upto="clean")
+CHECK_RELATIONSHIPS_SQL = _with("""
+SELECT 'pu_location_id' AS column_name, pu_location_id AS location_id, count(*) AS n_rows
+FROM fact f WHERE pu_location_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM taxi_zones z WHERE z.locationid = f.pu_location_id)
+GROUP BY pu_location_id
+UNION ALL
+SELECT 'do_location_id', do_location_id, count(*) FROM fact f WHERE do_location_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM taxi_zones z WHERE z.locationid = f.do_location_id)
+GROUP BY do_location_id""")
+CHECK_UNIQUE_COMBINATION_SQL = _with("""
+SELECT pu_zone, revenue_month, taxi_type, count(*) AS n_rows FROM rollup
+GROUP BY pu_zone, revenue_month, taxi_type HAVING count(*) > 1""", upto="rollup")
+
+# The trip-fact contract: column, type, position.
+ENFORCE_FACT_CONTRACT_SQL = """
+SELECT column_name, data_type, CAST(position AS INTEGER) AS position FROM (VALUES
+ ('trip_id', 'string', 1), ('vendor_id', 'int', 2), ('rate_code_id', 'int', 3),
+ ('pu_location_id', 'int', 4), ('do_location_id', 'int', 5),
+ ('pickup_datetime', 'timestamp_ntz', 6), ('dropoff_datetime', 'timestamp_ntz', 7),
+ ('trip_duration_minutes', 'bigint', 8), ('store_and_fwd_flag', 'string', 9),
+ ('passenger_count', 'int', 10), ('trip_distance', 'decimal(18,3)', 11),
+ ('trip_type', 'int', 12), ('taxi_type', 'string', 13), ('fare_amount', 'decimal(18,3)', 14),
+ ('extra', 'decimal(18,3)', 15), ('mta_tax', 'decimal(18,3)', 16),
+ ('tip_amount', 'decimal(18,3)', 17), ('tolls_amount', 'decimal(18,3)', 18),
+ ('ehail_fee', 'decimal(18,3)', 19), ('improvement_surcharge', 'decimal(18,3)', 20),
+ ('total_amount', 'decimal(18,3)', 21), ('payment_type', 'int', 22),
+ ('payment_type_description', 'string', 23), ('pu_borough', 'string', 24),
+ ('pu_zone', 'string', 25), ('pu_service_zone', 'string', 26), ('do_borough', 'string', 27),
+ ('do_zone', 'string', 28), ('do_service_zone', 'string', 29)
+) t(column_name, data_type, position)"""
+
+_FHV_CTE = f"stg_fhv AS ({STAGE_FHV_BODY}\n)"
+CUSTOM_EXPECTATIONS_SQL = _with("""
+SELECT 'flag_y_or_n' AS expectation,
+       count(*) FILTER (WHERE store_and_fwd_flag IS NOT NULL
+                          AND store_and_fwd_flag NOT IN ('Y', 'N')) AS failing_rows FROM fact
+UNION ALL SELECT 'dropoff_after_pickup', count(*) FILTER (WHERE dropoff_datetime < pickup_datetime)
+FROM fact
+UNION ALL SELECT 'duration_within_day', count(*) FILTER (WHERE trip_duration_minutes > 1440)
+FROM fact
+UNION ALL SELECT 'base_number_pattern',
+       count(*) FILTER (WHERE NOT regexp_full_match(dispatching_base_num, 'B[0-9]{5}'))
+FROM stg_fhv""", _FHV_CTE)
+
+# Reports over the fact ---------------------------------------------------------
+
+_MONTH = "CAST(date_trunc('month', pickup_datetime) AS DATE)"
+ZONE_PAIR_FLOWS_SQL = _with(f"""
+SELECT {_MONTH} AS pickup_month, pu_location_id, do_location_id, taxi_type,
+       count(*) AS n_trips, CAST(sum(total_amount) AS {_MONEY}) AS total_revenue,
+       CAST(sum(trip_duration_minutes) AS DOUBLE) / count(trip_duration_minutes)
+           AS avg_duration_minutes
+FROM fact GROUP BY {_MONTH}, pu_location_id, do_location_id, taxi_type""")
+DAILY_FEED_SUMMARY_SQL = _with(f"""
+SELECT CAST(pickup_datetime AS DATE) AS pickup_date, taxi_type, count(*) AS n_trips,
+       CAST(sum(total_amount) AS {_MONEY}) AS total_revenue,
+       CAST(sum(trip_distance) AS DOUBLE) / count(trip_distance) AS avg_trip_distance,
+       CAST(sum(trip_duration_minutes) AS DOUBLE) / count(trip_duration_minutes)
+           AS avg_duration_minutes,
+       count(*) FILTER (WHERE trip_distance = 0) AS n_zero_distance
+FROM fact GROUP BY CAST(pickup_datetime AS DATE), taxi_type""")
+PAYMENT_MIX_MONTHLY_SQL = _with(f"""
+SELECT pickup_month, taxi_type, payment_type_description, n_trips,
+       CAST(n_trips AS DOUBLE)
+         / CAST(sum(n_trips) OVER (PARTITION BY pickup_month, taxi_type) AS DOUBLE) AS share
+FROM (SELECT {_MONTH} AS pickup_month, taxi_type, payment_type_description, count(*) AS n_trips
+      FROM fact GROUP BY {_MONTH}, taxi_type, payment_type_description)""")
+BOROUGH_MONTHLY_REVENUE_SQL = _with(f"""
+SELECT coalesce(pu_borough, 'Unknown') AS pu_borough, {_MONTH} AS revenue_month, taxi_type,
+       CAST(sum(total_amount) AS {_MONEY}) AS total_revenue, count(*) AS n_trips
+FROM fact GROUP BY coalesce(pu_borough, 'Unknown'), {_MONTH}, taxi_type""")
+VENDOR_MONTHLY_REVENUE_SQL = _with(f"""
+SELECT vendor_id, {_MONTH} AS pickup_month, taxi_type,
+       CASE vendor_id WHEN 1 THEN 'Creative Mobile Technologies, LLC.'
+                      WHEN 2 THEN 'VeriFone Inc.' WHEN 4 THEN 'Unknown' END AS vendor_name,
+       count(*) AS n_trips, CAST(sum(total_amount) AS {_MONEY}) AS total_revenue,
+       CAST(sum(tip_amount) AS {_MONEY}) AS total_tips
+FROM fact GROUP BY vendor_id, {_MONTH}, taxi_type""")
+NEST_TRIPS_BY_ZONE_DAY_SQL = _with("""
+SELECT pu_location_id, CAST(pickup_datetime AS DATE) AS pickup_date, count(*) AS n_trips,
+       list({'trip_id': trip_id, 'pickup_datetime': pickup_datetime,
+             'dropoff_datetime': dropoff_datetime, 'do_location_id': do_location_id,
+             'total_amount': total_amount}
+            ORDER BY pickup_datetime ASC NULLS FIRST, trip_id ASC NULLS FIRST,
+                     dropoff_datetime ASC NULLS FIRST, do_location_id ASC NULLS FIRST,
+                     total_amount ASC NULLS FIRST) AS trips
+FROM fact GROUP BY pu_location_id, CAST(pickup_datetime AS DATE)""")
+
+# Trip keys ---------------------------------------------------------------------
+
+_KEYS_NOT_NULL = " AND ".join(f"{k} IS NOT NULL" for k in
+                              ["vendor_id", "pickup_datetime", "pu_location_id",
+                               "do_location_id", "taxi_type"])
+_LATEST_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in [
+    "dropoff_datetime", "total_amount", "trip_distance", "passenger_count", "rate_code_id",
+    "store_and_fwd_flag", "trip_type", "fare_amount", "extra", "mta_tax", "tip_amount",
+    "tolls_amount", "ehail_fee", "improvement_surcharge", "payment_type"])
+DEDUPLICATE_TRIPS_LATEST_SQL = _with(
+    _keyed("picked"),
+    f"""ranked AS (SELECT *, row_number() OVER (
+        PARTITION BY vendor_id, pickup_datetime, pu_location_id, do_location_id, taxi_type
+        ORDER BY {_LATEST_ORDER}) AS rn FROM unioned WHERE {_KEYS_NOT_NULL})""",
+    "picked AS (SELECT * EXCLUDE (rn) FROM ranked WHERE rn = 1)", upto="unioned")
+DUPLICATE_TRIP_REPORT_SQL = _with(f"""
+SELECT * FROM (
+  SELECT u.vendor_id, u.pickup_datetime, u.pu_location_id, u.do_location_id, u.taxi_type,
+         count(*) AS n_rows,
+         count(*) FILTER (WHERE u.dropoff_datetime = mx.m_dropoff
+                            AND u.trip_distance = mx.m_distance
+                            AND u.total_amount = mx.m_total
+                            AND u.passenger_count = mx.m_passengers) AS n_kept
+  FROM unioned u JOIN maxima mx ON {_KEY_JOIN}
+  GROUP BY u.vendor_id, u.pickup_datetime, u.pu_location_id, u.do_location_id, u.taxi_type)
+WHERE n_rows > 1""", upto="maxima")
+
+# Reports over raw feeds ------------------------------------------------------------
+
+_FILE_MONTH = r"regexp_extract(source_file, '(\d{4}-\d{2})', 1)"
+_FEED = "regexp_extract(source_file, '^(.*?)_tripdata', 1)"
+LATE_ROWS_BY_FILE_SQL = f"""
+WITH s AS (
+  SELECT source_file, tpep_pickup_datetime AS pickup FROM yellow_tripdata
+  UNION ALL SELECT source_file, lpep_pickup_datetime FROM green_tripdata
+  UNION ALL SELECT source_file, pickup_datetime FROM fhv_tripdata),
+m AS (SELECT source_file, pickup, {_FILE_MONTH} AS file_month,
+             CAST({_FILE_MONTH} || '-01' AS DATE) AS first_day,
+             CAST(date_trunc('month', pickup) AS DATE) AS pm FROM s)
+SELECT source_file, {_FEED} AS feed, file_month, count(*) AS n_rows,
+       count(*) FILTER (WHERE pm < first_day) AS n_earlier,
+       count(*) FILTER (WHERE pm > first_day) AS n_later,
+       CAST(max(CASE WHEN pm < first_day
+                     THEN date_diff('day', CAST(pickup AS DATE), first_day) END) AS INTEGER)
+           AS max_lag_days
+FROM m GROUP BY source_file, file_month"""
+FHV_BASE_MONTHLY_SQL = f"""
+WITH {_FHV_CTE}
+SELECT upper(trim(dispatching_base_num)) AS dispatching_base_num, {_MONTH} AS pickup_month,
+       count(*) AS n_trips, count(*) FILTER (WHERE sr_flag = '1') AS n_shared,
+       count(pu_location_id) AS n_known_pickup_zone,
+       count(DISTINCT affiliated_base_number) AS n_affiliates
+FROM stg_fhv GROUP BY upper(trim(dispatching_base_num)), {_MONTH}"""
+SOURCE_FRESHNESS_SQL = """
+WITH n AS (
+  SELECT 'yellow' AS feed, max(tpep_pickup_datetime) AS newest_pickup FROM yellow_tripdata
+  UNION ALL SELECT 'green', max(lpep_pickup_datetime) FROM green_tripdata
+  UNION ALL SELECT 'fhv', max(pickup_datetime) FROM fhv_tripdata),
+a AS (SELECT feed, newest_pickup,
+             CAST(date_diff('microsecond', newest_pickup, TIMESTAMP '2021-01-01 00:00:00')
+                  AS DOUBLE) / 3600000000.0 AS age_hours FROM n)
+SELECT feed, newest_pickup, age_hours,
+       CASE WHEN age_hours > 24 THEN 'error' WHEN age_hours > 6 THEN 'warn' ELSE 'pass' END
+           AS status
+FROM a"""
+
+
+def _rejects(feed: str) -> str:
+    return f"""
+SELECT '{feed}' AS feed, source_file, reason, count(*) AS n_rows FROM (
+  SELECT source_file, CASE WHEN VendorID IS NULL THEN 'no_vendor'
+                           WHEN total_amount IS NULL THEN 'no_total'
+                           WHEN total_amount < 0 THEN 'negative_total' END AS reason
+  FROM {feed}_tripdata)
+WHERE reason IS NOT NULL GROUP BY source_file, reason"""
+
+
+STAGING_REJECTS_SQL = _rejects("green") + "\nUNION ALL\n" + _rejects("yellow")
+
+# Zone lookup over time -------------------------------------------------------------
+
+_ZONE_ROWS = """r AS (SELECT DISTINCT CAST(locationid AS INTEGER) AS location_id, borough, zone,
+                           service_zone, exported_at FROM zone_revisions)"""
+ZONE_HISTORY_SNAPSHOT_SQL = f"""
+WITH {_ZONE_ROWS},
+e AS (SELECT exported_at, row_number() OVER (ORDER BY exported_at) AS seq
+      FROM (SELECT DISTINCT exported_at FROM r)),
+x AS (SELECT r.*, e.seq FROM r JOIN e USING (exported_at)),
+f AS (SELECT *, CASE WHEN lag(seq) OVER w = seq - 1
+                      AND lag(borough) OVER w IS NOT DISTINCT FROM borough
+                      AND lag(zone) OVER w IS NOT DISTINCT FROM zone
+                      AND lag(service_zone) OVER w IS NOT DISTINCT FROM service_zone
+                     THEN 0 ELSE 1 END AS st
+      FROM x WINDOW w AS (PARTITION BY location_id ORDER BY seq)),
+g AS (SELECT *, sum(st) OVER (PARTITION BY location_id ORDER BY seq
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ver FROM f),
+runs AS (SELECT location_id, ver, borough, zone, service_zone,
+                min(exported_at) AS valid_from, max(seq) AS last_seq
+         FROM g GROUP BY location_id, ver, borough, zone, service_zone)
+SELECT runs.location_id, runs.borough, runs.zone, runs.service_zone, runs.valid_from,
+       e.exported_at AS valid_to, e.exported_at IS NULL AS is_current
+FROM runs LEFT JOIN e ON e.seq = runs.last_seq + 1"""
+COMPARE_ZONE_EXPORTS_SQL = f"""
+WITH {_ZONE_ROWS},
+a AS (SELECT * FROM r WHERE exported_at = (SELECT min(exported_at) FROM r)),
+b AS (SELECT * FROM r WHERE exported_at = (SELECT max(exported_at) FROM r)),
+j AS (SELECT coalesce(a.location_id, b.location_id) AS location_id,
+             a.location_id IS NOT NULL AS in_a, b.location_id IS NOT NULL AS in_b,
+             a.borough AS old_borough, a.zone AS old_zone, a.service_zone AS old_service_zone,
+             b.borough AS new_borough, b.zone AS new_zone, b.service_zone AS new_service_zone
+      FROM a FULL OUTER JOIN b ON a.location_id = b.location_id)
+SELECT location_id,
+       CASE WHEN NOT in_a THEN 'added' WHEN NOT in_b THEN 'removed' ELSE 'changed' END AS change,
+       CASE WHEN in_a AND in_b THEN list_filter([
+           CASE WHEN old_borough IS DISTINCT FROM new_borough THEN 'borough' END,
+           CASE WHEN old_zone IS DISTINCT FROM new_zone THEN 'zone' END,
+           CASE WHEN old_service_zone IS DISTINCT FROM new_service_zone THEN 'service_zone' END],
+           lambda x: x IS NOT NULL) ELSE CAST([] AS VARCHAR[]) END AS changed_columns,
+       old_borough, old_zone, old_service_zone, new_borough, new_zone, new_service_zone
+FROM j
+WHERE NOT in_a OR NOT in_b OR old_borough IS DISTINCT FROM new_borough
+   OR old_zone IS DISTINCT FROM new_zone OR old_service_zone IS DISTINCT FROM new_service_zone"""
+MERGE_UPSERT_ZONES_SQL = f"""
+WITH {_ZONE_ROWS},
+b AS (SELECT location_id, borough, zone, service_zone FROM r
+      WHERE exported_at = (SELECT max(exported_at) FROM r))
+SELECT CAST(locationid AS INTEGER) AS location_id, borough, zone, service_zone FROM taxi_zones
+WHERE CAST(locationid AS INTEGER) NOT IN (SELECT location_id FROM b)
+UNION ALL SELECT * FROM b"""
+
+# Layouts and loads -------------------------------------------------------------------
+
+LOAD_RAW_TABLES_SQL = "SELECT * EXCLUDE (source_file) FROM yellow_tripdata"
+INGEST_TRIPS_TO_SQL_SQL = "SELECT * EXCLUDE (source_file) FROM green_tripdata"
+WAREHOUSE_LOAD_PARTITIONED_SQL = """
+SELECT *, CAST(tpep_dropoff_datetime AS DATE) AS dropoff_day FROM yellow_tripdata"""
+PARTITIONED_COPY_COUNT_SQL = "SELECT count(*) AS n_rows FROM yellow_tripdata"
+WRITE_MONTH_PARTITIONED_SQL = """
+SELECT *, strftime(tpep_pickup_datetime, '%Y-%m') AS pickup_month FROM yellow_tripdata"""
+RECLUSTER_PARTITIONS_SQL = WAREHOUSE_LOAD_PARTITIONED_SQL
+
+_DATA_LINE = "line_number > 1 AND regexp_replace(line, '\\r$', '') <> ''"
+AUDIT_LOAD_SQL = f"""
+WITH exp AS (
+  SELECT 'green_tripdata_' || strftime(m, '%Y-%m') || '.csv' AS source_file,
+         strftime(m, '%Y-%m') AS file_month
+  FROM generate_series(TIMESTAMP '2020-01-01', TIMESTAMP '2021-07-01', INTERVAL 1 MONTH) t(m)),
+pres AS (
+  SELECT source_file, count(*) FILTER (WHERE {_DATA_LINE}) AS data_lines FROM tripdata_csv
+  WHERE starts_with(source_file, 'green_tripdata_')
+    AND {_FILE_MONTH} BETWEEN '2020-01' AND '2021-07'
+  GROUP BY source_file)
+SELECT coalesce(exp.source_file, pres.source_file) AS source_file,
+       coalesce(exp.file_month, regexp_extract(pres.source_file, '(\\d{{4}}-\\d{{2}})', 1))
+           AS file_month,
+       pres.source_file IS NOT NULL AS present,
+       CAST(coalesce(pres.data_lines, 0) AS BIGINT) AS data_lines
+FROM exp FULL OUTER JOIN pres ON exp.source_file = pres.source_file"""
+
+_YELLOW_LAYOUT = ["VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime",
+                  "passenger_count", "trip_distance", "RatecodeID", "store_and_fwd_flag",
+                  "PULocationID", "DOLocationID", "payment_type", "fare_amount", "extra",
+                  "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge",
+                  "total_amount", "congestion_surcharge"]
+_GREEN_LAYOUT = ["VendorID", "lpep_pickup_datetime", "lpep_dropoff_datetime",
+                 "store_and_fwd_flag", "RatecodeID", "PULocationID", "DOLocationID",
+                 "passenger_count", "trip_distance", "fare_amount", "extra", "mta_tax",
+                 "tip_amount", "tolls_amount", "ehail_fee", "improvement_surcharge",
+                 "total_amount", "payment_type", "trip_type", "congestion_surcharge"]
+_FIELDS = "len(string_split(regexp_replace({0}, '\"[^\"]*\"', '', 'g'), ','))"
+CSV_SCHEMA_DRIFT_REPORT_SQL = f"""
+WITH l AS (SELECT source_file, line_number, regexp_replace(line, '\\r$', '') AS line
+           FROM tripdata_csv),
+h AS (SELECT source_file, {_FEED} AS feed,
+             list_transform(string_split(line, ','), lambda x: trim(x)) AS header,
+             {_FIELDS.format('line')} AS header_n
+      FROM l WHERE line_number = 1),
+d AS (SELECT source_file, {_FIELDS.format('line')} AS n FROM l
+      WHERE line_number > 1 AND line <> ''),
+s AS (SELECT d.source_file, count(*) AS data_lines,
+             count(*) FILTER (WHERE d.n < h.header_n) AS short_lines,
+             count(*) FILTER (WHERE d.n > h.header_n) AS long_lines
+      FROM d LEFT JOIN h ON d.source_file = h.source_file GROUP BY d.source_file),
+decl AS (SELECT 'yellow' AS feed, {_YELLOW_LAYOUT!r} AS layout
+         UNION ALL SELECT 'green', {_GREEN_LAYOUT!r})
+SELECT f.source_file, coalesce(h.feed, regexp_extract(f.source_file, '^(.*?)_tripdata', 1))
+           AS feed,
+       CAST(h.header_n AS INTEGER) AS header_columns,
+       coalesce(list_filter(h.header, lambda x: NOT list_contains(
+           list_transform(decl.layout, lambda y: lower(y)), lower(x))), CAST([] AS VARCHAR[]))
+           AS extra_columns,
+       coalesce(list_filter(decl.layout, lambda x: NOT list_contains(
+           list_transform(h.header, lambda y: lower(y)), lower(x))), CAST([] AS VARCHAR[]))
+           AS missing_columns,
+       CAST(coalesce(s.data_lines, 0) AS BIGINT) AS data_lines,
+       CAST(coalesce(s.short_lines, 0) AS BIGINT) AS short_lines,
+       CAST(coalesce(s.long_lines, 0) AS BIGINT) AS long_lines
+FROM (SELECT DISTINCT source_file FROM tripdata_csv) f
+LEFT JOIN h ON f.source_file = h.source_file
+LEFT JOIN decl ON decl.feed = h.feed
+LEFT JOIN s ON f.source_file = s.source_file"""

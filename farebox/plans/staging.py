@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from farebox.session import spark_job
 from farebox import schemas as S
 from farebox.functions.casts import cast_columns
 from farebox.sources.tables import read_table
@@ -64,31 +65,37 @@ def staging_rejects(raw: DataFrame, feed: str) -> DataFrame:
 # Jobs over a data folder --------------------------------------------------
 
 
+@spark_job
 def stage_green_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged green trips."""
     return stage_green(read_table(spark, data_dir, "green_tripdata"))
 
 
+@spark_job
 def stage_yellow_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged yellow trips."""
     return stage_yellow(read_table(spark, data_dir, "yellow_tripdata"))
 
 
+@spark_job
 def stage_fhv_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged for-hire trips."""
     return stage_fhv(read_table(spark, data_dir, "fhv_tripdata"))
 
 
+@spark_job
 def fhv_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of staged for-hire trips."""
     return stage_fhv_job(spark, data_dir).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
+@spark_job
 def dev_staging_sample_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 500-row development slice of the staged green trips."""
     return dev_limit(stage_green_job(spark, data_dir))
 
 
+@spark_job
 def staging_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows the green and yellow staging models drop, per file and reason."""
     return staging_rejects(read_table(spark, data_dir, "green_tripdata"), "green").unionByName(

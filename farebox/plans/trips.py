@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from farebox.session import spark_job
 from farebox import schemas as S
 from farebox.functions.keys import surrogate_key
 from farebox.operators.dedupe import (
@@ -96,28 +97,33 @@ def unioned_from(spark: SparkSession, data_dir: str, green_filter=None,
     return union_trips(stage_green(green), stage_yellow(yellow))
 
 
+@spark_job
 def union_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unioned green and yellow trips."""
     return unioned_from(spark, data_dir)
 
 
+@spark_job
 def clean_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned, keyed trips."""
     return clean_trips(unioned_from(spark, data_dir),
                        read_table(spark, data_dir, "payment_types"))
 
 
+@spark_job
 def deduplicate_trips_latest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per trip key by a fixed total order."""
     return latest_trips(unioned_from(spark, data_dir),
                         read_table(spark, data_dir, "payment_types"))
 
 
+@spark_job
 def duplicate_trip_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated trip keys with the rows the maxima rule keeps."""
     return duplicate_trip_report(unioned_from(spark, data_dir))
 
 
+@spark_job
 def trip_key_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned trip rows beside distinct trip ids."""
     return key_audit(clean_trips_job(spark, data_dir))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from farebox import schemas as S
 from farebox.functions.time import month_label, month_of_file
-from farebox.session import new_run_dir, table_path
+from farebox.session import new_run_dir, spark_job, table_path
 from farebox.sources.tables import external_parquet, read_table, scan_parquet_by_name
 from farebox.sources.writers import (
     create_schema,
@@ -111,6 +111,7 @@ def partition_stats(df: DataFrame, partition_col: str) -> DataFrame:
 # Jobs over a data folder --------------------------------------------------
 
 
+@spark_job
 def load_raw_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the raw yellow, green and for-hire tables; return raw yellow."""
     run_dir = new_run_dir(spark, "load_raw_tables")
@@ -118,6 +119,7 @@ def load_raw_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_raw_tables(spark, files, f"{run_dir}/raw")["yellow"]
 
 
+@spark_job
 def ingest_trips_to_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the relational green trips and zones tables; return the trips table."""
     run_dir = new_run_dir(spark, "ingest_trips_to_sql")
@@ -137,16 +139,19 @@ def _partitioned_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(copy_path).select(*S.YELLOW_RAW, "source_file", "dropoff_day")
 
 
+@spark_job
 def warehouse_load_partitioned_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """External table, native table, and a dropoff-day copy clustered by vendor."""
     return _partitioned_copy(spark, data_dir)
 
 
+@spark_job
 def partitioned_copy_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the dropoff-day partitioned, vendor-clustered yellow copy."""
     return _partitioned_copy(spark, data_dir).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
+@spark_job
 def write_month_partitioned_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw yellow trips written with one partition per pickup month, read back."""
     path = f"{new_run_dir(spark, 'write_month_partitioned')}/yellow_by_month"
@@ -158,6 +163,7 @@ def write_month_partitioned_job(spark: SparkSession, data_dir: str) -> DataFrame
                        F.col("pickup_month").cast("string").alias("pickup_month"))
 
 
+@spark_job
 def partition_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, files and bytes per pickup-day partition of the yellow table."""
     path = f"{new_run_dir(spark, 'partition_stats')}/yellow_by_day"
@@ -167,6 +173,7 @@ def partition_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return partition_stats(spark.read.parquet(path), "pickup_day")
 
 
+@spark_job
 def recluster_partitions_job(spark: SparkSession, data_dir: str,
                              cutoff: str = "2020-01") -> DataFrame:
     """Append later months to a vendor-clustered dropoff-day table and recluster."""

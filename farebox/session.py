@@ -8,6 +8,7 @@ only tests and local runs set it themselves.
 
 from __future__ import annotations
 
+import functools
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,6 +34,19 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def spark_job(fn):
+    """Mark a job over a data folder: it applies the runtime settings it needs first.
+
+    A job may be handed any session, so it sets the session time zone, adaptive
+    execution and dynamic partition overwrite itself before planning.
+    """
+    @functools.wraps(fn)
+    def run(spark: SparkSession, data_dir: str, *args, **kwargs):
+        configure(spark)
+        return fn(spark, data_dir, *args, **kwargs)
+    return run
+
+
 def build_session(app_name: str = "farebox", master: str | None = None,
                   shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:

@@ -21,7 +21,10 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str],
     """
     order = list(partition_cols) + list(cluster_cols or [])
     out = df.sortWithinPartitions(*order) if order else df
-    out.write.mode(mode).partitionBy(*partition_cols).parquet(path)
+    writer = out.write.mode(mode)
+    if partition_cols:
+        writer = writer.partitionBy(*partition_cols)
+    writer.parquet(path)
 
 
 def write_clustered(df: DataFrame, path: str, day_source: str, day_col: str,

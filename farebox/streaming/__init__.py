@@ -1,0 +1,5 @@
+"""Continuous ingestion of newly landed files with Structured Streaming."""
+
+from farebox.streaming.ingest import ingest_landed_files, landing_order, load_micro_batch
+
+__all__ = ["ingest_landed_files", "landing_order", "load_micro_batch"]
