@@ -23,7 +23,8 @@ def group_maxima(df: DataFrame, keys: list[str], measures: list[str]) -> DataFra
             .groupBy(*keys).agg(*[F.max(m).alias(m) for m in measures]))
 
 
-def keep_group_maxima(df: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
+def keep_group_maxima(df: DataFrame, keys: list[str], measures: list[str],
+                      maxima_from: DataFrame | None = None) -> DataFrame:
     """Rows holding the group maximum of every measure at once.
 
     A row survives only when none of the key or measure columns is NULL and
@@ -32,8 +33,12 @@ def keep_group_maxima(df: DataFrame, keys: list[str], measures: list[str]) -> Da
     survive.  Implemented as aggregate, then a semi join on key and maxima:
     the rows are shuffled on all key and measure columns, so the rows of a
     hot key spread over tasks, and adaptive execution splits a hot tie group.
+
+    A maximum does not change when rows repeat, so ``maxima_from`` may be a
+    cheaper frame with the same rows before deduplication: its scan then
+    reads only the key and measure columns and skips a full-row shuffle.
     """
-    maxima = group_maxima(df, keys, measures)
+    maxima = group_maxima(df if maxima_from is None else maxima_from, keys, measures)
     complete = df.filter(_not_null(keys + measures))
     return complete.join(maxima, keys + measures, "left_semi")
 

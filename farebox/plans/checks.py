@@ -36,7 +36,7 @@ from farebox.plans.marts import (
     store_fact,
 )
 from farebox.plans.staging import stage_green, stage_yellow
-from farebox.plans.trips import clean_trips, union_trips
+from farebox.plans.trips import clean_trips, cleaned_from, union_trips
 from farebox.session import new_run_dir, spark_job
 from farebox.sources.tables import read_table
 from farebox.sources.writers import write_table
@@ -104,7 +104,11 @@ def build_models(spark: SparkSession, data_dir: str, run_dir: str) -> dict[str,
     yellow = stage_yellow(read_table(spark, data_dir, "yellow_tripdata"))
     payments = read_table(spark, data_dir, "payment_types")
     zones = dim_zones(read_table(spark, data_dir, "taxi_zones"))
-    write_table(clean_trips(union_trips(green, yellow), payments), f"{run_dir}/int_trips")
+    raw_union = union_trips(
+        stage_green(read_table(spark, data_dir, "green_tripdata"), distinct=False),
+        stage_yellow(read_table(spark, data_dir, "yellow_tripdata"), distinct=False))
+    write_table(clean_trips(union_trips(green, yellow), payments, maxima_from=raw_union),
+                f"{run_dir}/int_trips")
     int_trips = spark.read.parquet(f"{run_dir}/int_trips")
     write_table(zones, f"{run_dir}/dim_zones")
     zones_t = spark.read.parquet(f"{run_dir}/dim_zones")
@@ -156,9 +160,7 @@ def check_unique_job(spark: SparkSession, data_dir: str) -> DataFrame:
 @spark_job
 def check_accepted_values_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment codes and taxi types outside their accepted lists, with counts."""
-    trips = clean_trips(union_trips(stage_green(read_table(spark, data_dir, "green_tripdata")),
-                                    stage_yellow(read_table(spark, data_dir, "yellow_tripdata"))),
-                        read_table(spark, data_dir, "payment_types"))
+    trips = cleaned_from(spark, data_dir)
     parts = [
         accepted_values(trips, "payment_type", PAYMENT_CODES).select(
             F.lit("payment_type").alias("column_name"),

@@ -21,7 +21,7 @@ from farebox.functions.names import vendor_name
 from farebox.functions.time import duration_minutes, month_start
 from farebox.operators.lookups import lookup_roles
 from farebox.operators.quality import enforce_contract
-from farebox.plans.trips import clean_trips, unioned_from
+from farebox.plans.trips import cleaned_from
 from farebox.session import new_run_dir, spark_job
 from farebox.sources.tables import read_table, try_read_parquet
 from farebox.sources.writers import write_partitioned, write_table
@@ -140,8 +140,7 @@ def zones_dim_from(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_fact(spark: SparkSession, data_dir: str, green_filter=None,
                yellow_filter=None) -> DataFrame:
     """The full fact plan from the raw feeds (lazy; nothing is written)."""
-    trips = clean_trips(unioned_from(spark, data_dir, green_filter, yellow_filter),
-                        read_table(spark, data_dir, "payment_types"))
+    trips = cleaned_from(spark, data_dir, green_filter, yellow_filter)
     return fact_trips(trips, zones_dim_from(spark, data_dir))
 
 

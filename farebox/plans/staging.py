@@ -14,28 +14,31 @@ from farebox.sources.tables import read_table
 DEV_ROWS = 500  # rows of a development slice of a staging model
 
 
-def stage(raw: DataFrame, mapping: list[tuple[str, str, T.DataType]], keep: Column) -> DataFrame:
+def stage(raw: DataFrame, mapping: list[tuple[str, str, T.DataType]], keep: Column,
+          distinct: bool = True) -> DataFrame:
     """Keep rows matching ``keep``, select the typed columns, drop exact copies.
 
     The filter and the projection reach the Parquet scan.  ``distinct`` is a
     hash aggregate with a map-side step, so a row copied a million times is
-    collapsed inside each task before the shuffle.
+    collapsed inside each task before the shuffle.  ``distinct=False`` gives
+    the same rows with their repeats, for consumers that repeats cannot change.
     """
-    return cast_columns(raw.filter(keep), mapping).distinct()
+    typed = cast_columns(raw.filter(keep), mapping)
+    return typed.distinct() if distinct else typed
 
 
 def _trip_keep(raw: DataFrame) -> Column:
     return F.col("VendorID").isNotNull() & (F.col("total_amount") >= 0)
 
 
-def stage_green(raw: DataFrame) -> DataFrame:
+def stage_green(raw: DataFrame, distinct: bool = True) -> DataFrame:
     """Green trips with a vendor and a non-negative total, 19 typed columns, distinct."""
-    return stage(raw, S.STAGE_GREEN, _trip_keep(raw))
+    return stage(raw, S.STAGE_GREEN, _trip_keep(raw), distinct)
 
 
-def stage_yellow(raw: DataFrame) -> DataFrame:
+def stage_yellow(raw: DataFrame, distinct: bool = True) -> DataFrame:
     """Yellow trips with a vendor and a non-negative total, 17 typed columns, distinct."""
-    return stage(raw, S.STAGE_YELLOW, _trip_keep(raw))
+    return stage(raw, S.STAGE_YELLOW, _trip_keep(raw), distinct)
 
 
 def stage_fhv(raw: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farebox.session import spark_job
 from farebox import schemas as S
 from farebox.functions.keys import surrogate_key
 from farebox.operators.dedupe import (
@@ -16,6 +15,7 @@ from farebox.operators.dedupe import (
 )
 from farebox.operators.lookups import lookup_default
 from farebox.plans.staging import stage_green, stage_yellow
+from farebox.session import spark_job
 from farebox.sources.tables import read_table
 
 
@@ -52,9 +52,14 @@ def key_and_describe(trips: DataFrame, payments: DataFrame) -> DataFrame:
             .select(*S.CLEAN_COLUMNS))
 
 
-def clean_trips(unioned: DataFrame, payments: DataFrame) -> DataFrame:
-    """Trips holding every group maximum of their key, keyed and described."""
-    kept = keep_group_maxima(unioned, S.TRIP_KEY, S.TRIP_MEASURES)
+def clean_trips(unioned: DataFrame, payments: DataFrame,
+                maxima_from: DataFrame | None = None) -> DataFrame:
+    """Trips holding every group maximum of their key, keyed and described.
+
+    ``maxima_from`` may give the unioned rows before exact copies are removed;
+    the maxima are the same and cost less to compute from it.
+    """
+    kept = keep_group_maxima(unioned, S.TRIP_KEY, S.TRIP_MEASURES, maxima_from)
     return key_and_describe(kept, payments)
 
 
@@ -86,7 +91,7 @@ def key_audit(trips: DataFrame) -> DataFrame:
 
 
 def unioned_from(spark: SparkSession, data_dir: str, green_filter=None,
-                 yellow_filter=None) -> DataFrame:
+                 yellow_filter=None, distinct: bool = True) -> DataFrame:
     """Unioned trips from the raw feeds, each optionally pre-filtered."""
     green = read_table(spark, data_dir, "green_tripdata")
     yellow = read_table(spark, data_dir, "yellow_tripdata")
@@ -94,7 +99,16 @@ def unioned_from(spark: SparkSession, data_dir: str, green_filter=None,
         green = green.filter(green_filter)
     if yellow_filter is not None:
         yellow = yellow.filter(yellow_filter)
-    return union_trips(stage_green(green), stage_yellow(yellow))
+    return union_trips(stage_green(green, distinct), stage_yellow(yellow, distinct))
+
+
+def cleaned_from(spark: SparkSession, data_dir: str, green_filter=None,
+                 yellow_filter=None) -> DataFrame:
+    """Cleaned trips from the raw feeds; maxima come from the rows before deduplication."""
+    return clean_trips(
+        unioned_from(spark, data_dir, green_filter, yellow_filter),
+        read_table(spark, data_dir, "payment_types"),
+        maxima_from=unioned_from(spark, data_dir, green_filter, yellow_filter, distinct=False))
 
 
 @spark_job
@@ -106,8 +120,7 @@ def union_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
 @spark_job
 def clean_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned, keyed trips."""
-    return clean_trips(unioned_from(spark, data_dir),
-                       read_table(spark, data_dir, "payment_types"))
+    return cleaned_from(spark, data_dir)
 
 
 @spark_job

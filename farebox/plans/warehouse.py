@@ -83,14 +83,14 @@ def reclustered(spark: SparkSession, path: str, appended: DataFrame, partition_c
     Touched partitions are read back in full (old and new rows), staged, and
     replaced through dynamic partition overwrite; the rest are not rewritten.
     """
-    write_partitioned(appended, path, [partition_col], mode="append")
+    write_partitioned(appended, path, [partition_col], mode="append", rebalance=True)
     touched = appended.select(partition_col).distinct()
     current = spark.read.parquet(path)
     rows = current.join(F.broadcast(touched.select(F.col(partition_col).alias("__p"))),
                         F.col(partition_col).eqNullSafe(F.col("__p")), "left_semi")
     staging = f"{staging_root}/recluster-{uuid.uuid4().hex}"
     write_partitioned(rows, staging, [partition_col], mode="overwrite",
-                      cluster_cols=cluster_cols)
+                      cluster_cols=cluster_cols, rebalance=True)
     write_partitioned(spark.read.parquet(staging), path, [partition_col], mode="overwrite",
                       cluster_cols=cluster_cols)
     return spark.read.parquet(path)
@@ -169,7 +169,7 @@ def partition_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{new_run_dir(spark, 'partition_stats')}/yellow_by_day"
     yellow = read_table(spark, data_dir, "yellow_tripdata")
     write_partitioned(yellow.withColumn("pickup_day", F.to_date("tpep_pickup_datetime")),
-                      path, ["pickup_day"])
+                      path, ["pickup_day"], rebalance=True)
     return partition_stats(spark.read.parquet(path), "pickup_day")
 
 
@@ -182,7 +182,8 @@ def recluster_partitions_job(spark: SparkSession, data_dir: str,
     yellow = read_table(spark, data_dir, "yellow_tripdata").withColumn(
         "dropoff_day", F.to_date("tpep_dropoff_datetime"))
     early = month_of_file("source_file") < F.lit(cutoff)
-    write_partitioned(yellow.filter(early), path, ["dropoff_day"], cluster_cols=["VendorID"])
+    write_partitioned(yellow.filter(early), path, ["dropoff_day"], cluster_cols=["VendorID"],
+                      rebalance=True)
     reclustered(spark, path, yellow.filter(~early), "dropoff_day", ["VendorID"],
                 f"{run_dir}/_staging")
     return spark.read.parquet(path).select(*S.YELLOW_RAW, "source_file", "dropoff_day")

@@ -70,16 +70,20 @@ def shared_root(spark: SparkSession) -> str:
     Raises when the cluster names none: jobs never fall back to a folder that
     only one machine can see.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a folder every executor can reach")
-    spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> None:
+    """Use ``fallback`` as the shared folder only when the session names none (tests)."""
+    if not (spark.conf.get("spark.checkpoint.dir", None)
+            or spark.sparkContext.getCheckpointDir()):
+        spark.sparkContext.setCheckpointDir(fallback)
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/farebox/{job}/{uuid.uuid4().hex}"

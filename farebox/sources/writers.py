@@ -9,7 +9,8 @@ JDBC_BATCH_ROWS = 100_000  # rows per insert batch of relational loads
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str],
-                      mode: str = "overwrite", cluster_cols: list[str] | None = None) -> None:
+                      mode: str = "overwrite", cluster_cols: list[str] | None = None,
+                      rebalance: bool = False) -> None:
     """Write Parquet partitioned by ``partition_cols``, rows ordered within files.
 
     No shuffle is added: each task sorts its own rows by partition value, then
@@ -18,8 +19,16 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str],
     partition value is therefore spread over all tasks instead of landing in
     one.  In ``overwrite`` mode with dynamic partition overwrite enabled only
     the partitions present in ``df`` are replaced.
+
+    ``rebalance`` is for fine-grained partitions (days): rows are first
+    shuffled by partition value with a rebalance hint, which adaptive
+    execution splits into advisory-sized tasks (a hot day spreads over
+    several) and coalesces (small days share one), so the file count follows
+    the data size instead of tasks times partitions.
     """
     order = list(partition_cols) + list(cluster_cols or [])
+    if rebalance and partition_cols:
+        df = df.hint("rebalance", *partition_cols)
     out = df.sortWithinPartitions(*order) if order else df
     writer = out.write.mode(mode)
     if partition_cols:
@@ -34,7 +43,8 @@ def write_clustered(df: DataFrame, path: str, day_source: str, day_col: str,
     Returns the frame that was written (with the day column).
     """
     with_day = df.withColumn(day_col, F.to_date(F.col(day_source)))
-    write_partitioned(with_day, path, [day_col], mode=mode, cluster_cols=cluster_cols)
+    write_partitioned(with_day, path, [day_col], mode=mode, cluster_cols=cluster_cols,
+                      rebalance=True)
     return with_day
 
 

@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from farebox.session import build_session
+from farebox.session import build_session, ensure_checkpoint_dir
 
 
 def data_root() -> str:
@@ -21,8 +21,7 @@ def spark():
     session = build_session(
         "farebox-tests", master="local[8]", shuffle_partitions=8,
         extra={"spark.driver.memory": "8g"})
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
+    ensure_checkpoint_dir(session, f"{scratch}/checkpoints")
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
