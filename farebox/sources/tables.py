@@ -116,3 +116,39 @@ def try_read_parquet(spark: SparkSession, path: str, merge_schema: bool = True)
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None
         raise
+
+
+def scan_csv_inferred(spark: SparkSession, *paths: str) -> DataFrame:
+    """Read plain or gzip CSV files with a header, inferring column types.
+
+    Inference costs an extra pass over the data; prefer a declared schema
+    (``scan_csv_declared``) for recurring loads.
+    """
+    return (spark.read.option("header", True).option("inferSchema", True)
+            .option("nullValue", None).csv(list(paths)))
+
+
+def scan_csv_declared(spark: SparkSession, path: str,
+                      layout: list[tuple[str, T.DataType]]) -> DataFrame:
+    """Read CSV files positionally with a declared layout, tagged with the file name.
+
+    Every field is read as text (surplus fields ignored, missing trailing
+    fields NULL), then cast with ``try_cast``; ``__bad_column`` names the first
+    non-empty field failing its type, so such rows can be set aside.
+    """
+    text = T.StructType([T.StructField(name, T.StringType()) for name, _ in layout])
+    raw = (spark.read.schema(text).option("header", True).option("mode", "PERMISSIVE")
+           .csv(path))
+    typed = [F.col(f"`{n}`").try_cast(t).alias(n) if not isinstance(t, T.StringType)
+             else F.col(f"`{n}`") for n, t in layout]
+    failing = [F.when(F.col(f"`{n}`").isNotNull() & F.col(f"`{n}`").try_cast(t).isNull(),
+                      F.lit(n)) for n, t in layout if not isinstance(t, T.StringType)]
+    return raw.select(*typed, F.coalesce(*failing).alias("__bad_column"),
+                      F.regexp_replace(F.col("_metadata.file_name"), r"\.gz$", "").alias(
+                          "filename"))
+
+
+def load_overwrite(spark: SparkSession, paths: list[str], target: str) -> DataFrame:
+    """Replace a table's rows with the rows of the given Parquet files."""
+    scan_parquet_by_name(spark, paths).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)

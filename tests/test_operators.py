@@ -207,3 +207,32 @@ def test_duration_counts_minute_boundaries(spark):
                   duration_minutes("b", "a")).first()
     assert tuple(r) == (1, 0, -1)
     assert not math.isnan(r[0])
+
+
+def test_csv_files_round_trip(spark, tmp_path):
+    # Made-up CSV text: a quoted comma, a short row, a surplus field and a bad number.
+    from farebox.sources import scan_csv_declared, scan_csv_inferred
+    from pyspark.sql import types as T
+    path = tmp_path / "green_tripdata_2020-01.csv"
+    path.write_text('a,b,c\n1,"x,y",2.5\n2,z\n3,w,1.0,extra\n4,v,oops\n')
+    inferred = scan_csv_inferred(spark, str(path))
+    assert [f.dataType.simpleString() for f in inferred.schema.fields] == ["int", "string",
+                                                                         "string"]
+    declared = scan_csv_declared(spark, str(path), [("a", T.LongType()), ("b", T.StringType()),
+                                                    ("c", T.DoubleType())])
+    rows = sorted((r["a"], r["b"], r["c"], r["__bad_column"], r["filename"])
+                  for r in declared.collect())
+    assert rows == [(1, "x,y", 2.5, None, path.name), (2, "z", None, None, path.name),
+                    (3, "w", 1.0, None, path.name), (4, "v", None, "c", path.name)]
+
+
+def test_partition_schemes(spark):
+    from farebox.operators.partitioning import partition_by
+    df = spark.sql("select timestamp_ntz'2020-03-04 05:06:07' ts, 17L n")
+    assert partition_by(df, "hour", "ts").first()["partition_value"] == "2020-03-04-05"
+    assert partition_by(df, "month", "ts").first()["partition_value"] == "2020-03"
+    assert partition_by(df, "year", "ts").first()["partition_value"] == 2020
+    assert partition_by(df, "integer_range", "n", start=0, end=100,
+                        interval=10).first()["partition_value"] == 10
+    assert partition_by(df, "integer_range", "n", start=0, end=10,
+                        interval=5).first()["partition_value"] is None
