@@ -63,7 +63,8 @@ def _aligned(batch: DataFrame, target: DataFrame | None) -> DataFrame:
 
 
 def merge_insert(spark: SparkSession, batch: DataFrame, path: str, key: str,
-                 partition_cols: list[str], key_determines_partition: bool = False) -> None:
+                 partition_cols: list[str], key_determines_partition: bool = False,
+                 rebalance: bool = False) -> None:
     """Append batch rows whose ``key`` is absent from the target at ``path``.
 
     The batch is not deduplicated: two new rows with one key are both
@@ -71,6 +72,7 @@ def merge_insert(spark: SparkSession, batch: DataFrame, path: str, key: str,
     batch therefore adds nothing.  Creates the target when absent.  When the
     key determines the partition (a row hash that covers the partitioning
     timestamp), only the batch's partitions of the target are read.
+    ``rebalance`` sizes the written files by data for fine-grained partitions.
     """
     target = read_target(spark, path, merge_schema=False)
     if target is None:
@@ -80,7 +82,8 @@ def merge_insert(spark: SparkSession, batch: DataFrame, path: str, key: str,
         if key_determines_partition and partition_cols:
             stored = _in_partitions(stored, _touched(batch, partition_cols), partition_cols)
         new_rows = batch.join(stored.select(key).distinct(), key, "left_anti")
-    write_partitioned(_aligned(new_rows, target), path, partition_cols, mode="append")
+    write_partitioned(_aligned(new_rows, target), path, partition_cols, mode="append",
+                      rebalance=rebalance)
 
 
 def _touched(values: DataFrame, partition_cols: list[str]) -> DataFrame:
@@ -116,7 +119,7 @@ def merge_upsert(spark: SparkSession, batch: DataFrame, path: str, keys: list[st
     nothing matches, the batch is simply appended.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    target = read_target(spark, path)
+    target = read_target(spark, path, merge_schema=False)
     if target is None:
         write_partitioned(batch, path, partition_cols, mode="overwrite")
         return
@@ -134,6 +137,10 @@ def merge_upsert(spark: SparkSession, batch: DataFrame, path: str, keys: list[st
                  .groupBy(*keys).count().filter(F.col("count") > 1))
     if ambiguous.limit(1).count() > 0:
         raise MergeRefused("several batch rows match one target row")
+    # Rewriting partitions must keep every stored column, including ones added
+    # to later files only, so the rewrite reads the merged schema.
+    target = read_target(spark, path, merge_schema=True)
+    batch = _aligned(batch, target)
     if partition_cols:
         touched = batch_parts.unionByName(_touched(matched, partition_cols)).distinct()
         kept = _in_partitions(target, touched, partition_cols).join(batch_keys, keys,

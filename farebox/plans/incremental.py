@@ -74,7 +74,7 @@ def refresh_fact(spark: SparkSession, path: str, build_batch, staging_root: str)
     batch = build_batch(high)
     store_fact(batch, staged_path)
     added = spark.read.schema(with_partition(batch).schema).parquet(staged_path)
-    if added.limit(1).count() == 0:
+    if not added.inputFiles():
         return added
     if high is None:
         write_partitioned(added, path, [FACT_PARTITION], mode="overwrite",
@@ -139,7 +139,7 @@ def monthly_sequence(spark: SparkSession, data_dir: str, run_dir: str, first: st
     for month in months_between(first, last):
         build = fact_builder(spark, data_dir, _file_month_at_most(month))
         added = refresh_fact(spark, fact_path, build, f"{run_dir}/_staging")
-        if with_rollup and added.limit(1).count() > 0:
+        if with_rollup and added.inputFiles():
             refresh_rollup(spark, rollup_path, fact_path, added, f"{run_dir}/_staging")
     return fact_path, rollup_path
 

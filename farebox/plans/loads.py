@@ -9,11 +9,12 @@ it, repeats inside that file included, and none from later files.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox import schemas as S
 from farebox.functions.time import month_of_file
+from farebox.operators.lookups import bounded_broadcast
 from farebox.operators.merge import merge_insert, read_target
 from farebox.plans.incremental import months_between
 from farebox.session import new_run_dir, spark_job
@@ -33,17 +34,29 @@ from farebox.sources.writers import write_partitioned, write_table
 DAY = "pickup_day"
 
 
-def first_file_rows(rows: DataFrame, order: list[str]) -> DataFrame:
-    """Rows of each hash that come from the first file holding it, by ``order``.
+def file_ranks(lines: DataFrame, order: list[str]) -> DataFrame:
+    """Load position (1..) of each file of a lines table, by ``order`` then name.
 
-    The first file per hash is an aggregate with a map-side step (a hash
-    repeated a million times is reduced in every task), joined back on hash
-    and order columns.
+    One row per file: the numbering window sees only the file list, never
+    the file contents.
     """
-    first = rows.groupBy("unique_row_id").agg(
-        F.min(F.struct(*[F.col(c) for c in order])).alias("__first"))
-    first = first.select("unique_row_id", *[F.col(f"__first.{c}").alias(c) for c in order])
-    return rows.join(first, ["unique_row_id", *order], "left_semi")
+    keys = list(dict.fromkeys([*order, "source_file"]))
+    files = lines.select(*keys).distinct()
+    w = Window.orderBy(*[F.col(c) for c in keys])
+    return files.select(F.col("source_file").alias("filename"),
+                        F.row_number().over(w).alias("__file_rank"))
+
+
+def first_file_rows(rows: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Rows of each hash that come from the first file (lowest rank) holding it.
+
+    The first file per hash is a hash aggregate on an integer with a map-side
+    step (a hash repeated a million times is reduced in every task), joined
+    back on hash and rank.
+    """
+    ranked = rows.join(bounded_broadcast(ranks), "filename")
+    first = ranked.groupBy("unique_row_id").agg(F.min("__file_rank").alias("__file_rank"))
+    return ranked.join(first, ["unique_row_id", "__file_rank"], "left_semi").drop("__file_rank")
 
 
 def load_lines(spark: SparkSession, lines: DataFrame, feed: str, target: str,
@@ -52,14 +65,15 @@ def load_lines(spark: SparkSession, lines: DataFrame, feed: str, target: str,
 
     Lines failing their types go to ``{target}_rejects``.  Hashes already in
     the target are skipped; among the new ones, the first file by ``order``
-    wins.
+    (columns of the lines table, file name breaking ties) wins.
     """
     parsed = parse_lines(lines, feed)
     write_table(bad_lines(parsed), f"{target}_rejects", mode="append")
-    rows = hashed_rows(parsed, feed)
-    winners = first_file_rows(rows, order).drop("landed_at")
+    rows = hashed_rows(parsed, feed).drop("landed_at")
+    winners = first_file_rows(rows, file_ranks(lines, order))
     batch = winners.withColumn(DAY, F.to_date(F.col(S.CSV_PICKUP[feed])))
-    merge_insert(spark, batch, target, "unique_row_id", [DAY], key_determines_partition=True)
+    merge_insert(spark, batch, target, "unique_row_id", [DAY], key_determines_partition=True,
+                 rebalance=True)
 
 
 def read_warehouse(spark: SparkSession, target: str, feed: str) -> DataFrame:
@@ -151,7 +165,7 @@ def load_month_csv_job(spark: SparkSession, data_dir: str,
     """Load one monthly yellow CSV file into an absent day-partitioned target."""
     target = f"{new_run_dir(spark, 'load_month_csv')}/yellow_tripdata"
     lines = _lines(spark, data_dir).filter(F.col("source_file") == file)
-    load_lines(spark, lines, "yellow", target, ["filename"])
+    load_lines(spark, lines, "yellow", target, ["source_file"])
     return read_warehouse(spark, target, "yellow")
 
 
@@ -162,7 +176,7 @@ def backfill_months_csv_job(spark: SparkSession, data_dir: str, first: str = "20
     target = f"{new_run_dir(spark, 'backfill_months_csv')}/yellow_tripdata"
     lines = _lines(spark, data_dir)
     lines = lines.filter(csv_files(lines, "yellow", first, last))
-    load_lines(spark, lines, "yellow", target, ["filename"])
+    load_lines(spark, lines, "yellow", target, ["source_file"])
     return read_warehouse(spark, target, "yellow")
 
 

@@ -32,7 +32,7 @@ def load_micro_batch(spark: SparkSession, batch: DataFrame, targets: dict[str, s
         for feed in FEEDS:
             if feed in present and feed in targets:
                 lines = batch.filter(feed_of("source_file") == feed)
-                load_lines(spark, lines, feed, targets[feed], ["landed_at", "filename"])
+                load_lines(spark, lines, feed, targets[feed], ["landed_at", "source_file"])
     finally:
         batch.unpersist()
 

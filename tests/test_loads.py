@@ -132,9 +132,9 @@ def test_month_load_is_idempotent(spark, sf001):
     lines = spark.read.parquet(f"{sf001}/tripdata_csv.parquet").filter(
         F.col("source_file") == "yellow_tripdata_2020-01.csv")
     target = f"{new_run_dir(spark, 'test_month_load')}/yellow"
-    loads.load_lines(spark, lines, "yellow", target, ["filename"])
+    loads.load_lines(spark, lines, "yellow", target, ["source_file"])
     first = loads.read_warehouse(spark, target, "yellow").count()
-    loads.load_lines(spark, lines, "yellow", target, ["filename"])
+    loads.load_lines(spark, lines, "yellow", target, ["source_file"])
     assert loads.read_warehouse(spark, target, "yellow").count() == first
     by_day = spark.read.parquet(target).select("pickup_day").distinct().count()
     assert by_day > 1
