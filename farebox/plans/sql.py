@@ -1,4 +1,4 @@
-"""Reference SQL for the staged, cleaned and mart models, as DuckDB text.
+"""Expected-answer SQL for the staged, cleaned and mart models, as DuckDB text.
 
 These statements state what the models return over the raw tables
 registered as views under their own names.  The test-suite runs them in

@@ -1,4 +1,4 @@
-"""Compare a Spark result with the answer of reference SQL run in DuckDB."""
+"""Compare a Spark result with the answer of expected-answer SQL run in DuckDB."""
 
 from __future__ import annotations
 

@@ -1,7 +1,7 @@
-"""Models, reports, checks and layouts agree with their reference SQL.
+"""Models, reports, checks and layouts agree with their expected-answer SQL.
 
 Each job runs on the small tables and on the odd tables (nulls, repeated rows
-and repeated keys); the reference SQL runs in DuckDB over the same files.
+and repeated keys); the expected-answer SQL runs in DuckDB over the same files.
 """
 
 from __future__ import annotations
