@@ -1,6 +1,6 @@
 """CSV loads checked against a plain-Python reading of the same lines.
 
-The Python reference parses each line with the ``csv`` module, applies the
+A plain-Python version parses each line with the ``csv`` module, applies the
 declared types and the insert-only rule file by file, in load order.
 """
 

@@ -101,11 +101,11 @@ SLOW_CASES = [
 
 @pytest.mark.parametrize("name,job,query", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, folder, name, job, query):
+def test_matches_answer_sql(spark, request, folder, name, job, query):
     data_dir = request.getfixturevalue(folder)
     assert_same(job(spark, data_dir), data_dir, query)
 
 
 @pytest.mark.parametrize("name,job,query", SLOW_CASES, ids=[c[0] for c in SLOW_CASES])
-def test_monthly_sequences_match_reference_sql(spark, sf001, name, job, query):
+def test_monthly_sequences_match_answer_sql(spark, sf001, name, job, query):
     assert_same(job(spark, sf001), sf001, query)
