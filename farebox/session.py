@@ -16,14 +16,10 @@ from pyspark.sql import SparkSession
 # Settings the jobs rely on: UTC session time (timestamp_ntz arithmetic and
 # date_trunc must not shift), adaptive execution for runtime coalescing and
 # skew splitting, and dynamic partition overwrite for partition-level merges.
-# A small minimum coalesced partition keeps small shuffles (a few MB feeding a
-# write into hundreds of day partitions) spread over tasks; large shuffles
-# are unaffected.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16KB",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.filterPushdown": "true",
