@@ -1,7 +1,8 @@
 """Exact k-nearest-neighbour search by cosine similarity.
 
 Vectors are split into blocks of at most ``block_rows`` per length.  Every
-pair of blocks of one length meets in exactly one task, keyed by the pair,
+pair of blocks of one length meets in exactly one group, keyed by the pair
+(each vector is sent once as a query and once as a target per block pair),
 where NumPy scores the block pair as one matrix product and keeps only each
 query's ``k`` best matches.  Per query, the ``k`` best of those candidates
 (``k`` per block) form the answer.  The work is the exact all-pairs scoring,
@@ -39,7 +40,9 @@ def usable_vectors(df: DataFrame, id_col: str, vec_col: str) -> DataFrame:
 
 
 def _top_k_block(k: int):
-    def score(queries: pd.DataFrame, targets: pd.DataFrame) -> pd.DataFrame:
+    def score(block: pd.DataFrame) -> pd.DataFrame:
+        queries = block[block["__role"] == "q"]
+        targets = block[block["__role"] == "t"]
         if queries.empty or targets.empty:
             return pd.DataFrame({"query_id": [], "match_id": [], "similarity": []})
         q = np.vstack(queries["vec"].to_numpy()).astype(np.float64)
@@ -75,15 +78,12 @@ def top_k_similar(df: DataFrame, id_col: str, vec_col: str, k: int,
     placed = (vecs.join(F.broadcast(blocks.select("dim", "__blocks")), "dim")
               .withColumn("__block", F.pmod(F.xxhash64("vec_id"), F.col("__blocks"))))
     others = F.explode(F.sequence(F.lit(0), F.col("__blocks") - 1))
-    fresh = [F.col(c).alias(c) for c in ("vec_id", "vec")]
-    queries = placed.select(F.col("dim").alias("dim"), F.col("__block").alias("__qb"),
-                            others.alias("__tb"), *fresh)
-    targets = placed.select(F.col("dim").alias("dim"), others.alias("__qb"),
-                            F.col("__block").alias("__tb"), *[F.col(c).alias(c) for c in (
-                                "vec_id", "vec")])
-    keys = ["dim", "__qb", "__tb"]
-    candidates = (queries.groupBy(*keys)
-                  .cogroup(targets.groupBy(*keys))
+    queries = placed.select("dim", F.col("__block").alias("__qb"), others.alias("__tb"),
+                            "vec_id", "vec", F.lit("q").alias("__role"))
+    targets = placed.select("dim", others.alias("__qb"), F.col("__block").alias("__tb"),
+                            "vec_id", "vec", F.lit("t").alias("__role"))
+    candidates = (queries.unionByName(targets)
+                  .groupBy("dim", "__qb", "__tb")
                   .applyInPandas(_top_k_block(k), _CANDIDATES))
     w = Window.partitionBy("query_id").orderBy(F.col("similarity").desc(), F.col("match_id"))
     ranked = candidates.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
