@@ -19,13 +19,6 @@ def rank_by(df: DataFrame, measure: str, tie_breaks: list[Column], k: int | None
     return ranked.filter(F.col(rank_col) <= k) if k else ranked
 
 
-def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int,
-                    rank_col: str = "rank") -> DataFrame:
-    """The first ``k`` rows of each group by ``order``, numbered 1..k."""
-    w = Window.partitionBy(*group).orderBy(*order)
-    return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)
-
-
 def pivot(df: DataFrame, keys: list[str], column: str, values: list, measure: str,
           names: dict | None = None) -> DataFrame:
     """One row per key with one column per listed value of ``column``.

@@ -12,8 +12,6 @@ only ``k`` rows per query and block leave a task.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -88,8 +86,3 @@ def top_k_similar(df: DataFrame, id_col: str, vec_col: str, k: int,
     w = Window.partitionBy("query_id").orderBy(F.col("similarity").desc(), F.col("match_id"))
     ranked = candidates.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     return ranked.select("query_id", F.col("rank").cast("int"), "match_id", "similarity")
-
-
-def blocks_for(n: int, block_rows: int = BLOCK_ROWS) -> int:
-    """Number of blocks ``top_k_similar`` cuts ``n`` vectors of one length into."""
-    return max(1, math.ceil(n / block_rows))

@@ -185,7 +185,3 @@ def monthly_zone_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def rollup_lazy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rollup plan without writing it, for reports that read it once."""
     return monthly_zone_revenue(build_fact(spark, data_dir))
-
-
-def stored_rollup(spark: SparkSession, path: str) -> DataFrame | None:
-    return try_read_parquet(spark, path, merge_schema=False)

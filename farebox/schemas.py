@@ -142,7 +142,7 @@ ROLLUP_COLUMNS = ["pu_zone", "revenue_month", "taxi_type", "total_revenue_monthl
                   "total_trips_monthly", "avg_passenger_count_monthly",
                   "avg_trip_distance_monthly"]
 
-# Declared CSV layouts (positional) with the warehouse types of module-02 loads.
+# Declared CSV layouts (positional) with the types of the warehouse CSV loads.
 _BIG, _NUM = T.LongType(), WAREHOUSE_NUMERIC
 _ZTS = T.TimestampType()
 YELLOW_CSV_TYPES = [
@@ -172,8 +172,3 @@ CSV_HASH_COLUMNS = {
               "DOLocationID"],
 }
 CSV_PICKUP = {"yellow": "tpep_pickup_datetime", "green": "lpep_pickup_datetime"}
-
-
-def type_name(data_type: T.DataType) -> str:
-    """A type in column notation, such as ``decimal(18,3)`` or ``timestamp_ntz``."""
-    return data_type.simpleString()
