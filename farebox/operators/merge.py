@@ -80,7 +80,7 @@ def merge_insert(spark: SparkSession, batch: DataFrame, path: str, key: str,
     else:
         stored = target.select(key, *partition_cols)
         if key_determines_partition and partition_cols:
-            stored = _in_partitions(stored, _touched(batch, partition_cols), partition_cols)
+            stored = in_partitions(stored, _touched(batch, partition_cols), partition_cols)
         new_rows = batch.join(stored.select(key).distinct(), key, "left_anti")
     write_partitioned(_aligned(new_rows, target), path, partition_cols, mode="append",
                       rebalance=rebalance)
@@ -90,12 +90,26 @@ def _touched(values: DataFrame, partition_cols: list[str]) -> DataFrame:
     return values.select(*partition_cols).distinct()
 
 
-def _in_partitions(df: DataFrame, parts: DataFrame, partition_cols: list[str]) -> DataFrame:
+PRUNE_LIST_MAX = 10_000  # touched partition values listed as literals for static pruning
+
+
+def in_partitions(df: DataFrame, parts: DataFrame, partition_cols: list[str]) -> DataFrame:
     """Rows of ``df`` in the listed partitions; the NULL partition matches NULL.
 
-    The partition list is small (distinct partition values), so it is
-    broadcast and the semi join prunes the scan to those folders.
+    With one partition column and at most ``PRUNE_LIST_MAX`` touched values,
+    the values are listed as literals, so the scan of ``df`` is pruned to
+    those folders when the query is planned.  Otherwise the list is broadcast
+    to a null-safe semi join.
     """
+    if len(partition_cols) == 1:
+        values = [r[0] for r in parts.limit(PRUNE_LIST_MAX + 1).collect()]
+        if len(values) <= PRUNE_LIST_MAX:
+            col = F.col(partition_cols[0])
+            present = [v for v in values if v is not None]
+            cond = col.isin(present) if present else F.lit(False)
+            if len(present) < len(values):
+                cond = cond | col.isNull()
+            return df.filter(cond)
     renamed = parts.select(*[F.col(c).alias(f"__p_{c}") for c in partition_cols])
     cond = None
     for c in partition_cols:
@@ -127,7 +141,7 @@ def merge_upsert(spark: SparkSession, batch: DataFrame, path: str, keys: list[st
     batch_parts = _touched(batch, partition_cols) if partition_cols else None
     candidates = target.select(*keys, *partition_cols)
     if key_determines_partition and partition_cols:
-        candidates = _in_partitions(candidates, batch_parts, partition_cols)
+        candidates = in_partitions(candidates, batch_parts, partition_cols)
     batch_keys = batch.select(*keys).distinct()
     matched = candidates.join(batch_keys, keys, "left_semi")
     if matched.limit(1).count() == 0:
@@ -143,7 +157,7 @@ def merge_upsert(spark: SparkSession, batch: DataFrame, path: str, keys: list[st
     batch = _aligned(batch, target)
     if partition_cols:
         touched = batch_parts.unionByName(_touched(matched, partition_cols)).distinct()
-        kept = _in_partitions(target, touched, partition_cols).join(batch_keys, keys,
+        kept = in_partitions(target, touched, partition_cols).join(batch_keys, keys,
                                                                     "left_anti")
     else:
         kept = target.join(batch_keys, keys, "left_anti")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from farebox import schemas as S
 from farebox.functions.time import month_label, month_of_file
+from farebox.operators.merge import in_partitions
 from farebox.session import new_run_dir, spark_job, table_path
 from farebox.sources.tables import external_parquet, read_table, scan_parquet_by_name
 from farebox.sources.writers import (
@@ -85,9 +86,7 @@ def reclustered(spark: SparkSession, path: str, appended: DataFrame, partition_c
     """
     write_partitioned(appended, path, [partition_col], mode="append", rebalance=True)
     touched = appended.select(partition_col).distinct()
-    current = spark.read.parquet(path)
-    rows = current.join(F.broadcast(touched.select(F.col(partition_col).alias("__p"))),
-                        F.col(partition_col).eqNullSafe(F.col("__p")), "left_semi")
+    rows = in_partitions(spark.read.parquet(path), touched, [partition_col])
     staging = f"{staging_root}/recluster-{uuid.uuid4().hex}"
     write_partitioned(rows, staging, [partition_col], mode="overwrite",
                       cluster_cols=cluster_cols, rebalance=True)
