@@ -19,6 +19,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.operators.lookups import bounded_broadcast
 from farebox.sources.tables import try_read_parquet
 from farebox.sources.writers import write_partitioned
 
@@ -115,7 +116,7 @@ def in_partitions(df: DataFrame, parts: DataFrame, partition_cols: list[str]) ->
     for c in partition_cols:
         term = F.col(c).eqNullSafe(F.col(f"__p_{c}"))
         cond = term if cond is None else cond & term
-    return df.join(F.broadcast(renamed), cond, "left_semi")
+    return df.join(bounded_broadcast(renamed), cond, "left_semi")
 
 
 def merge_upsert(spark: SparkSession, batch: DataFrame, path: str, keys: list[str] | str,

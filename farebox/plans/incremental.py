@@ -23,6 +23,7 @@ from farebox import schemas as S
 from farebox.functions.time import month_of_file, month_start
 from farebox.operators.merge import (
     append_new_columns,
+    in_partitions,
     high_water,
     merge_upsert,
 )
@@ -111,7 +112,7 @@ def refresh_rollup(spark: SparkSession, rollup_path: str, fact_path: str, added:
         month_start("pickup_datetime").alias("revenue_month"), "taxi_type").distinct()
     months = touched.select(F.col("revenue_month").alias(FACT_PARTITION)).distinct()
     fact = spark.read.parquet(fact_path)
-    touched_fact = fact.join(F.broadcast(months), FACT_PARTITION, "left_semi")
+    touched_fact = in_partitions(fact, months, [FACT_PARTITION])
     recomputed = monthly_zone_revenue(touched_fact).join(touched, ROLLUP_KEY, "left_semi")
     merge_upsert(spark, recomputed, rollup_path, ROLLUP_KEY, ["revenue_month"], staging_root,
                  key_determines_partition=True)

@@ -129,7 +129,8 @@ def schema_drift(lines: DataFrame) -> DataFrame:
         field_count(F.col("line")).alias("header_n"))
     files = cleaned.select("source_file").distinct()
     shapes = (data_lines(lines).select("source_file", field_count(F.col("line")).alias("n"))
-              .join(F.broadcast(headers.select("source_file", "header_n")), "source_file", "left")
+              .join(bounded_broadcast(headers.select("source_file", "header_n")), "source_file",
+                    "left")
               .groupBy("source_file").agg(
                   F.count(F.lit(1)).alias("data_lines"),
                   F.count_if(F.col("n") < F.col("header_n")).alias("short_lines"),

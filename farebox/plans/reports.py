@@ -68,10 +68,10 @@ def top_tip_routes(trips: DataFrame, zones: DataFrame, pickup_zone: DataFrame) -
     names = bounded_broadcast(zones.select("locationid", "zone"))
     pu = names.select(F.col("locationid").alias("pu_id"), F.col("zone").alias("pu_zone"))
     do = names.select(F.col("locationid").alias("do_id"), F.col("zone").alias("do_zone"))
-    wanted = F.broadcast(pickup_zone.select(F.col("zone").alias("__wanted")).distinct())
+    wanted = bounded_broadcast(pickup_zone.select(F.col("zone").alias("__wanted")).distinct())
     pu_wanted = pu.join(wanted, F.col("pu_zone") == F.col("__wanted"), "inner").drop("__wanted")
-    per_zone = (trips.join(F.broadcast(pu_wanted), F.col("PULocationID") == F.col("pu_id"))
-                .join(F.broadcast(do), F.col("DOLocationID") == F.col("do_id"))
+    per_zone = (trips.join(bounded_broadcast(pu_wanted), F.col("PULocationID") == F.col("pu_id"))
+                .join(bounded_broadcast(do), F.col("DOLocationID") == F.col("do_id"))
                 .groupBy("pu_zone", "do_zone").agg(F.max("tip_amount").alias("max_tip")))
     return rank_by(per_zone, "max_tip", [F.col("do_zone")])
 
