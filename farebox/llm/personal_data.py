@@ -114,7 +114,7 @@ def zones(text: str) -> Iterator[tuple[int, int]]:
         yield start, end
 
 
-N_FEATURES = 18
+N_FEATURES = 19
 
 
 def span_features(text: str, start: int, end: int) -> list[int]:
@@ -132,7 +132,9 @@ def span_features(text: str, start: int, end: int) -> list[int]:
         len(parts) == 4 and all(p.isdecimal() and len(p) <= 3 and int(p) <= 255 for p in parts),
         letters, blank, "(" in span, len(span) >= 32 and not set(span) - set("0123456789abcdef"),
         before != "" and before in "\"'=:", before != "" and before in _AROUND,
-        after != "" and (after[0].isalnum() or after[0] in "@-" or after[0] in ". " and after[1:].isdecimal()),
+        after != "" and (after[0].isalnum() or after[0] in "@-" or
+                         after[0] == "." and after[1:].isalnum()),
+        after[:1] == " " and after[1:].isdecimal(),
         not letters and not blank and "-" not in span and "." not in span,
         len(span) == 20 and n > 0 and span.isalnum() and span.isupper(),
     )
@@ -153,7 +155,9 @@ def candidates(text: str, tokens: list[tuple[int, int]]) -> list[tuple[int, int,
             long_token = i == j and e - s >= 20
             if digits > MAX_DIGITS and not at and not long_token:
                 break
-            if (text[e - 1].isalnum() or text[e - 1] == "-") and (at or digits >= 7 or "." in text[start:e] and digits >= 4 or long_token):
+            whole = text[e - 1].isalnum() or text[e - 1] == "-"
+            if whole and (at or digits >= 7 or long_token or
+                          digits >= 4 and "." in text[start:e]):
                 found.append((i, j + 1, span_features(text, start, e)))
     return found
 
