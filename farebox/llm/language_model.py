@@ -214,7 +214,7 @@ class Discounts:
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Discounts:
-        rows = spark.read.parquet(folder).filter(F.col("block") == _TOTALS).select("answer").collect()
+        rows = spark.read.schema("answer binary, block string").parquet(folder).filter(F.col("block") == _TOTALS).select("answer").collect()
         sums = sum((_numbers(bytes(r.answer), np.int64) for r in rows), np.zeros(DISCOUNTED + 3, np.int64))
         factors = discount_factors(sums[:DISCOUNTED + 1])
         lost = sums[:DISCOUNTED] * np.arange(1, DISCOUNTED + 1) * (1 - factors[1:-1])
