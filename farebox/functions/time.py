@@ -54,7 +54,12 @@ def duration_minutes(start: Column | str, end: Column | str) -> Column:
 def date_bound(day: str | dt.date) -> Column:
     """Midnight at the start of ``day`` as a ``timestamp_ntz`` literal."""
     text = day.isoformat() if isinstance(day, dt.date) else str(day)
-    return F.lit(dt.datetime.fromisoformat(text[:10]))
+    return timestamp_literal(text[:10])
+
+
+def timestamp_literal(value: str | dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal, made from text so that no clock zone can shift it."""
+    return F.lit(str(value)).cast("timestamp_ntz")
 
 
 def in_date_range(ts: Column | str, lo: str, hi: str) -> Column:

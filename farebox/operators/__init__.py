@@ -9,7 +9,6 @@ from farebox.operators.dedupe import (
 )
 from farebox.operators.lookups import (
     anti_join,
-    bounded_broadcast,
     lookup,
     lookup_default,
     lookup_roles,
@@ -43,7 +42,7 @@ from farebox.operators.quality import (
 
 __all__ = [
     "count_kept_by_maxima", "deduplicate", "deduplicate_scalable", "group_maxima",
-    "keep_group_maxima", "anti_join", "bounded_broadcast", "lookup", "lookup_default",
+    "keep_group_maxima", "anti_join", "lookup", "lookup_default",
     "lookup_roles", "MergeRefused", "after_high_water", "append_new_columns", "high_water",
     "merge_insert", "merge_upsert", "read_target", "Check", "ContractViolation",
     "accepted_values", "blocking_failures", "contract_diff", "enforce_contract", "expect",

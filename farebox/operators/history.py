@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.operators.lookups import bounded_broadcast
 
 
 def numbered_exports(exports: DataFrame, at: str) -> DataFrame:
@@ -29,7 +28,7 @@ def snapshot_history(exports: DataFrame, key: str, attrs: list[str], at: str) ->
     holds one key's exports at a time.
     """
     seq = numbered_exports(exports, at)
-    rows = exports.select(key, *attrs, at).distinct().join(bounded_broadcast(seq), at)
+    rows = exports.select(key, *attrs, at).distinct().join(seq, at)
     w = Window.partitionBy(key).orderBy("__seq")
     prev_same = F.lit(True)
     for a in attrs:
@@ -41,7 +40,7 @@ def snapshot_history(exports: DataFrame, key: str, attrs: list[str], at: str) ->
     runs = versioned.groupBy(key, "__version", *attrs).agg(
         F.min(at).alias("valid_from"), F.max("__seq").alias("__last"))
     ends = seq.select((F.col("__seq") - 1).alias("__last"), F.col(at).alias("valid_to"))
-    return (runs.join(bounded_broadcast(ends), "__last", "left")
+    return (runs.join(ends, "__last", "left")
             .select(key, *attrs, "valid_from", "valid_to",
                     F.col("valid_to").isNull().alias("is_current")))
 

@@ -1,8 +1,7 @@
 """Dimension lookups: one-role and two-role joins, defaults, anti joins.
 
-A dimension is broadcast only after its size is proven small: the check
-reads at most ``max_rows + 1`` rows of it.  A larger dimension falls back to a
-plain join, which adaptive execution plans from runtime statistics.
+The joins carry no hints: Spark broadcasts a dimension while its current size
+is below the session's broadcast threshold, and shuffles it beyond.
 """
 
 from __future__ import annotations
@@ -10,27 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_MAX_ROWS = 100_000  # dimensions up to this many rows are shipped to every task
-
-
-_SMALL: dict[tuple[int, int], bool] = {}
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``dim`` with a broadcast hint when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows; its answer is remembered
-    per query plan for the session, so a static lookup is counted once.
-    """
-    key = (dim.semanticHash(), max_rows)
-    if key not in _SMALL:
-        _SMALL[key] = dim.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(dim) if _SMALL[key] else dim
-
-
 def lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
-           columns: dict[str, str], how: str = "left",
-           max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+           columns: dict[str, str], how: str = "left") -> DataFrame:
     """Add ``columns`` (dim name -> output name) of the dim row matching the key.
 
     ``how='inner'`` drops unmatched fact rows (one-role inner lookup); ``'left'``
@@ -38,14 +18,12 @@ def lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
     """
     slim = dim.select(F.col(dim_key).alias("__lk_key"),
                       *[F.col(src).alias(out) for src, out in columns.items()])
-    slim = bounded_broadcast(slim, max_rows)
     joined = fact.join(slim, F.col(fact_key) == F.col("__lk_key"), how)
     return joined.drop("__lk_key")
 
 
 def lookup_roles(fact: DataFrame, dim: DataFrame, dim_key: str,
-                 roles: dict[str, str], columns: list[str], how: str = "left",
-                 max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                 roles: dict[str, str], columns: list[str], how: str = "left") -> DataFrame:
     """Join one dimension once per role, e.g. pickup and dropoff zone.
 
     ``roles`` maps a fact key column to the prefix of the added columns.
@@ -53,17 +31,15 @@ def lookup_roles(fact: DataFrame, dim: DataFrame, dim_key: str,
     out = fact
     for fact_key, prefix in roles.items():
         out = lookup(out, dim, fact_key, dim_key,
-                     {c: f"{prefix}{c}" for c in columns}, how=how, max_rows=max_rows)
+                     {c: f"{prefix}{c}" for c in columns}, how=how)
     return out
 
 
 def lookup_default(fact: DataFrame, dim: DataFrame, fact_key: Column | str, dim_key: str,
-                   value: str, out: str, default: str,
-                   max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                   value: str, out: str, default: str) -> DataFrame:
     """Add ``dim.value`` as ``out`` for the matching key; ``default`` on a miss."""
     key = F.col(fact_key) if isinstance(fact_key, str) else fact_key
-    slim = bounded_broadcast(
-        dim.select(F.col(dim_key).alias("__lk_key"), F.col(value).alias("__lk_val")), max_rows)
+    slim = dim.select(F.col(dim_key).alias("__lk_key"), F.col(value).alias("__lk_val"))
     joined = fact.join(slim, key == F.col("__lk_key"), "left")
     return joined.withColumn(out, F.coalesce(F.col("__lk_val"), F.lit(default))).drop(
         "__lk_key", "__lk_val")

@@ -15,11 +15,12 @@ through dynamic partition overwrite.  One writer per table is assumed.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.operators.lookups import bounded_broadcast
+from farebox.functions.time import timestamp_literal
 from farebox.sources.tables import try_read_parquet
 from farebox.sources.writers import write_partitioned
 
@@ -43,7 +44,7 @@ def after_high_water(batch: DataFrame, target: DataFrame | None, ts: str) -> Dat
     high = high_water(target, ts)
     if high is None:
         return batch
-    return batch.filter(F.col(ts) > F.lit(high))
+    return batch.filter(F.col(ts) > timestamp_literal(high))
 
 
 def high_water(target: DataFrame | None, ts: str):
@@ -91,32 +92,28 @@ def _touched(values: DataFrame, partition_cols: list[str]) -> DataFrame:
     return values.select(*partition_cols).distinct()
 
 
-PRUNE_LIST_MAX = 10_000  # touched partition values listed as literals for static pruning
-
-
 def in_partitions(df: DataFrame, parts: DataFrame, partition_cols: list[str]) -> DataFrame:
     """Rows of ``df`` in the listed partitions; the NULL partition matches NULL.
 
-    With one partition column and at most ``PRUNE_LIST_MAX`` touched values,
-    the values are listed as literals, so the scan of ``df`` is pruned to
-    those folders when the query is planned.  Otherwise the list is broadcast
-    to a null-safe semi join.
+    The smallest and largest listed values bound the scan, so folders outside
+    them are pruned when the query is planned; a null-safe semi join then
+    keeps exactly the listed ones.
     """
-    if len(partition_cols) == 1:
-        values = [r[0] for r in parts.limit(PRUNE_LIST_MAX + 1).collect()]
-        if len(values) <= PRUNE_LIST_MAX:
-            col = F.col(partition_cols[0])
-            present = [v for v in values if v is not None]
-            cond = col.isin(present) if present else F.lit(False)
-            if len(present) < len(values):
-                cond = cond | col.isNull()
-            return df.filter(cond)
-    renamed = parts.select(*[F.col(c).alias(f"__p_{c}") for c in partition_cols])
-    cond = None
-    for c in partition_cols:
-        term = F.col(c).eqNullSafe(F.col(f"__p_{c}"))
-        cond = term if cond is None else cond & term
-    return df.join(bounded_broadcast(renamed), cond, "left_semi")
+    bounds = parts.agg(*[f(c) for c in partition_cols for f in (F.min, F.max)]).first()
+    for i, c in enumerate(partition_cols):
+        low, high = (F.lit(str(v)).cast(parts.schema[c].dataType) for v in bounds[2 * i:2 * i + 2])
+        if bounds[2 * i] is not None:
+            df = df.filter(F.col(c).between(low, high) | F.col(c).isNull())
+    listed = parts.select(*[F.col(c).alias(f"__p_{c}") for c in partition_cols])
+    same = [F.col(c).eqNullSafe(F.col(f"__p_{c}")) for c in partition_cols]
+    return df.join(listed, reduce(lambda a, b: a & b, same), "left_semi")
+
+
+def _clear_partition(rows: DataFrame, path: str, partition: dict[str, object]) -> None:
+    """Overwrite one partition with no rows."""
+    folder = "/".join(f"{c}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}"
+                      for c, v in partition.items())
+    rows.drop(*partition).limit(0).write.mode("overwrite").parquet(f"{path}/{folder}")
 
 
 def merge_upsert(spark: SparkSession, batch: DataFrame, path: str, keys: list[str] | str,
@@ -166,10 +163,14 @@ def merge_upsert(spark: SparkSession, batch: DataFrame, path: str, keys: list[st
         if c not in kept.columns:
             kept = kept.withColumn(c, F.lit(None).cast(batch.schema[c].dataType))
     rewritten = kept.select(*batch.columns).unionByName(batch)
+    held = {tuple(r) for r in touched.collect()} if partition_cols else set()
     staging = f"{staging_root.rstrip('/')}/merge-{uuid.uuid4().hex}"
     write_partitioned(rewritten, staging, partition_cols, mode="overwrite")
-    staged = spark.read.parquet(staging)
-    write_partitioned(staged.select(*batch.columns), path, partition_cols, mode="overwrite")
+    staged = spark.read.schema(rewritten.schema).parquet(staging).select(*batch.columns)
+    write_partitioned(staged, path, partition_cols, mode="overwrite")
+    if partition_cols:
+        for left in held - {tuple(r) for r in _touched(staged, partition_cols).collect()}:
+            _clear_partition(staged, path, dict(zip(partition_cols, left)))
 
 
 def append_new_columns(spark: SparkSession, batch: DataFrame, path: str,

@@ -69,13 +69,17 @@ def contract_diff(schema: T.StructType, contract: T.StructType) -> dict[str, lis
     }
 
 
-def enforce_contract(df: DataFrame, contract: T.StructType) -> DataFrame:
-    """``df`` in contract order, or ContractViolation on any column difference."""
+def enforce_contract(df: DataFrame, contract: T.StructType, new_columns: bool = False) -> DataFrame:
+    """``df`` in contract order, or ContractViolation on any column difference.
+
+    With ``new_columns``, columns the contract does not know follow those it does.
+    """
     diff = contract_diff(df.schema, contract)
+    added = diff.pop("extra") if new_columns else []
     if any(diff.values()):
         raise ContractViolation(
             "; ".join(f"{k}: {', '.join(v)}" for k, v in diff.items() if v))
-    return df.select(*[f.name for f in contract.fields])
+    return df.select(*[f.name for f in contract.fields], *added)
 
 
 def schema_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
@@ -145,7 +149,7 @@ def freshness(df: DataFrame, ts: str, as_of, warn_hours: float,
     """Grade the age of the newest ``ts`` against warning and error thresholds."""
     newest = df.agg(F.max(ts).alias("newest"))
     age = F.timestamp_diff("MICROSECOND", F.col("newest"),
-                           F.lit(as_of).cast("timestamp_ntz")) / F.lit(3_600_000_000.0)
+                           F.lit(str(as_of)).cast("timestamp_ntz")) / F.lit(3_600_000_000.0)
     return newest.select(
         F.col("newest"), age.alias("age_hours")).withColumn(
         "status",

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farebox.operators.lookups import bounded_broadcast
 
 BLOCK_ROWS = 2048  # vectors per block: two blocks and their score matrix fit in one task
 
@@ -75,7 +74,7 @@ def top_k_similar(df: DataFrame, id_col: str, vec_col: str, k: int,
     counts = vecs.groupBy("dim").agg(F.count(F.lit(1)).alias("__n"))
     blocks = counts.withColumn("__blocks", F.greatest(
         F.lit(1), F.ceil(F.col("__n") / F.lit(block_rows)).cast("int")))
-    placed = (vecs.join(bounded_broadcast(blocks.select("dim", "__blocks")), "dim")
+    placed = (vecs.join(blocks.select("dim", "__blocks"), "dim")
               .withColumn("__block", F.pmod(F.xxhash64("vec_id"), F.col("__blocks"))))
     others = F.explode(F.sequence(F.lit(0), F.col("__blocks") - 1))
     queries = placed.select("dim", F.col("__block").alias("__qb"), others.alias("__tb"),

@@ -35,10 +35,10 @@ from farebox.plans.marts import (
     read_fact,
     store_fact,
 )
-from farebox.plans.staging import stage_green, stage_yellow
+from farebox.plans.staging import stage_fhv, stage_green, stage_yellow
 from farebox.plans.trips import clean_trips, cleaned_from, union_trips
 from farebox.session import new_run_dir, spark_job
-from farebox.sources.tables import read_table
+from farebox.sources.tables import external_parquet, read_table
 from farebox.sources.writers import write_table
 
 TAXI_TYPES = ["yellow", "green"]
@@ -110,6 +110,7 @@ def build_models(spark: SparkSession, data_dir: str, run_dir: str) -> dict[str,
     write_table(clean_trips(union_trips(green, yellow), payments, maxima_from=raw_union),
                 f"{run_dir}/int_trips")
     int_trips = spark.read.parquet(f"{run_dir}/int_trips")
+    write_table(stage_fhv(read_table(spark, data_dir, "fhv_tripdata")), f"{run_dir}/stg_fhv_taxi_trips")
     write_table(zones, f"{run_dir}/dim_zones")
     zones_t = spark.read.parquet(f"{run_dir}/dim_zones")
     store_fact(fact_trips(int_trips, zones_t), f"{run_dir}/fct_trips")
@@ -119,6 +120,7 @@ def build_models(spark: SparkSession, data_dir: str, run_dir: str) -> dict[str,
     return {
         "stg_green_taxi_trips": green,
         "stg_yellow_taxi_trips": yellow,
+        "stg_fhv_taxi_trips": spark.read.parquet(f"{run_dir}/stg_fhv_taxi_trips"),
         "int_trips": int_trips,
         "dim_zones": zones_t,
         "fct_trips": fact,
@@ -133,15 +135,27 @@ def publish(spark: SparkSession, tables: dict[str, DataFrame], run_dir: str,
     """Expose the written models as catalog tables over their files (no copy)."""
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace}")
     published = []
-    for name in ("int_trips", "dim_zones", "fct_trips", "dim_vendors",
+    for name in ("stg_fhv_taxi_trips", "int_trips", "dim_zones", "fct_trips", "dim_vendors",
                  "agg_monthly_zone_revenue"):
-        spark.sql(f"DROP TABLE IF EXISTS {namespace}.{name}")
-        spark.catalog.createTable(f"{namespace}.{name}", path=f"{run_dir}/{name}",
-                                  source="parquet")
+        external_parquet(spark, f"{namespace}.{name}", f"{run_dir}/{name}")
         published.append(name)
     return published
 
 
+def checked_publication(spark: SparkSession, data_dir: str, run_dir: str,
+                        checks: list[Check] | None = None,
+                        namespace: str = "analytics") -> DataFrame:
+    """Build and check all models; publish them only when no blocking check fails.
+
+    Returns each check's result and whether the models were ``published``.
+    """
+    tables = build_models(spark, data_dir, run_dir)
+    write_table(run_checks(spark, tables, checks or declared_checks()), f"{run_dir}/_check_results")
+    results = spark.read.parquet(f"{run_dir}/_check_results")
+    published = not blocking_failures(results) and bool(publish(spark, tables, run_dir, namespace))
+    return results.withColumn("published", F.lit(published))
+
+
 # Jobs over a data folder --------------------------------------------------
 
 
@@ -201,19 +215,10 @@ def enforce_fact_contract_job(spark: SparkSession, data_dir: str) -> DataFrame:
 @spark_job
 def run_check_suite_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every declared check with its failure count, from one build of the models."""
-    run_dir = new_run_dir(spark, "run_check_suite")
-    tables = build_models(spark, data_dir, run_dir)
-    return run_checks(spark, tables, declared_checks())
+    return checked_publication(spark, data_dir, new_run_dir(spark, "run_check_suite"))
 
 
 @spark_job
 def build_and_test_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all models, run the checks, publish only when no blocking check fails."""
-    run_dir = new_run_dir(spark, "build_and_test_models")
-    tables = build_models(spark, data_dir, run_dir)
-    results = run_checks(spark, tables, declared_checks())
-    write_table(results, f"{run_dir}/_check_results")
-    results = spark.read.parquet(f"{run_dir}/_check_results")
-    failed = blocking_failures(results)
-    published = not failed and bool(publish(spark, tables, run_dir))
-    return results.withColumn("published", F.lit(published))
+    return checked_publication(spark, data_dir, new_run_dir(spark, "build_and_test_models"))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox import schemas as S
-from farebox.functions.time import month_of_file, month_start
+from farebox.functions.time import month_of_file, month_start, timestamp_literal
 from farebox.operators.merge import (
     append_new_columns,
     in_partitions,
@@ -55,8 +55,8 @@ def fact_builder(spark: SparkSession, data_dir: str, file_filter: Column | None
     def build(high) -> DataFrame:
         green, yellow = file_filter, file_filter
         if high is not None:
-            g = F.col("lpep_pickup_datetime") > F.lit(high)
-            y = F.col("tpep_pickup_datetime") > F.lit(high)
+            g = F.col("lpep_pickup_datetime") > timestamp_literal(high)
+            y = F.col("tpep_pickup_datetime") > timestamp_literal(high)
             green = g if green is None else green & g
             yellow = y if yellow is None else yellow & y
         return build_fact(spark, data_dir, green, yellow)
@@ -73,7 +73,7 @@ def refresh_fact(spark: SparkSession, path: str, build_batch, staging_root: str)
     high = fact_high_water(spark, path)
     staged_path = f"{staging_root}/batch-{uuid.uuid4().hex}"
     batch = build_batch(high)
-    store_fact(batch, staged_path)
+    store_fact(batch, staged_path, new_columns=True)
     added = spark.read.schema(with_partition(batch).schema).parquet(staged_path)
     if not added.inputFiles():
         return added
@@ -92,11 +92,11 @@ def high_water_dropped(prior: DataFrame, batch: DataFrame) -> DataFrame:
     if high is None:
         return batch.limit(0).select("trip_id", "taxi_type", "pickup_datetime",
                                      F.lit(None).cast("string").alias("reason"))
-    candidates = batch.filter(F.col("pickup_datetime") <= F.lit(high)).join(
+    candidates = batch.filter(F.col("pickup_datetime") <= timestamp_literal(high)).join(
         prior.select("trip_id").distinct(), "trip_id", "left_anti")
     return candidates.select(
         "trip_id", "taxi_type", "pickup_datetime",
-        F.when(F.col("pickup_datetime") == F.lit(high), "equal").otherwise("late").alias("reason"))
+        F.when(F.col("pickup_datetime") == timestamp_literal(high), "equal").otherwise("late").alias("reason"))
 
 
 def refresh_rollup(spark: SparkSession, rollup_path: str, fact_path: str, added: DataFrame,
@@ -113,7 +113,9 @@ def refresh_rollup(spark: SparkSession, rollup_path: str, fact_path: str, added:
     months = touched.select(F.col("revenue_month").alias(FACT_PARTITION)).distinct()
     fact = spark.read.parquet(fact_path)
     touched_fact = in_partitions(fact, months, [FACT_PARTITION])
-    recomputed = monthly_zone_revenue(touched_fact).join(touched, ROLLUP_KEY, "left_semi")
+    staged = f"{staging_root}/rollup-{uuid.uuid4().hex}"
+    monthly_zone_revenue(touched_fact).join(touched, ROLLUP_KEY, "left_semi").write.parquet(staged)
+    recomputed = spark.read.parquet(staged)
     merge_upsert(spark, recomputed, rollup_path, ROLLUP_KEY, ["revenue_month"], staging_root,
                  key_determines_partition=True)
 

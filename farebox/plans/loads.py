@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from farebox import schemas as S
 from farebox.functions.time import month_of_file
-from farebox.operators.lookups import bounded_broadcast
 from farebox.operators.merge import merge_insert, read_target
 from farebox.plans.incremental import months_between
 from farebox.session import new_run_dir, spark_job
@@ -28,7 +28,7 @@ from farebox.sources.csv_text import (
     parse_lines,
     warehouse_columns,
 )
-from farebox.sources.tables import read_table
+from farebox.sources.tables import align_by_name, read_table
 from farebox.sources.writers import write_partitioned, write_table
 
 DAY = "pickup_day"
@@ -54,7 +54,7 @@ def first_file_rows(rows: DataFrame, ranks: DataFrame) -> DataFrame:
     step (a hash repeated a million times is reduced in every task), joined
     back on hash and rank.
     """
-    ranked = rows.join(bounded_broadcast(ranks), "filename")
+    ranked = rows.join(ranks, "filename")
     first = ranked.groupBy("unique_row_id").agg(F.min("__file_rank").alias("__file_rank"))
     return ranked.join(first, ["unique_row_id", "__file_rank"], "left_semi").drop("__file_rank")
 
@@ -68,7 +68,11 @@ def load_lines(spark: SparkSession, lines: DataFrame, feed: str, target: str,
     (columns of the lines table, file name breaking ties) wins.
     """
     parsed = parse_lines(lines, feed)
-    write_table(bad_lines(parsed), f"{target}_rejects", mode="append")
+    rejects = bad_lines(parsed)
+    known = read_target(spark, f"{target}_rejects", merge_schema=False)
+    if known is not None:
+        rejects = rejects.join(known, ["source_file", "line_number"], "left_anti")
+    write_table(rejects.select(*bad_lines(parsed).columns), f"{target}_rejects", mode="append")
     rows = hashed_rows(parsed, feed).drop("landed_at")
     winners = first_file_rows(rows, file_ranks(lines, order))
     batch = winners.withColumn(DAY, F.to_date(F.col(S.CSV_PICKUP[feed])))
@@ -77,10 +81,15 @@ def load_lines(spark: SparkSession, lines: DataFrame, feed: str, target: str,
 
 
 def read_warehouse(spark: SparkSession, target: str, feed: str) -> DataFrame:
-    """A loaded warehouse table's columns, without its day partition column."""
+    """A loaded warehouse table's columns, without its day partition column.
+
+    A table that no file has reached yet is empty.
+    """
     df = read_target(spark, target, merge_schema=False)
     if df is None:
-        raise FileNotFoundError(target)
+        text = [T.StructField(c, T.StringType()) for c in ("unique_row_id", "filename")]
+        layout = [T.StructField(n, t) for n, t in S.CSV_LAYOUTS[feed]]
+        df = spark.createDataFrame([], T.StructType(text + layout))
     return df.select(*warehouse_columns(feed))
 
 
@@ -129,7 +138,7 @@ def schema_drift(lines: DataFrame) -> DataFrame:
         field_count(F.col("line")).alias("header_n"))
     files = cleaned.select("source_file").distinct()
     shapes = (data_lines(lines).select("source_file", field_count(F.col("line")).alias("n"))
-              .join(bounded_broadcast(headers.select("source_file", "header_n")), "source_file",
+              .join(headers.select("source_file", "header_n"), "source_file",
                     "left")
               .groupBy("source_file").agg(
                   F.count(F.lit(1)).alias("data_lines"),
@@ -237,17 +246,19 @@ def infer_types(texts: DataFrame, columns: list[str]) -> dict[str, str]:
 def convert_csv(spark: SparkSession, lines: DataFrame, feed: str, target: str) -> DataFrame:
     """Convert a feed's landed CSV files to Parquet partitioned by ``source_month``.
 
-    Months already present in the target are skipped.  Column names come
-    from the widest header among the pending files, types from the text of
-    all pending rows (an existing target keeps its column types).  Returns
-    one row per month: rows and whether this run converted it.
+    Files already converted are skipped; a month's late second file is not.
+    Column names come from the widest header among the pending files, types
+    from the text of all their rows, so every value fits.  Each run writes a
+    load of its own with its own types; ``read_converted`` widens them.
+    Returns one row per month: rows and whether this run converted any.
     """
     feed_lines = lines.filter(feed_of("source_file") == feed).withColumn(
         "source_month", month_of_file("source_file"))
-    existing = read_target(spark, target)
-    done = [] if existing is None else [
-        r[0] for r in existing.select(F.col("source_month").cast("string")).distinct().collect()]
-    pending = feed_lines.filter(~F.col("source_month").isin(done)) if done else feed_lines
+    loads = _converted_loads(spark, target)
+    pending = feed_lines
+    if loads:
+        done = align_by_name([load.select("source_file") for load in loads]).distinct()
+        pending = feed_lines.join(done, "source_file", "left_anti")
     headers = [r[0] for r in pending.filter(F.col("line_number") == 1)
                .select(clean_line()).distinct().collect()]
     if headers:
@@ -256,20 +267,29 @@ def convert_csv(spark: SparkSession, lines: DataFrame, feed: str, target: str) -
         schema = ", ".join(f"`{n}` string" for n in names)
         texts = (data_lines(pending)
                  .withColumn("__f", F.from_csv(F.col("line"), schema, {"mode": "PERMISSIVE"}))
-                 .select("source_month", *[F.col(f"__f.`{n}`").alias(n) for n in names]))
+                 .select("source_month", "source_file", *[F.col(f"__f.`{n}`").alias(n) for n in names]))
         types = infer_types(texts, names)
-        if existing is not None:
-            types.update({f.name: f.dataType.simpleString() for f in existing.schema.fields
-                          if f.name in types})
-        typed = texts.select("source_month",
+        typed = texts.select("source_month", "source_file", F.lit(len(loads)).alias("load"),
                              *[F.col(f"`{n}`").try_cast(types[n]).alias(n) for n in names])
-        write_partitioned(typed, target, ["source_month"], mode="append")
-    converted = read_target(spark, target)
-    summary = converted.groupBy(F.col("source_month").cast("string").alias("source_month")).agg(
-        F.count(F.lit(1)).alias("n_rows"))
-    return summary.select(F.lit(feed).alias("feed"), "source_month", "n_rows",
-                          (~F.col("source_month").isin(done) if done else F.lit(True)).alias(
-                              "converted_now"))
+        write_partitioned(typed, f"{target}/load={len(loads)}", ["source_month"])
+    return read_converted(spark, target).groupBy(
+        F.col("source_month").cast("string").alias("source_month")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.max("load").alias("last")).select(
+        F.lit(feed).alias("feed"), "source_month", "n_rows",
+        (F.col("last") == len(loads)).alias("converted_now"))
+
+
+def _converted_loads(spark: SparkSession, target: str) -> list[DataFrame]:
+    """What each earlier conversion run wrote, in order."""
+    loads: list[DataFrame] = []
+    while (load := read_target(spark, f"{target}/load={len(loads)}")) is not None:
+        loads.append(load)
+    return loads
+
+
+def read_converted(spark: SparkSession, target: str) -> DataFrame:
+    """All converted rows; a column whose type differs between loads is widened."""
+    return align_by_name(_converted_loads(spark, target))
 
 
 @spark_job

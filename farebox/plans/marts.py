@@ -89,9 +89,13 @@ def monthly_zone_revenue(fact: DataFrame) -> DataFrame:
 # Storing the fact ---------------------------------------------------------
 
 
-def store_fact(fact: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write the fact after checking the contract, partitioned by pickup month."""
-    checked = enforce_contract(fact, S.FACT_CONTRACT)
+def store_fact(fact: DataFrame, path: str, mode: str = "overwrite",
+               new_columns: bool = False) -> None:
+    """Write the fact after checking the contract, partitioned by pickup month.
+
+    ``new_columns`` admits columns beyond the contract.
+    """
+    checked = enforce_contract(fact, S.FACT_CONTRACT, new_columns)
     write_partitioned(checked.withColumn(FACT_PARTITION, month_start("pickup_datetime")),
                       path, [FACT_PARTITION], mode=mode, cluster_cols=["pickup_datetime"])
 

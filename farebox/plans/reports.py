@@ -22,7 +22,6 @@ from farebox.functions.time import (
     month_start,
     on_day,
 )
-from farebox.operators.lookups import bounded_broadcast
 from farebox.operators.quality import expect, freshness
 from farebox.operators.reshape import nest, pivot, rank_by
 from farebox.plans.marts import build_fact, monthly_rollup, rollup_lazy
@@ -52,7 +51,7 @@ def daily_distance(trips: DataFrame, lo: str, hi: str, cap: float,
 def zone_revenue_on(trips: DataFrame, zones: DataFrame, day: str,
                     pickup: str = "lpep_pickup_datetime") -> DataFrame:
     """Pickup zone names ranked by total amount on one day; unmatched ids drop."""
-    zone_names = bounded_broadcast(zones.select(F.col("locationid"), F.col("zone")))
+    zone_names = zones.select(F.col("locationid"), F.col("zone"))
     per_zone = (trips.filter(on_day(pickup, day))
                 .join(zone_names, F.col("PULocationID") == F.col("locationid"), "inner")
                 .groupBy("zone").agg(F.sum("total_amount").alias("total_amount")))
@@ -65,13 +64,13 @@ def top_tip_routes(trips: DataFrame, zones: DataFrame, pickup_zone: DataFrame) -
     ``pickup_zone`` is a one-column frame (``zone``) naming the pickup zone, so
     the parameter itself may come from the data.
     """
-    names = bounded_broadcast(zones.select("locationid", "zone"))
+    names = zones.select("locationid", "zone")
     pu = names.select(F.col("locationid").alias("pu_id"), F.col("zone").alias("pu_zone"))
     do = names.select(F.col("locationid").alias("do_id"), F.col("zone").alias("do_zone"))
-    wanted = bounded_broadcast(pickup_zone.select(F.col("zone").alias("__wanted")).distinct())
+    wanted = pickup_zone.select(F.col("zone").alias("__wanted")).distinct()
     pu_wanted = pu.join(wanted, F.col("pu_zone") == F.col("__wanted"), "inner").drop("__wanted")
-    per_zone = (trips.join(bounded_broadcast(pu_wanted), F.col("PULocationID") == F.col("pu_id"))
-                .join(bounded_broadcast(do), F.col("DOLocationID") == F.col("do_id"))
+    per_zone = (trips.join(pu_wanted, F.col("PULocationID") == F.col("pu_id"))
+                .join(do, F.col("DOLocationID") == F.col("do_id"))
                 .groupBy("pu_zone", "do_zone").agg(F.max("tip_amount").alias("max_tip")))
     return rank_by(per_zone, "max_tip", [F.col("do_zone")])
 
@@ -209,7 +208,7 @@ def custom_expectations(fact: DataFrame, fhv: DataFrame) -> DataFrame:
         "duration_within_day": F.col("trip_duration_minutes") > 1440,
     })
     on_fhv = expect(fhv, {
-        "base_number_pattern": ~F.col("dispatching_base_num").rlike(r"^B[0-9]{5}$"),
+        "base_number_pattern": ~F.col("dispatching_base_num").rlike(r"^B[0-9]{5}\z"),
     })
     return on_fact.unionByName(on_fhv)
 

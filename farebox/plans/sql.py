@@ -74,36 +74,25 @@ SELECT {_UNION_LIST}, CAST(1 AS INTEGER) AS trip_type, {_AMOUNTS_HEAD},
        'yellow' AS taxi_type
 FROM stg_yellow"""
 
-_KEY_JOIN = " AND ".join(f"u.{k} = mx.{k}" for k in
-                         ["vendor_id", "pickup_datetime", "pu_location_id", "do_location_id",
-                          "taxi_type"])
-MAXIMA_BODY = """
-SELECT vendor_id, pickup_datetime, pu_location_id, do_location_id, taxi_type,
-       max(dropoff_datetime) AS m_dropoff, max(trip_distance) AS m_distance,
-       max(total_amount) AS m_total, max(passenger_count) AS m_passengers
-FROM unioned GROUP BY vendor_id, pickup_datetime, pu_location_id, do_location_id, taxi_type"""
-KEPT_BODY = f"""
-SELECT u.* FROM unioned u JOIN maxima mx ON {_KEY_JOIN}
- AND u.dropoff_datetime = mx.m_dropoff AND u.trip_distance = mx.m_distance
- AND u.total_amount = mx.m_total AND u.passenger_count = mx.m_passengers"""
-
-
-def _keyed(source: str) -> str:
-    return f"""
-SELECT md5(concat_ws('-', CAST(k.vendor_id AS VARCHAR),
-                          strftime(k.pickup_datetime, '%Y-%m-%d %H:%M:%S'),
-                          CAST(k.pu_location_id AS VARCHAR), CAST(k.do_location_id AS VARCHAR),
-                          k.taxi_type)) AS trip_id,
-       k.vendor_id, k.rate_code_id, k.pu_location_id, k.do_location_id, k.pickup_datetime,
-       k.dropoff_datetime, k.store_and_fwd_flag, k.passenger_count, k.trip_distance,
-       k.trip_type, k.fare_amount, k.extra, k.mta_tax, k.tip_amount, k.tolls_amount,
-       k.ehail_fee, k.improvement_surcharge, k.total_amount, k.taxi_type,
-       CAST(coalesce(k.payment_type, 0) AS INTEGER) AS payment_type,
-       coalesce(p.description, 'Unknown') AS payment_type_description
-FROM {source} k LEFT JOIN payment_types p ON p.payment_type = k.payment_type"""
-
-
-CLEAN_BODY = _keyed("kept")
+_IDENTIFIED = """md5(vendor_id || '-' || strftime(pickup_datetime, '%Y-%m-%d %H:%M:%S') || '-' ||
+           pu_location_id || '-' || do_location_id || '-' || taxi_type) AS trip_id,
+       t.* EXCLUDE (payment_type), CAST(ifnull(payment_type, 0) AS INTEGER) AS payment_type,
+       ifnull((SELECT any_value(p.description) FROM payment_types p
+               WHERE p.payment_type = t.payment_type), 'Unknown') AS payment_type_description"""
+
+# A trip's row stays when no row of the same trip beats it in any of the four measures.
+CLEAN_BODY = f"""
+SELECT {_IDENTIFIED}
+FROM unioned t
+WHERE vendor_id + pu_location_id + do_location_id + passenger_count + trip_distance
+      + total_amount IS NOT NULL
+  AND pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL AND taxi_type IS NOT NULL
+  AND NOT EXISTS (
+    SELECT 1 FROM unioned o
+    WHERE (o.vendor_id, o.pickup_datetime, o.pu_location_id, o.do_location_id, o.taxi_type)
+        = (t.vendor_id, t.pickup_datetime, t.pu_location_id, t.do_location_id, t.taxi_type)
+      AND (o.dropoff_datetime > t.dropoff_datetime OR o.trip_distance > t.trip_distance
+           OR o.total_amount > t.total_amount OR o.passenger_count > t.passenger_count))"""
 
 FACT_BODY = """
 SELECT c.trip_id, c.vendor_id, c.rate_code_id, c.pu_location_id, c.do_location_id,
@@ -135,8 +124,6 @@ _MODEL_CHAIN = [
     ("stg_green", STAGE_GREEN_BODY),
     ("stg_yellow", STAGE_YELLOW_BODY),
     ("unioned", UNION_BODY),
-    ("maxima", MAXIMA_BODY),
-    ("kept", KEPT_BODY),
     ("clean", CLEAN_BODY),
     ("fact", FACT_BODY),
     ("rollup", ROLLUP_BODY),
@@ -427,22 +414,20 @@ _LATEST_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in [
     "store_and_fwd_flag", "trip_type", "fare_amount", "extra", "mta_tax", "tip_amount",
     "tolls_amount", "ehail_fee", "improvement_surcharge", "payment_type"])
 DEDUPLICATE_TRIPS_LATEST_SQL = _with(
-    _keyed("picked"),
+    f"SELECT {_IDENTIFIED} FROM picked t",
     f"""ranked AS (SELECT *, row_number() OVER (
         PARTITION BY vendor_id, pickup_datetime, pu_location_id, do_location_id, taxi_type
         ORDER BY {_LATEST_ORDER}) AS rn FROM unioned WHERE {_KEYS_NOT_NULL})""",
     "picked AS (SELECT * EXCLUDE (rn) FROM ranked WHERE rn = 1)", upto="unioned")
-DUPLICATE_TRIP_REPORT_SQL = _with(f"""
-SELECT * FROM (
-  SELECT u.vendor_id, u.pickup_datetime, u.pu_location_id, u.do_location_id, u.taxi_type,
-         count(*) AS n_rows,
-         count(*) FILTER (WHERE u.dropoff_datetime = mx.m_dropoff
-                            AND u.trip_distance = mx.m_distance
-                            AND u.total_amount = mx.m_total
-                            AND u.passenger_count = mx.m_passengers) AS n_kept
-  FROM unioned u JOIN maxima mx ON {_KEY_JOIN}
-  GROUP BY u.vendor_id, u.pickup_datetime, u.pu_location_id, u.do_location_id, u.taxi_type)
-WHERE n_rows > 1""", upto="maxima")
+DUPLICATE_TRIP_REPORT_SQL = _with("""
+SELECT vendor_id, pickup_datetime, pu_location_id, do_location_id, taxi_type,
+       sum(sent) AS n_rows, sum(stayed) AS n_kept
+FROM (SELECT vendor_id, pickup_datetime, pu_location_id, do_location_id, taxi_type,
+             1 AS sent, 0 AS stayed FROM unioned
+      UNION ALL
+      SELECT vendor_id, pickup_datetime, pu_location_id, do_location_id, taxi_type, 0, 1 FROM clean)
+WHERE vendor_id + pu_location_id + do_location_id IS NOT NULL AND pickup_datetime IS NOT NULL
+GROUP BY ALL HAVING sum(sent) > 1""", upto="clean")
 
 # Reports over raw feeds ------------------------------------------------------------
 

@@ -68,13 +68,11 @@ def align_by_name(frames: list[DataFrame]) -> DataFrame:
 def scan_parquet_by_name(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Read monthly files whose schemas drift, aligning columns by name.
 
-    Files whose schemas agree are read together in one scan (Spark merges
+    A path may be a wildcard.  Files whose schemas agree are read together in one scan (Spark merges
     compatible schemas itself); only when the merge fails on a type clash are
     the files split into one scan per file and aligned by ``align_by_name``.
     Column names compare case-insensitively, as the staging casts do.
     """
-    if len(paths) == 1:
-        return spark.read.parquet(paths[0])
     try:
         df = spark.read.option("mergeSchema", "true").parquet(*paths)
         df.schema  # forces the footer merge, which is where clashes surface
@@ -105,6 +103,8 @@ def external_parquet(spark: SparkSession, name: str, location: str) -> DataFrame
     """Register files where they lie as a queryable catalog table and return it."""
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.catalog.createTable(name, path=location, source="parquet")
+    if any(c.isPartition for c in spark.catalog.listColumns(name)):
+        spark.catalog.recoverPartitions(name)
     return spark.table(name)
 
 

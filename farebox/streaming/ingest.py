@@ -23,10 +23,12 @@ FEEDS = ("yellow", "green")
 def load_micro_batch(spark: SparkSession, batch: DataFrame, targets: dict[str, str]) -> None:
     """Merge one micro-batch of landed lines into each feed's target.
 
-    Within a batch, files are ranked by landing time, then name, so a batch
+    A file that appears twice in a batch counts once.  Within a batch, files are ranked by landing time, then name, so a batch
     holding several files equals loading them one by one in that order.
     """
-    batch = batch.persist()
+    batch = (batch.groupBy("source_file", "line_number")
+             .agg(F.min(F.struct("landed_at", "line")).alias("m"))
+             .select("source_file", "line_number", "m.line", "m.landed_at").persist())
     try:
         present = {r[0] for r in batch.select(feed_of("source_file")).distinct().collect()}
         for feed in FEEDS:

@@ -165,7 +165,7 @@ def test_quoted_surplus_and_short_lines(spark):
     assert ok[3]["passenger_count"] is None and ok[3]["VendorID"] == "2"
 
 
-def test_convert_skips_converted_months(spark, sf001):
+def test_converting_in_two_runs_equals_one_run(spark, sf001):
     lines = spark.read.parquet(f"{sf001}/tripdata_csv.parquet")
     target = f"{new_run_dir(spark, 'test_convert')}/green"
     early = lines.filter(F.col("source_file") < "green_tripdata_2020-07")
@@ -176,7 +176,11 @@ def test_convert_skips_converted_months(spark, sf001):
     for month, n in first.items():
         assert again[month] == (n, False)
     assert any(flag for _, flag in again.values())
-    total = spark.read.parquet(target).count()
+    once = f"{new_run_dir(spark, 'test_convert')}/green"
+    loads.convert_csv(spark, lines, "green", once)
+    compared = [loads.read_converted(spark, t).drop("load") for t in (target, once)]
+    assert compared[0].columns == compared[1].columns
+    assert compared[0].exceptAll(compared[1]).count() == compared[1].exceptAll(compared[0]).count() == 0
     data = lines.filter(F.col("source_file").startswith("green_") & (F.col("line_number") > 1)
                         & (F.regexp_replace("line", "\r$", "") != "")).count()
-    assert total == data
+    assert compared[0].count() == data
