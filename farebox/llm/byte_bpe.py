@@ -29,6 +29,8 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 
 # Pieces whose ids a Python worker remembers; beyond it, the memory starts afresh.
 PIECES_REMEMBERED = 250_000
+# Pieces handed to the library in one call; its result objects are large.
+PIECES_AT_ONCE = 1000
 
 
 def byte_characters() -> dict[str, int]:
@@ -64,8 +66,10 @@ class ByteBpe:
         if len(self.known) + len(new) > PIECES_REMEMBERED:
             new = list(set().union(*pieces))
             self.known.clear()
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((p, tuple(e.ids)) for p, e in zip(new, encoded))
+        for i in range(0, len(new), PIECES_AT_ONCE):
+            some = new[i:i + PIECES_AT_ONCE]
+            encoded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            self.known.update((p, tuple(e.ids)) for p, e in zip(some, encoded))
         ids_of = self.known.__getitem__
         for found in pieces:
             yield list(chain.from_iterable(map(ids_of, found)))
