@@ -28,7 +28,7 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 
 # Pieces whose ids a Python worker remembers; beyond it, the memory starts afresh.
-PIECES_REMEMBERED = 250_000
+PIECES_REMEMBERED = 120_000
 # Pieces handed to the library in one call; its result objects are large.
 PIECES_AT_ONCE = 1000
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from farebox.session import configure, new_run_dir, table_path
 
 # Rows per Arrow batch: texts run to hundreds of kilobytes, so batches stay small.
-TEXT_ROWS_PER_BATCH = 500
+TEXT_ROWS_PER_BATCH = 200
 
 
 def text_job(fn):
