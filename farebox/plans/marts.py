@@ -100,6 +100,17 @@ def store_fact(fact: DataFrame, path: str, mode: str = "overwrite",
                       path, [FACT_PARTITION], mode=mode, cluster_cols=["pickup_datetime"])
 
 
+def replace_fact(fact: DataFrame, path: str) -> None:
+    """Replace a stored fact as a whole: months and columns that ``fact`` lacks go.
+
+    The contract is checked before anything is written.
+    """
+    checked = enforce_contract(fact, S.FACT_CONTRACT)
+    with_partition(checked).sortWithinPartitions(FACT_PARTITION, "pickup_datetime") \
+        .write.mode("overwrite").option("partitionOverwriteMode", "static") \
+        .partitionBy(FACT_PARTITION).parquet(path)
+
+
 def with_partition(fact: DataFrame) -> DataFrame:
     """The fact with its storage partition column."""
     return fact.withColumn(FACT_PARTITION, month_start("pickup_datetime"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.session import spark_job
@@ -22,9 +22,16 @@ from farebox.functions.time import (
     month_start,
     on_day,
 )
+from farebox.operators.lookups import lookup_roles
 from farebox.operators.quality import expect, freshness
 from farebox.operators.reshape import nest, pivot, rank_by
-from farebox.plans.marts import build_fact, monthly_rollup, rollup_lazy
+from farebox.plans.marts import (
+    build_fact,
+    monthly_rollup,
+    rollup_lazy,
+    written_fact,
+    zones_dim_from,
+)
 from farebox.plans.staging import stage_fhv
 from farebox.sources.tables import read_table
 
@@ -199,6 +206,45 @@ def nest_trips_by_zone_day(fact: DataFrame) -> DataFrame:
                 ["pickup_datetime", "trip_id"], "trips", "n_trips")
 
 
+def nest_trips_in_parts(fact: DataFrame, size: int = 50) -> DataFrame:
+    """The lists of ``nest_trips_by_zone_day`` cut into rows of at most ``size`` trips.
+
+    A trip's place in its day is the number of trips in earlier minutes plus its place in
+    its own minute, so no task ever orders a busy zone's whole day.  ``fact`` is read twice.
+    """
+    day, minute = ["pu_location_id", "pickup_date"], ["pu_location_id", "pickup_date", "minute"]
+    order = ["pickup_datetime", "trip_id", "dropoff_datetime", "do_location_id", "total_amount"]
+    fields = ["trip_id", "pickup_datetime", "dropoff_datetime", "do_location_id", "total_amount"]
+    trips = fact.select("pu_location_id", F.to_date("pickup_datetime").alias("pickup_date"), *fields) \
+        .withColumn("minute", F.hour("pickup_datetime") * 60 + F.minute("pickup_datetime"))
+    whole_day = Window.partitionBy(*day)
+    minutes = trips.groupBy(*minute).agg(F.count(F.lit(1)).alias("n")).select(
+        *minute, F.sum("n").over(whole_day).alias("day_trips"),
+        (F.sum("n").over(whole_day.orderBy("minute")) - F.col("n")).alias("earlier"))
+    place = F.row_number().over(Window.partitionBy(*minute).orderBy(*order)) - 1
+    parts = trips.withColumn("place", place).join(minutes, minute).withColumn(
+        "part_no", F.floor((F.col("earlier") + F.col("place")) / size).cast("bigint"))
+    return nest(parts, [*day, "part_no", "day_trips"], fields, order[:2], "trips", "n_trips").select(
+        *day, "part_no", "n_trips", "day_trips", "trips")
+
+
+def zone_demand(fact: DataFrame, fhv: DataFrame, zones: DataFrame) -> DataFrame:
+    """Monthly pickups per zone id of yellow, green and for-hire trips, with the last one's share.
+
+    For-hire trips without a pickup zone form a row of their own in each month.
+    """
+    month = month_start("pickup_datetime").alias("pickup_month")
+    pickups = fact.select(month, "pu_location_id", F.col("taxi_type").alias("feed")).unionByName(
+        fhv.select(month, "pu_location_id", F.lit("fhv").alias("feed")))
+    feeds = ["yellow", "green", "fhv"]
+    counts = pickups.groupBy("pickup_month", "pu_location_id").agg(
+        *[F.count_if(F.col("feed") == f).alias(f"{f}_trips") for f in feeds])
+    named = lookup_roles(counts, zones, "location_id", {"pu_location_id": "pu_"}, ["zone"], how="left")
+    total = sum((F.col(f"{f}_trips") for f in feeds[1:]), F.col("yellow_trips"))
+    return named.select("pickup_month", "pu_location_id", "pu_zone", *[f"{f}_trips" for f in feeds],
+                        (F.col("fhv_trips") / total).alias("fhv_share"))
+
+
 def custom_expectations(fact: DataFrame, fhv: DataFrame) -> DataFrame:
     """Rows breaking the flag-casing, dropoff-order, day-length and base-pattern rules."""
     on_fact = expect(fact, {
@@ -390,3 +436,17 @@ def source_freshness_job(spark: SparkSession, data_dir: str) -> DataFrame:
                              for feed in ("yellow", "green", "fhv")},
                             dt.datetime(2021, 1, 1), 6, 24)
 
+
+
+@spark_job
+def nest_trips_bounds_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone and day's trips in ordered rows of at most 50."""
+    return nest_trips_in_parts(written_fact(spark, data_dir))
+
+
+@spark_job
+def zone_demand_all_feeds_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly pickups per zone across all three feeds."""
+    return zone_demand(build_fact(spark, data_dir),
+                       stage_fhv(read_table(spark, data_dir, "fhv_tripdata")),
+                       zones_dim_from(spark, data_dir))

@@ -8,8 +8,9 @@ partition it holds, so a hot day or month is spread over every task.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox import schemas as S
@@ -107,6 +108,31 @@ def partition_stats(df: DataFrame, partition_col: str) -> DataFrame:
         F.sum("__size").cast("bigint").alias("n_bytes"))
 
 
+def partition_schemes() -> dict[str, Column]:
+    """Each layout's partition value for yellow trips, as text."""
+    pickup = F.col("tpep_pickup_datetime")
+    tens = F.floor(F.col("trip_distance") / 10).cast("bigint") * 10
+    return {
+        "hour": F.date_format(pickup, "yyyy-MM-dd HH"),
+        "month": F.date_format(pickup, "yyyy-MM"),
+        "year": F.date_format(pickup, "yyyy"),
+        "ingestion_day": F.concat(month_of_file("source_file"), F.lit("-01")),
+        "distance_range": F.coalesce(tens.cast("string"), F.lit("none")),
+    }
+
+
+def compare_layouts(df: DataFrame, schemes: dict[str, Column], location: str) -> DataFrame:
+    """Write ``df`` once under each scheme and count rows and files per partition."""
+    found = []
+    for scheme, value in schemes.items():
+        copy = df.withColumn("partition_value", value)
+        write_partitioned(copy, f"{location}/{scheme}", ["partition_value"], rebalance=True)
+        back = df.sparkSession.read.schema(copy.schema).parquet(f"{location}/{scheme}")
+        found.append(partition_stats(back, "partition_value").select(
+            F.lit(scheme).alias("scheme"), "partition_value", "n_rows", "n_files"))
+    return reduce(DataFrame.unionByName, found)
+
+
 # Jobs over a data folder --------------------------------------------------
 
 
@@ -186,3 +212,10 @@ def recluster_partitions_job(spark: SparkSession, data_dir: str,
     reclustered(spark, path, yellow.filter(~early), "dropoff_day", ["VendorID"],
                 f"{run_dir}/_staging")
     return spark.read.parquet(path).select(*S.YELLOW_RAW, "source_file", "dropoff_day")
+
+
+@spark_job
+def partition_scheme_layouts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and files per partition of the yellow trips under five partition schemes."""
+    return compare_layouts(read_table(spark, data_dir, "yellow_tripdata"), partition_schemes(),
+                           new_run_dir(spark, "partition_scheme_layouts"))

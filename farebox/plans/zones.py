@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox import schemas as S
+from farebox.functions.time import duration_minutes
 from farebox.operators.history import compare_versions, snapshot_history
 from farebox.operators.merge import MergeRefused, merge_upsert
 from farebox.plans.marts import dim_zones
+from farebox.plans.trips import cleaned_from
 from farebox.session import new_run_dir, spark_job
 from farebox.sources.tables import read_table
 from farebox.sources.writers import write_table
@@ -55,6 +58,25 @@ def upsert_zones(spark: SparkSession, batch: DataFrame, path: str, staging_root:
     return merge_upsert(spark, rows, path, "location_id", [], staging_root)
 
 
+def fact_as_of_pickup(trips: DataFrame, history: DataFrame) -> DataFrame:
+    """The trip fact with the zone attributes in force when each trip began.
+
+    ``history`` holds versions as ``zone_history`` returns them.  A zone's versions never
+    overlap, so a trip meets at most one per role; without one its attributes are NULL.
+    """
+    for role in ("pu_", "do_"):
+        version = history.select(F.col("location_id").alias(f"{role}location_id"),
+                                 *[F.col(a).alias(f"{role}{a}") for a in ATTRS],
+                                 F.col("valid_from").alias(f"{role}from"),
+                                 F.col("valid_to").alias(f"{role}to"))
+        same = trips[f"{role}location_id"] == version[f"{role}location_id"]
+        in_force = (F.col(f"{role}from") <= F.col("pickup_datetime")) & (
+            F.col(f"{role}to").isNull() | (F.col("pickup_datetime") < F.col(f"{role}to")))
+        trips = trips.join(version, same & in_force, "left").drop(version[f"{role}location_id"])
+    return trips.withColumn("trip_duration_minutes", duration_minutes(
+        "pickup_datetime", "dropoff_datetime")).select(*S.FACT_COLUMNS)
+
+
 # Jobs over a data folder --------------------------------------------------
 
 
@@ -79,3 +101,10 @@ def merge_upsert_zones_job(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = export_at(read_table(spark, data_dir, "zone_revisions"), "last")
     upsert_zones(spark, latest, path, f"{run_dir}/_staging")
     return spark.read.parquet(path).select("location_id", *ATTRS)
+
+
+@spark_job
+def fact_zones_as_of_pickup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trip fact with the zone names that held at each pickup."""
+    return fact_as_of_pickup(cleaned_from(spark, data_dir),
+                             zone_history(read_table(spark, data_dir, "zone_revisions")))
