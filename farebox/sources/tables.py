@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from farebox.functions.casts import to_bigint_lenient
 from farebox.session import table_path
 
 
@@ -133,16 +134,17 @@ def scan_csv_declared(spark: SparkSession, path: str,
     """Read CSV files positionally with a declared layout, tagged with the file name.
 
     Every field is read as text (surplus fields ignored, missing trailing
-    fields NULL), then cast with ``try_cast``; ``__bad_column`` names the first
+    fields NULL), then cast; ``1.0`` suits a whole-number column; ``__bad_column`` names the first
     non-empty field failing its type, so such rows can be set aside.
     """
     text = T.StructType([T.StructField(name, T.StringType()) for name, _ in layout])
     raw = (spark.read.schema(text).option("header", True).option("mode", "PERMISSIVE")
            .csv(path))
-    typed = [F.col(f"`{n}`").try_cast(t).alias(n) if not isinstance(t, T.StringType)
-             else F.col(f"`{n}`") for n, t in layout]
-    failing = [F.when(F.col(f"`{n}`").isNotNull() & F.col(f"`{n}`").try_cast(t).isNull(),
-                      F.lit(n)) for n, t in layout if not isinstance(t, T.StringType)]
+    values = {n: to_bigint_lenient(F.col(f"`{n}`")) if isinstance(t, T.LongType)
+              else F.col(f"`{n}`").try_cast(t) for n, t in layout}
+    typed = [value.alias(n) for n, value in values.items()]
+    failing = [F.when(F.col(f"`{n}`").isNotNull() & value.isNull(), F.lit(n))
+               for n, value in values.items()]
     return raw.select(*typed, F.coalesce(*failing).alias("__bad_column"),
                       F.regexp_replace(F.col("_metadata.file_name"), r"\.gz$", "").alias(
                           "filename"))

@@ -9,13 +9,14 @@ from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from farebox.functions.time import in_date_range
 from farebox.operators.merge import merge_upsert
 from farebox.operators.quality import Check
 from farebox.plans import checks, loads, trips
 from farebox.session import new_run_dir
-from farebox.sources.tables import scan_parquet_by_name
+from farebox.sources.tables import scan_csv_declared, scan_parquet_by_name
 from farebox.streaming.ingest import load_micro_batch
 
 
@@ -95,3 +96,11 @@ def test_clean_trips_against_plain_python(spark, odd):
                      if None not in row and tuple(row) == largest]
     found = trips.clean_trips_job(spark, odd).select("trip_id", *measures).collect()
     assert sorted(map(tuple, found)) == sorted(expected)
+
+
+def test_declared_csv_takes_whole_numbers_with_a_point(spark, tmp_path):
+    """The file is made up for the test."""
+    (tmp_path / "trips.csv").write_text("n,s\n1.0,a\n2,b\n1.5,c\n")
+    rows = scan_csv_declared(spark, str(tmp_path), [("n", T.LongType()), ("s", T.StringType())])
+    assert sorted(rows.select("s", "n", "__bad_column").collect()) == [
+        ("a", 1, None), ("b", 2, None), ("c", None, "n")]
