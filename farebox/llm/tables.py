@@ -38,7 +38,7 @@ def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                        F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
 
-def written(df: DataFrame, step: str) -> DataFrame:
+def written(df: DataFrame, step: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` once to the shared folder and read it back.
 
     Later steps then read the stored rows instead of computing them again, also
@@ -46,5 +46,5 @@ def written(df: DataFrame, step: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_run_dir(spark, step)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)

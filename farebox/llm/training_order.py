@@ -13,6 +13,7 @@ import base64
 import functools
 import os
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +23,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.llm.byte_bpe import SPLIT_PATTERN
-from farebox.llm.tables import id_and_text, read_table, text_job
+from farebox.llm.tables import id_and_text, read_table, text_job, written
 from farebox.session import new_run_dir
 
 SEQUENCE_TOKENS = 2048
 SHARD_SEQUENCES = 2048
+SEQUENCES_AT_ONCE = 200
 ROUNDS = 4
 
 
@@ -90,41 +92,52 @@ def write_training_order(docs: DataFrame, ranks: str, folder: str, key: int,
     """Write all sequences to shards in ``folder`` and return where each one lies.
 
     ``slot, shard, position, n_tokens, doc_ids``: ``position`` is the sequence's first byte in
-    ``shard-<shard>.bin``; ids are unsigned 16-bit little-endian numbers.  ``docs`` must be read
-    from stored files: sequences are numbered by file split, in a first pass that counts them.
-    A task that runs again writes the same shards again.
+    ``shard-<shard>.bin``; ids are unsigned 16-bit little-endian numbers.  The packed sequences
+    are stored once, since their slots depend on how many there are; a task that runs again
+    reads them there and writes the same shards again.
     """
     spark = docs.sparkSession
-    texts = id_and_text(docs, id_col, text_col)
     shared = spark.sparkContext.broadcast(ranks)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n = sum(1 for _ in pack(batches, shared.value, length))
-        yield pa.record_batch({"split": pa.array([TaskContext.get().partitionId()], pa.int32()),
-                               "n": pa.array([n], pa.int64())})
-
-    counts = {r.split: r.n for r in texts.mapInArrow(count, "split int, n long").collect()}
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split, number = TaskContext.get().partitionId(), 0
+        packed = pack(batches, shared.value, length)
+        while some := list(islice(packed, SEQUENCES_AT_ONCE)):
+            ids, sizes, documents = zip(*some)
+            yield pa.record_batch({
+                "split": pa.array([split] * len(some), pa.int32()),
+                "number": pa.array(range(number, number + len(some)), pa.int64()),
+                "n_tokens": pa.array(sizes, pa.int64()),
+                "doc_ids": pa.array(documents, pa.list_(pa.int64())),
+                "ids": pa.array([i.tobytes() for i in ids], pa.binary())})
+            number += len(some)
+
+    sequences = written(
+        id_and_text(docs, id_col, text_col).mapInArrow(
+            encode, "split int, number long, n_tokens long, doc_ids array<long>, ids binary"),
+        "token-sequences", compression="zstd")
     first, total = {}, 0
-    for split in sorted(counts):
+    for split, n in sorted(sequences.groupBy("split").count().collect()):
         first[split] = total
-        total += counts[split]
+        total += n
     shards = -(-total // shard_sequences)
     parts = max(1, min(shards, int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = first[TaskContext.get().partitionId()]
-        for ids, n, documents in pack(batches, shared.value, length):
-            slot = int(slots(np.array([number]), total, key)[0])
-            number += 1
+        codec = pa.Codec("zstd", compression_level=3)
+        for batch in batches:
+            before = np.array([first[s] for s in batch["split"].to_pylist()], np.int64)
+            slot = slots(before + batch["number"].to_numpy(), total, key)
             yield pa.record_batch({
-                "part": pa.array([slot // shard_sequences * parts // shards], pa.int32()),
-                "slot": pa.array([slot], pa.int64()), "n_tokens": pa.array([n], pa.int64()),
-                "doc_ids": pa.array([documents], pa.list_(pa.int64())),
-                "ids": pa.array([ids.tobytes()], pa.binary())})
+                "part": pa.array((slot // shard_sequences * parts // shards).astype(np.int32)),
+                "slot": pa.array(slot), "n_tokens": batch["n_tokens"], "doc_ids": batch["doc_ids"],
+                "ids": pa.array([codec.compress(i, asbytes=True) for i in batch["ids"].to_pylist()],
+                                pa.binary())})
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)
+        codec = pa.Codec("zstd")
         attempt = TaskContext.get().taskAttemptId()
         out, shard, due = None, -1, None
         for batch in batches:
@@ -136,8 +149,8 @@ def write_training_order(docs: DataFrame, ranks: str, folder: str, key: int,
                     shard, due = s // shard_sequences, s // shard_sequences * shard_sequences
                     out = store.open_output_stream(f"{root}/.shard-{shard:08d}-{attempt}")
                 if s != due:
-                    raise RuntimeError(f"slot {due} is missing: the documents changed between passes")
-                out.write(ids)
+                    raise RuntimeError(f"slot {due} is missing")
+                out.write(codec.decompress(ids, length * 2))
                 due += 1
             yield pa.record_batch({
                 "slot": batch["slot"], "shard": pa.array(slot // shard_sequences),
@@ -146,7 +159,8 @@ def write_training_order(docs: DataFrame, ranks: str, folder: str, key: int,
         if out:
             _finish(store, out, root, shard, attempt)
 
-    return texts.mapInArrow(deal, "part int, slot long, n_tokens long, doc_ids array<long>, ids binary") \
+    return sequences.mapInArrow(
+        deal, "part int, slot long, n_tokens long, doc_ids array<long>, ids binary") \
         .repartitionById(parts, "part").sortWithinPartitions("slot") \
         .mapInArrow(write, "slot long, shard long, position long, n_tokens long, doc_ids array<long>")
 
