@@ -38,13 +38,13 @@ def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                        F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
 
-def written(df: DataFrame, step: str, compression: str = "snappy") -> DataFrame:
+def written(df: DataFrame, step: str, options: dict[str, str] | None = None) -> DataFrame:
     """Write ``df`` once to the shared folder and read it back.
 
     Later steps then read the stored rows instead of computing them again, also
-    after an executor is lost.
+    after an executor is lost.  ``options`` go to the Parquet writer.
     """
     spark = df.sparkSession
     path = new_run_dir(spark, step)
-    df.write.parquet(path, compression=compression)
+    df.write.options(**options or {}).parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -29,6 +29,7 @@ from farebox.session import new_run_dir
 SEQUENCE_TOKENS = 2048
 SHARD_SEQUENCES = 2048
 SEQUENCES_AT_ONCE = 200
+ZSTD_LEVEL = 6
 ROUNDS = 4
 
 
@@ -115,7 +116,7 @@ def write_training_order(docs: DataFrame, ranks: str, folder: str, key: int,
     sequences = written(
         id_and_text(docs, id_col, text_col).mapInArrow(
             encode, "split int, number long, n_tokens long, doc_ids array<long>, ids binary"),
-        "token-sequences", compression="zstd")
+        "token-sequences", {"compression": "zstd", "parquet.compression.codec.zstd.level": str(ZSTD_LEVEL)})
     first, total = {}, 0
     for split, n in sorted(sequences.groupBy("split").count().collect()):
         first[split] = total
@@ -124,7 +125,7 @@ def write_training_order(docs: DataFrame, ranks: str, folder: str, key: int,
     parts = max(1, min(shards, int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = pa.Codec("zstd", compression_level=3)
+        codec = pa.Codec("zstd", compression_level=ZSTD_LEVEL)
         for batch in batches:
             before = np.array([first[s] for s in batch["split"].to_pylist()], np.int64)
             slot = slots(before + batch["number"].to_numpy(), total, key)
