@@ -51,15 +51,14 @@ def _top_k_block(k: int):
         sims = (q @ t.T) / np.outer(np.linalg.norm(q, axis=1), np.linalg.norm(t, axis=1))
         sims[q_ids[:, None] == t_ids[None, :]] = -np.inf  # a vector never matches itself
         keep = min(k, t.shape[0])
-        out_q, out_t, out_s = [], [], []
-        for row in range(q.shape[0]):
-            order = np.lexsort((t_ids, -sims[row]))[:keep]
-            order = order[np.isfinite(sims[row][order])]
-            out_q.append(np.full(order.size, q_ids[row]))
-            out_t.append(t_ids[order])
-            out_s.append(sims[row][order])
-        return pd.DataFrame({"query_id": np.concatenate(out_q), "match_id": np.concatenate(out_t),
-                             "similarity": np.concatenate(out_s)})
+        least = -np.partition(-sims, keep - 1, axis=1)[:, keep - 1]
+        at_q, at_t = np.nonzero((sims >= least[:, None]) & np.isfinite(sims))
+        order = np.lexsort((t_ids[at_t], -sims[at_q, at_t], at_q))
+        at_q, at_t = at_q[order], at_t[order]
+        best = np.arange(at_q.size) - np.searchsorted(at_q, at_q) < keep  # ties beyond k go
+        at_q, at_t = at_q[best], at_t[best]
+        return pd.DataFrame({"query_id": q_ids[at_q], "match_id": t_ids[at_t],
+                             "similarity": sims[at_q, at_t]})
     return score
 
 

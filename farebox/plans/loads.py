@@ -65,9 +65,13 @@ def load_lines(spark: SparkSession, lines: DataFrame, feed: str, target: str,
 
     Lines failing their types go to ``{target}_rejects``.  Hashes already in
     the target are skipped; among the new ones, the first file by ``order``
-    (columns of the lines table, file name breaking ties) wins.
+    (columns of the lines table, file name breaking ties) wins.  The text is
+    parsed once: every later step reads the stored fields.
     """
-    parsed = parse_lines(lines, feed)
+    stored = new_run_dir(spark, "parsed_lines")
+    write_table(parse_lines(lines, feed).withColumn(
+        "line", F.when(F.col("__bad_column").isNotNull(), F.col("line"))), stored)
+    parsed = spark.read.parquet(stored)
     rejects = bad_lines(parsed)
     known = read_target(spark, f"{target}_rejects", merge_schema=False)
     if known is not None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -66,12 +67,20 @@ def align_by_name(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), aligned)
 
 
+def _scans_by_schema(spark: SparkSession, paths: list[str]) -> list[DataFrame]:
+    """One scan for each distinct schema among the files of ``paths``."""
+    alike: dict[str, list[str]] = {}
+    for file in sorted(map(unquote, spark.read.parquet(*paths).inputFiles())):
+        alike.setdefault(spark.read.parquet(file).schema.json(), []).append(file)
+    return [spark.read.parquet(*files) for files in alike.values()]
+
+
 def scan_parquet_by_name(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Read monthly files whose schemas drift, aligning columns by name.
 
     A path may be a wildcard.  Files whose schemas agree are read together in one scan (Spark merges
     compatible schemas itself); only when the merge fails on a type clash are
-    the files split into one scan per file and aligned by ``align_by_name``.
+    the files split into one scan per distinct schema and aligned by ``align_by_name``.
     Column names compare case-insensitively, as the staging casts do.
     """
     try:
@@ -79,11 +88,11 @@ def scan_parquet_by_name(spark: SparkSession, paths: list[str]) -> DataFrame:
         df.schema  # forces the footer merge, which is where clashes surface
         return df
     except AnalysisException:
-        return align_by_name([spark.read.parquet(p) for p in paths])
+        return align_by_name(_scans_by_schema(spark, paths))
     except Exception as exc:  # Spark wraps footer-merge clashes in a task failure
         if "merge" not in str(exc).lower() and "incompatible" not in str(exc).lower():
             raise
-        return align_by_name([spark.read.parquet(p) for p in paths])
+        return align_by_name(_scans_by_schema(spark, paths))
 
 
 def with_file_name(df: DataFrame, column: str = "filename") -> DataFrame:

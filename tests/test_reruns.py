@@ -47,6 +47,14 @@ def test_one_wildcard_returns_every_column(spark):
     assert {tuple(r) for r in rows} == {(1, None), (2, "x")}
 
 
+def test_a_wildcard_over_clashing_types_keeps_every_value(spark, tmp_path):
+    for name, values in {"a b": "1L as a", "c": "2L as a", "d": "'x' as a, 3 as b"}.items():
+        spark.range(1).selectExpr(*values.split(", ")).write.parquet(f"{tmp_path}/{name}")
+    found = scan_parquet_by_name(spark, [f"{tmp_path}/*"])
+    assert sorted(tuple(r) for r in found.collect() if r.b is None) == [("1", None), ("2", None)]
+    assert found.filter("a = 'x' and b = 3").count() == 1 and found.count() == 3
+
+
 def test_a_month_without_a_file_gives_an_empty_table(spark, sf001):
     lines = spark.read.parquet(f"{sf001}/tripdata_csv.parquet").limit(0)
     target = f"{new_run_dir(spark, 'test_missing')}/yellow"
