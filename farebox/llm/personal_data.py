@@ -26,7 +26,7 @@ from farebox.llm.tables import id_and_text, read_table, text_job
 
 KINDS = ("email", "ip", "card", "phone", "secret")
 PATTERN_KINDS = KINDS[:4]
-# Text stretches the random field learns from, at most.
+# Different text stretches the random field learns from, at most.
 SAMPLE_ZONES = 400
 MAX_TOKENS = 24
 MAX_DIGITS = 24
@@ -242,7 +242,10 @@ def fit(stretches: list[str], epochs: int = 12, rate: float = 0.5) -> np.ndarray
 
 def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           sample: int = SAMPLE_ZONES) -> np.ndarray:
-    """Learn the span weights from ``sample`` stretches, in a fixed random order of all of them."""
+    """Learn the span weights from ``sample`` different stretches, in a fixed random order of all.
+
+    A stretch counts once however often it occurs, so frequent ones cannot fill the sample.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [text[max(0, s - 2):e + 2] for text in batch["text"].to_pylist()
@@ -250,7 +253,7 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             yield pa.record_batch({"stretch": pa.array(found, pa.string())})
 
     stretches = id_and_text(docs, id_col, text_col).mapInArrow(run, "stretch string")
-    chosen = stretches.orderBy(F.xxhash64("stretch"), "stretch").limit(sample)
+    chosen = stretches.distinct().orderBy(F.xxhash64("stretch"), "stretch").limit(sample)
     return fit([r.stretch for r in chosen.collect()])
 
 

@@ -174,6 +174,14 @@ def test_personal_data_patterns_and_what_the_random_field_adds(spark):
     assert masked[2] is None and "<EMAIL>" in masked[1] and key not in masked[1]
 
 
+def test_personal_data_learns_the_same_from_repeated_documents(spark):
+    texts = [f"call +1 212 555 {i:04} now" for i in range(20)] + ["version 2.0"]  # made up for the test
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    weights = personal_data.train(docs)
+    repeated = docs.crossJoin(spark.range(1000)).select("doc_id", "text")
+    assert np.array_equal(personal_data.train(repeated), weights)
+
+
 def test_quality_separates_held_out_labels(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
