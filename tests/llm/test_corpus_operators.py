@@ -260,6 +260,28 @@ def test_quotations_rebuild_the_reply_order(spark):
         13: (10, 10, 1, "No."), 20: (None, 20, 0, "Shall we meet?"), 21: (None, 21, 0, "")}
 
 
+@pytest.mark.parametrize("few_writers", [0, 2, 10])
+def test_quotations_tell_writers_of_the_same_words_apart(spark, few_writers):
+    mails = [  # made up for the test
+        (1, "Paint it red?"), (2, "Or blue?"), (3, "> Paint it red?\nI agree"), (4, "> Or blue?\nI agree"),
+        (5, ">> Paint it red?\n> I agree\nGood."), (6, ">> Or blue?\n> I agree\nFine."),
+        (7, "> I agree\nWith whom?"), (8, "Who paints?\nJo Li, Painters' Guild"),
+        (9, "At noon.\nBring it.\nJo Li, Painters' Guild"), (10, "Later.\nJo Li, Painters' Guild"),
+        (11, "> At noon.\n> Jo Li, Painters' Guild\nYes.")]
+    many = [(i, "I agree") for i in range(100, 400)] + [(i, "> I agree\nSo do I") for i in range(1000, 1300)]
+    rows = [(1, i, i, t) for i, t in mails] + [(2, i, i % 900, t) for i, t in many]
+    messages = spark.createDataFrame(rows, "list_id long, message_id long, sent long, text string")
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")  # so that one passage's writers lie in several parts
+    try:
+        found = {r.message_id: r.answers for r in quotations.link_quotations(messages, few_writers).collect()}
+    finally:
+        spark.conf.set(coalesce, before)
+    expected = {3: 1, 4: 2, 5: 3, 6: 4, 7: 4, 11: 9} | {i: i - 900 for i in range(1000, 1300)}
+    assert {i: answers for i, answers in found.items() if answers} == expected
+
+
 def test_every_operator_takes_an_empty_table(spark, docs):
     none = docs.limit(0)
     benchmark = spark.createDataFrame([], "item_id long, text string")
