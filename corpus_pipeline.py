@@ -20,10 +20,20 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest id."""
-    groups = simhash.near_duplicates(docs)
-    others = written(groups.filter("doc_id <> component_id").select("doc_id"), "near-duplicates")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One row of each near-duplicate group, the one with the smallest id.
+
+    Rows are compared one by one, so repeated ids do not matter.  A row without an id stays
+    only if its group has none with an id; of rows with equal ids any one stays.
+    """
+    rows = written(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+    groups = simhash.near_duplicates(rows, "row_key").select(F.col("doc_id").alias("row_key"), "component_id")
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    members = written(rows.select("row_key", place.alias("place")).join(groups, "row_key"), "near-duplicates")
+    kept = written(members.groupBy("component_id").agg(F.min("place").alias("kept"), F.count("*").alias("n"))
+                   .filter("n > 1"), "kept-of-groups")
+    others = written(members.join(kept, "component_id").filter("row_key <> kept.row_key").select("row_key"),
+                     "other-near-duplicates")
+    return rows.join(others, "row_key", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from farebox.llm import (
     byte_bpe,
     decontaminate,
@@ -282,6 +283,14 @@ def test_quotations_tell_writers_of_the_same_words_apart(spark, few_writers):
     assert {i: answers for i, answers in found.items() if answers} == expected
 
 
+def test_pipeline_keeps_one_row_of_near_duplicates_whatever_their_ids(spark):
+    one, two, three = (" ".join(random.Random(i).choices(WORDS, k=80)) for i in range(3))
+    rows = [(1, one), (1, one), (2, one), (1, two), (None, two), (None, three), (None, three)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, one), (1, two), (None, three)])
+
+
 def test_every_operator_takes_an_empty_table(spark, docs):
     none = docs.limit(0)
     benchmark = spark.createDataFrame([], "item_id long, text string")
