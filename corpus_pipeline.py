@@ -1,7 +1,7 @@
 """Clean a document table for training a language model, stage by stage.
 
 Each stage takes (spark, documents so far, data folder) and returns the documents it
-keeps; the last returns the token digests of the finished texts.
+keeps; the last returns the token ids of the finished texts.
 """
 
 from __future__ import annotations
@@ -49,8 +49,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token count and digests of every remaining document."""
-    return byte_bpe.round_trip(docs, byte_bpe.read_vocabulary(byte_bpe.vocabulary_path()))
+    """Token ids and character offsets of every remaining document."""
+    return byte_bpe.encode(docs, byte_bpe.read_vocabulary(byte_bpe.vocabulary_path()))
 
 
 STAGES = [

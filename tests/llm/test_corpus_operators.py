@@ -291,6 +291,13 @@ def test_pipeline_keeps_one_row_of_near_duplicates_whatever_their_ids(spark):
     assert Counter(map(tuple, kept)) == Counter([(1, one), (1, two), (None, three)])
 
 
+def test_pipeline_returns_token_ids(spark, docs):
+    encoded = corpus_pipeline.encode_documents(spark, docs, "")
+    definition = byte_bpe.read_vocabulary(byte_bpe.vocabulary_path())
+    texts = {r.doc_id: r.text or "" for r in docs.collect()}
+    assert {r.doc_id: bytes(r.data).decode() for r in byte_bpe.decode(encoded, definition).collect()} == texts
+
+
 def test_every_operator_takes_an_empty_table(spark, docs):
     none = docs.limit(0)
     benchmark = spark.createDataFrame([], "item_id long, text string")
