@@ -133,22 +133,22 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "te
     """The documents that hold no benchmark window, with all their columns."""
     kept, context = docs, docs.sparkSession.sparkContext
     for items in benchmark_blocks(benchmark, item_col, item_text_col):
-        kept = kept.mapInArrow(_cleaner(context.broadcast(items), window, text_col), docs.schema)
+        kept = kept.filter(_clean(context.broadcast(items), window)(F.coalesce(F.col(text_col), F.lit(""))))
     return kept
 
 
-def _cleaner(block, window: int, text_col: str):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = _index(block.value, window)
-        for batch in batches:
-            clean = []
-            for text in batch[text_col].cast(pa.binary()).to_pylist():
-                words = words_of(text or b"")
-                marks = bytearray(len(words))
-                index.search(words, marks, set())
-                clean.append(1 not in marks)
-            yield batch.filter(pa.array(clean, pa.bool_()))
-    return run
+def _clean(block, window: int):
+    """Whether a text holds no window of the block; only this decision leaves Python."""
+    @F.arrow_udf("boolean")
+    def clean(texts: pa.Array) -> pa.Array:
+        index, found = _index(block.value, window), []
+        for text in texts.cast(pa.binary()).to_pylist():
+            words = words_of(text)
+            marks = bytearray(len(words))
+            index.search(words, marks, set())
+            found.append(1 not in marks)
+        return pa.array(found, pa.bool_())
+    return clean
 
 
 @text_job

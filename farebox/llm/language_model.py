@@ -5,9 +5,9 @@ over goes to the words not seen after it, in proportion to their own probability
 weight that makes each word's distribution sum to one.  All words that training never saw
 count as one event.
 
-Neither texts nor the model are gathered anywhere.  Documents are read in blocks; a block
-asks for the totals of its distinct words and pairs, and the answers are stored in a table
-partitioned by block, where the next pass over the same block finds them:
+Neither texts nor the model are gathered anywhere.  Documents are stored once as blocks of
+word numbers; a block asks for the totals of its distinct words and pairs, and the answers are
+stored in a table partitioned by block, where the next pass over the same block finds them:
 
 1. counts of words;
 2. counts of pairs;
@@ -32,7 +32,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm.tables import read_table, text_job
+from farebox.llm.tables import read_table, text_job, written
 from farebox.session import new_run_dir
 
 # Words in one block.
@@ -76,9 +76,23 @@ class Block:
     def in_training(self) -> np.ndarray:
         return np.repeat(self.trains, self.sizes)
 
+    def to_row(self) -> pa.RecordBatch:
+        return pa.record_batch({
+            "block": pa.array([self.name], pa.string()), "doc_ids": pa.array([self.doc_ids], pa.list_(pa.int64())),
+            **{c: pa.array([_bytes(v)], pa.binary()) for c, v in (
+                ("trains", self.trains), ("sizes", self.sizes), ("words", self.words), ("hashes", self.hashes))}})
+
+    @classmethod
+    def from_row(cls, row: dict) -> Block:
+        return cls(row["block"], row["doc_ids"], _numbers(row["trains"], np.bool_), _numbers(row["sizes"], np.int64),
+                   _numbers(row["words"], np.int32), _numbers(row["hashes"], np.uint64))
+
+
+_BLOCK = "block string, doc_ids array<long>, trains binary, sizes binary, words binary, hashes binary"
+
 
 def blocks(batches: Iterator[pa.RecordBatch], block_words: int) -> Iterator[Block]:
-    """Cut a file split into blocks; the same split always gives the same blocks."""
+    """Cut the documents of one task into blocks, named after the task."""
     number, held, words, sizes, ids, trains = 0, 0, [], [], [], []
     index: dict[bytes, int] = defaultdict()
     index.default_factory = index.__len__
@@ -87,7 +101,7 @@ def blocks(batches: Iterator[pa.RecordBatch], block_words: int) -> Iterator[Bloc
     def block() -> Block:
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, index), np.uint64, len(index))
         return Block(f"{TaskContext.get().partitionId()}-{number}", ids, np.array(trains, bool),
-                     np.array(sizes), np.concatenate(words), hashes)
+                     np.array(sizes, np.int64), np.concatenate(words), hashes)
 
     for batch in batches:
         for doc, train, text in zip(batch["doc_id"].to_pylist(), batch["trains"].to_pylist(),
@@ -109,12 +123,12 @@ def blocks(batches: Iterator[pa.RecordBatch], block_words: int) -> Iterator[Bloc
 
 
 def _bytes(values: np.ndarray) -> bytes:
-    """Numbers of eight bytes, all first bytes first; the many zero bytes then compress well."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes()
+    """Numbers with all their first bytes first; the many zero bytes then compress well."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
 
 
 def _numbers(data: bytes, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
 _ASKED = "part int, block string, keys binary, first binary, second binary"
@@ -175,18 +189,22 @@ def _answers(rows: list[dict], keys: list[np.ndarray], answer: np.ndarray, more:
         zip(*out), (pa.string(), pa.int32(), pa.binary()))], ["block", "part", "answer"])
 
 
-def _ask(texts: DataFrame, question: Callable[[Block], tuple], reduce: Callable, block_words: int,
-         step: str) -> str:
+def _stored(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    return (Block.from_row(row) for batch in batches for i in range(batch.num_rows)
+            for row in batch.slice(i, 1).to_pylist())
+
+
+def _ask(stored: DataFrame, question: Callable[[Block], tuple], reduce: Callable, step: str) -> str:
     """Put a question about every block's keys and store the answers by block."""
-    spark = texts.sparkSession
+    spark = stored.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, block_words):
+        for block in _stored(batches):
             yield _questions(block, *question(block), parts)
 
     folder = new_run_dir(spark, step)
-    texts.mapInArrow(run, _ASKED).repartitionById(parts, "part").mapInArrow(reduce, _ANSWERED) \
+    stored.mapInArrow(run, _ASKED).repartitionById(parts, "part").mapInArrow(reduce, _ANSWERED) \
         .repartition("block").write.partitionBy("block").parquet(folder)
     return folder
 
@@ -254,13 +272,17 @@ def score(docs: DataFrame, trains: F.Column, id_col: str = "doc_id", text_col: s
 
     ``doc_id, n_tokens, n_known, train_tokens, base_score, score``: the last is the model's log10
     probability of the text with its end, ``base_score`` that of single words with one added to
-    each count.  A null text is empty.  ``docs`` must be read from stored files, which every pass
-    cuts into the same blocks.
+    each count.  A null text is empty.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(trains, F.lit(False)).alias("trains"),
                         F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (block.to_row() for block in blocks(batches, block_words))
+
+    stored = written(texts.mapInArrow(cut, _BLOCK), "word-blocks", {"compression": "zstd"})
+
     def count_words(block: Block):
         keys, place = block.word_keys()
         return keys, np.bincount(place[block.in_training()], minlength=len(keys)), None
@@ -269,8 +291,8 @@ def score(docs: DataFrame, trains: F.Column, id_col: str = "doc_id", text_col: s
         keys, pair, _, _ = block.pairs(block.word_keys()[1])
         return keys, np.bincount(pair[block.in_training()], minlength=len(keys)), None
 
-    word_table = _ask(texts, count_words, _count_answers, block_words, "word-counts")
-    pair_table = _ask(texts, count_pairs, _count_answers, block_words, "pair-counts")
+    word_table = _ask(stored, count_words, _count_answers, "word-counts")
+    pair_table = _ask(stored, count_pairs, _count_answers, "pair-counts")
     words, pairs = Discounts.read(spark, word_table), Discounts.read(spark, pair_table)
     model = WordModel(words)
 
@@ -284,10 +306,10 @@ def score(docs: DataFrame, trains: F.Column, id_col: str = "doc_id", text_col: s
         return (keys, np.bincount(before[own], mass, len(keys)),
                 np.bincount(before[own], model.probability(count[after[own]]), len(keys)))
 
-    weight_table = _ask(texts, weigh, _sum_answers, block_words, "backoff-weights")
+    weight_table = _ask(stored, weigh, _sum_answers, "backoff-weights")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, block_words):
+        for block in _stored(batches):
             _, place = block.word_keys()
             count = _answer(word_table, block.name, np.int64) >> 1
             weight = _answer(weight_table, block.name, np.float64)
@@ -305,7 +327,7 @@ def score(docs: DataFrame, trains: F.Column, id_col: str = "doc_id", text_col: s
                 "base_score": pa.array(np.add.reduceat(base[place], starts)),
                 "score": pa.array(np.add.reduceat(np.log10(chance)[pair], starts))})
 
-    return texts.mapInArrow(run, "doc_id long, n_tokens long, n_known long, train_tokens long, "
+    return stored.mapInArrow(run, "doc_id long, n_tokens long, n_known long, train_tokens long, "
                                  "base_score double, score double")
 
 

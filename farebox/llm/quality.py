@@ -147,13 +147,15 @@ def score(docs: DataFrame, model: QualityModel, id_col: str = "doc_id",
 
 def keep_good(docs: DataFrame, model: QualityModel, text_col: str = "text",
               good_from: float = GOOD_FROM) -> DataFrame:
-    """The documents that score ``good_from`` or more, with all their columns."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [t or b"" for t in batch[text_col].cast(pa.binary()).to_pylist()]
-            yield batch.filter(pa.array(model.scores(texts) >= good_from))
+    """The documents that score ``good_from`` or more, with all their columns.
+
+    Only the text goes to Python and only the decision comes back.
+    """
+    @F.arrow_udf("boolean")
+    def good(texts: pa.Array) -> pa.Array:
+        return pa.array(model.scores(texts.cast(pa.binary()).to_pylist()) >= good_from)
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.filter(good(F.coalesce(F.col(text_col), F.lit(""))))
 
 
 def is_held_out(id_col: str = "doc_id"):

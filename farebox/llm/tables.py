@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from farebox.session import configure, new_run_dir, table_path
 
-# Rows per Arrow batch: texts run to hundreds of kilobytes, so batches stay small.
+# Bounds of an Arrow batch: texts run to hundreds of kilobytes, so batches stay small.
 TEXT_ROWS_PER_BATCH = 200
+TEXT_BYTES_PER_BATCH = 4 << 20
 
 
 def text_job(fn):
@@ -26,6 +27,7 @@ def prepare_session(spark: SparkSession) -> None:
     """Session settings for operators that hand texts to Python in Arrow batches."""
     configure(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXT_ROWS_PER_BATCH))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(TEXT_BYTES_PER_BATCH))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
