@@ -6,6 +6,8 @@ keeps; the last returns the token ids of the finished texts.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,15 +27,16 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
     Rows are compared one by one, so repeated ids do not matter.  A row without an id stays
     only if its group has none with an id; of rows with equal ids any one stays.
     """
-    rows = written(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
-    groups = simhash.near_duplicates(rows, "row_key").select(F.col("doc_id").alias("row_key"), "component_id")
-    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
-    members = written(rows.select("row_key", place.alias("place")).join(groups, "row_key"), "near-duplicates")
+    key = next(name for name in map("row_key_{}".format, count()) if name not in docs.columns)
+    rows = written(docs.withColumn(key, F.monotonically_increasing_id()), "keyed-documents")
+    groups = simhash.near_duplicates(rows, key).select(F.col("doc_id").alias(key), "component_id")
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col(key).alias("row"))
+    members = written(rows.select(key, place.alias("place")).join(groups, key), "near-duplicates")
     kept = written(members.groupBy("component_id").agg(F.min("place").alias("kept"), F.count("*").alias("n"))
                    .filter("n > 1"), "kept-of-groups")
-    others = written(members.join(kept, "component_id").filter("row_key <> kept.row_key").select("row_key"),
+    others = written(members.join(kept, "component_id").filter("place.row <> kept.row").select(key),
                      "other-near-duplicates")
-    return rows.join(others, "row_key", "left_anti").select(docs.columns)
+    return rows.join(others, key, "left_anti").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,10 +45,11 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, with personal data masked and their length counted anew."""
+    """All documents, with personal data masked and their length, if given, counted anew."""
     masked = personal_data.mask(docs, personal_data.train(docs))
-    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) \
-        .select(docs.columns)
+    if "n_chars" not in docs.columns:
+        return masked
+    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
