@@ -31,6 +31,8 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 PIECES_REMEMBERED = 120_000
 # Pieces handed to the library in one call; its result objects are large.
 PIECES_AT_ONCE = 1000
+# Texts whose ids are held as Python numbers at a time.
+TEXTS_AT_ONCE = 50
 
 
 def byte_characters() -> dict[str, int]:
@@ -113,7 +115,7 @@ def encode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id",
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _loaded(shared.value)
-        for batch in batches:
+        for batch in (b.slice(i, TEXTS_AT_ONCE) for b in batches for i in range(0, b.num_rows, TEXTS_AT_ONCE)):
             texts = batch["text"].to_pylist()
             ids = list(bpe.encode(texts))
             spans = [bpe.offsets(t, i) for t, i in zip(texts, ids)]

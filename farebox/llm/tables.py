@@ -12,6 +12,8 @@ from farebox.session import configure, new_run_dir, table_path
 # Bounds of an Arrow batch: texts run to hundreds of kilobytes, so batches stay small.
 TEXT_ROWS_PER_BATCH = 200
 TEXT_BYTES_PER_BATCH = 4 << 20
+# Rows that the Parquet reader holds at a time; at its default of 4096 they take the most memory.
+TEXT_ROWS_READ = 256
 
 
 def text_job(fn):
@@ -28,6 +30,7 @@ def prepare_session(spark: SparkSession) -> None:
     configure(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXT_ROWS_PER_BATCH))
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(TEXT_BYTES_PER_BATCH))
+    spark.conf.set("spark.sql.parquet.columnarReaderBatchSize", str(TEXT_ROWS_READ))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
