@@ -1,31 +1,36 @@
-"""Exact k-nearest-neighbour search by cosine similarity.
-
-Vectors are split into blocks of at most ``block_rows`` per length.  Every
-pair of blocks of one length meets in exactly one group, keyed by the pair
-(each vector is sent once as a query and once as a target per block pair),
-where NumPy scores the block pair as one matrix product and keeps only each
-query's ``k`` best matches.  Per query, the ``k`` best of those candidates
-(``k`` per block) form the answer.  The work is the exact all-pairs scoring,
-spread over ``blocks²`` tasks; no task ever holds more than two blocks, and
-only ``k`` rows per query and block leave a task.
+"""Exact k-nearest-neighbour search by cosine similarity, over a cluster index.
+
+Every vector joins the cluster of the nearest of a few hundred centres, and clusters are cut
+into blocks of about ``block_rows``.  A block is first searched by itself, which gives each
+vector a similarity that its k-th best match must reach.  By the triangle inequality no vector
+of a cluster is nearer to a query than the cluster's centre is, less the cluster's radius; so
+only blocks of clusters that could still hold a better match are compared.  Two blocks meet
+once, for both directions, as one NumPy matrix product, and only the ``k`` best matches of
+each vector leave a task.
+
+How much is skipped depends on the data: vectors that lie in groups leave few pairs of blocks,
+evenly spread ones need them all.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from farebox.session import new_run_dir
 
 BLOCK_ROWS = 2048  # vectors per block: two blocks and their score matrix fit in one task
+MOST_CENTRES = 256  # centres of each vector length; they travel with every task
+_ROUNDING = 1e-6  # distances are compared with this much to spare
 
-_CANDIDATES = T.StructType([
-    T.StructField("query_id", T.LongType()),
-    T.StructField("match_id", T.LongType()),
-    T.StructField("similarity", T.DoubleType()),
-])
+_PLACED = "vec_id long, vec array<double>, dim int, cluster int, distance double"
+_CANDIDATES = "query_id long, match_id long, similarity double"
+_OWN = f"{_CANDIDATES}, dim int, block long, reaches int"
 
 
 def usable_vectors(df: DataFrame, id_col: str, vec_col: str) -> DataFrame:
@@ -38,28 +43,104 @@ def usable_vectors(df: DataFrame, id_col: str, vec_col: str) -> DataFrame:
                                 F.size(vec).alias("dim"))
 
 
-def _top_k_block(k: int):
-    def score(block: pd.DataFrame) -> pd.DataFrame:
-        queries = block[block["__role"] == "q"]
-        targets = block[block["__role"] == "t"]
-        if queries.empty or targets.empty:
-            return pd.DataFrame({"query_id": [], "match_id": [], "similarity": []})
-        q = np.vstack(queries["vec"].to_numpy()).astype(np.float64)
-        t = np.vstack(targets["vec"].to_numpy()).astype(np.float64)
-        q_ids = queries["vec_id"].to_numpy(dtype=np.int64)
-        t_ids = targets["vec_id"].to_numpy(dtype=np.int64)
-        sims = (q @ t.T) / np.outer(np.linalg.norm(q, axis=1), np.linalg.norm(t, axis=1))
-        sims[q_ids[:, None] == t_ids[None, :]] = -np.inf  # a vector never matches itself
-        keep = min(k, t.shape[0])
-        least = -np.partition(-sims, keep - 1, axis=1)[:, keep - 1]
-        at_q, at_t = np.nonzero((sims >= least[:, None]) & np.isfinite(sims))
-        order = np.lexsort((t_ids[at_t], -sims[at_q, at_t], at_q))
-        at_q, at_t = at_q[order], at_t[order]
-        best = np.arange(at_q.size) - np.searchsorted(at_q, at_q) < keep  # ties beyond k go
-        at_q, at_t = at_q[best], at_t[best]
-        return pd.DataFrame({"query_id": q_ids[at_q], "match_id": t_ids[at_t],
-                             "similarity": sims[at_q, at_t]})
-    return score
+def _cosines(q: np.ndarray, t: np.ndarray) -> np.ndarray:
+    return (q @ t.T) / np.outer(np.linalg.norm(q, axis=1), np.linalg.norm(t, axis=1))
+
+
+def _distances(similarity: np.ndarray) -> np.ndarray:
+    """Distances between vectors of length 1 with the given similarities."""
+    return np.sqrt(np.maximum(0, 2 - 2 * similarity))
+
+
+def _matrix(rows: pd.DataFrame) -> np.ndarray:
+    return np.vstack(rows["vec"].to_numpy()).astype(np.float64)
+
+
+def _best(sims: np.ndarray, q_ids: np.ndarray, t_ids: np.ndarray, k: int) -> pd.DataFrame:
+    """The ``k`` most similar targets of every query; ties go to the smaller id."""
+    sims = np.where(q_ids[:, None] == t_ids[None, :], -np.inf, sims)  # a vector never matches itself
+    keep = min(k, sims.shape[1])
+    least = -np.partition(-sims, keep - 1, axis=1)[:, keep - 1]
+    at_q, at_t = np.nonzero((sims >= least[:, None]) & np.isfinite(sims))
+    order = np.lexsort((t_ids[at_t], -sims[at_q, at_t], at_q))
+    at_q, at_t = at_q[order], at_t[order]
+    best = np.arange(at_q.size) - np.searchsorted(at_q, at_q) < keep  # ties beyond k go
+    at_q, at_t = at_q[best], at_t[best]
+    return pd.DataFrame({"query_id": q_ids[at_q], "match_id": t_ids[at_t], "similarity": sims[at_q, at_t]})
+
+
+@dataclass(frozen=True)
+class ClusterIndex:
+    """Stored vectors with their blocks, and the centres and radii of every vector length."""
+
+    rows: DataFrame
+    centres: dict[int, np.ndarray]
+    radii: dict[int, np.ndarray]
+
+
+def _stored(df: DataFrame, step: str) -> DataFrame:
+    path = new_run_dir(df.sparkSession, step)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def build_index(vecs: DataFrame, block_rows: int = BLOCK_ROWS, most_centres: int = MOST_CENTRES) -> ClusterIndex:
+    """Place ``vec_id, vec, dim`` in clusters and blocks.
+
+    The centres are vectors of the table, one for each block that its length fills and at most
+    ``most_centres``, chosen by a hash of their ids.
+    """
+    counts = vecs.groupBy("dim").agg(F.ceil(F.count("*") / block_rows).alias("wanted"))
+    by_hash = Window.partitionBy("dim").orderBy(F.xxhash64("vec_id"), "vec_id")
+    chosen = vecs.withColumn("place", F.row_number().over(by_hash)).filter(F.col("place") <= most_centres) \
+        .join(counts, "dim").filter("place <= wanted").select("dim", "vec").toPandas()
+    centres = {int(dim): _matrix(rows) for dim, rows in chosen.groupby("dim")}
+
+    def place(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            for dim, rows in part.groupby("dim"):
+                away = _distances(_cosines(_matrix(rows), centres[int(dim)]))
+                yield rows.assign(cluster=away.argmin(axis=1), distance=away.min(axis=1))
+
+    placed = _stored(vecs.mapInPandas(place, _PLACED), "placed-vectors")
+    clusters = placed.groupBy("dim", "cluster").agg(
+        F.max("distance").alias("radius"), F.ceil(F.count("*") / block_rows).alias("parts"))
+    radii = {dim: np.full(len(c), -np.inf) for dim, c in centres.items()}
+    for r in clusters.collect():  # at most most_centres rows per vector length
+        radii[r.dim][r.cluster] = r.radius
+    part = F.pmod(F.xxhash64("vec_id"), "parts")
+    blocks = placed.join(clusters.select("dim", "cluster", "parts"), ["dim", "cluster"]) \
+        .withColumn("block", part * most_centres + F.col("cluster"))
+    return ClusterIndex(blocks.select("dim", "cluster", "block", "vec_id", "vec"), centres, radii)
+
+
+def search_own_blocks(index: ClusterIndex, k: int) -> DataFrame:
+    """Each vector's ``k`` best matches in its own block, and the clusters the block must also see.
+
+    A row holds either a match or, as ``reaches``, a cluster that may hold a better match for one
+    of the block's vectors.
+    """
+    centres, radii = index.centres, index.radii
+
+    def search(rows: pd.DataFrame) -> pd.DataFrame:
+        dim, block, ids, vecs = int(rows["dim"].iloc[0]), rows["block"].iloc[0], rows["vec_id"].to_numpy(), _matrix(rows)
+        found = _best(_cosines(vecs, vecs), ids, ids, k)
+        matches = found.groupby("query_id")["similarity"]
+        kth = matches.min().where(matches.size() >= k, -1.0).reindex(ids, fill_value=-1.0).to_numpy()
+        nearest = _distances(_cosines(vecs, centres[dim])) - radii[dim]
+        reached = np.flatnonzero((nearest <= _distances(kth)[:, None] + _ROUNDING).any(axis=0))
+        return pd.concat([found, pd.DataFrame({"reaches": reached})]).assign(dim=dim, block=block).astype(
+            {"query_id": "Int64", "match_id": "Int64", "reaches": "Int32"}) \
+            .reindex(columns=["query_id", "match_id", "similarity", "dim", "block", "reaches"])
+
+    return _stored(index.rows.groupBy("dim", "block").applyInPandas(search, _OWN), "own-block-matches")
+
+
+def block_pairs(index: ClusterIndex, own: DataFrame) -> DataFrame:
+    """``dim, a, b``: the pairs of different blocks that must be compared, each once."""
+    blocks = index.rows.select("dim", F.col("cluster").alias("reaches"), F.col("block").alias("other")).distinct()
+    return own.filter("reaches is not null").join(blocks, ["dim", "reaches"]).filter("block <> other") \
+        .select("dim", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b")).distinct()
 
 
 def top_k_similar(df: DataFrame, id_col: str, vec_col: str, k: int,
@@ -69,20 +150,19 @@ def top_k_similar(df: DataFrame, id_col: str, vec_col: str, k: int,
     Output: query_id, rank (1 = most similar; ties by smaller match_id),
     match_id, similarity.
     """
-    vecs = usable_vectors(df, id_col, vec_col)
-    counts = vecs.groupBy("dim").agg(F.count(F.lit(1)).alias("__n"))
-    blocks = counts.withColumn("__blocks", F.greatest(
-        F.lit(1), F.ceil(F.col("__n") / F.lit(block_rows)).cast("int")))
-    placed = (vecs.join(blocks.select("dim", "__blocks"), "dim")
-              .withColumn("__block", F.pmod(F.xxhash64("vec_id"), F.col("__blocks"))))
-    others = F.explode(F.sequence(F.lit(0), F.col("__blocks") - 1))
-    queries = placed.select("dim", F.col("__block").alias("__qb"), others.alias("__tb"),
-                            "vec_id", "vec", F.lit("q").alias("__role"))
-    targets = placed.select("dim", others.alias("__qb"), F.col("__block").alias("__tb"),
-                            "vec_id", "vec", F.lit("t").alias("__role"))
-    candidates = (queries.unionByName(targets)
-                  .groupBy("dim", "__qb", "__tb")
-                  .applyInPandas(_top_k_block(k), _CANDIDATES))
+    index = build_index(usable_vectors(df, id_col, vec_col), block_rows)
+    own = search_own_blocks(index, k)
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        first = rows[rows["block"] == rows["a"]]
+        second = rows[rows["block"] == rows["b"]]
+        sims = _cosines(_matrix(first), _matrix(second))
+        ids = first["vec_id"].to_numpy(), second["vec_id"].to_numpy()
+        return pd.concat([_best(sims, *ids, k), _best(sims.T, *ids[::-1], k)])
+
+    met = block_pairs(index, own).withColumn("block", F.explode(F.array("a", "b"))).join(index.rows, ["dim", "block"])
+    others = met.groupBy("dim", "a", "b").applyInPandas(compare, _CANDIDATES)
+    candidates = own.filter("query_id is not null").select("query_id", "match_id", "similarity").union(others)
     w = Window.partitionBy("query_id").orderBy(F.col("similarity").desc(), F.col("match_id"))
     ranked = candidates.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     return ranked.select("query_id", F.col("rank").cast("int"), "match_id", "similarity")
