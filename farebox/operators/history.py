@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-
+from farebox.session import new_run_dir
+from farebox.sources.tables import try_read_parquet
 
 def numbered_exports(exports: DataFrame, at: str) -> DataFrame:
     """Distinct export times numbered 1.. in time order.
@@ -45,6 +47,57 @@ def snapshot_history(exports: DataFrame, key: str, attrs: list[str], at: str) ->
                     F.col("valid_to").isNull().alias("is_current")))
 
 
+def read_history(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A stored history; ``schema`` has the key, the attributes, ``valid_from`` and ``valid_to``.
+
+    Before the first export it is empty.
+    """
+    if try_read_parquet(spark, path, merge_schema=False) is None:
+        return spark.createDataFrame([], schema).withColumn("is_current", F.lit(True))
+    return spark.read.schema(schema).parquet(path).select(
+        *schema.names, F.col("valid_to").isNull().alias("is_current"))
+
+
+def add_export(spark: SparkSession, path: str, export: DataFrame, key: str, attrs: list[str], at: str) -> None:
+    """Bring the history stored at ``path`` up to date with one new full export.
+
+    A version whose key the export lacks, or gives other attributes (compared exactly, NULL equal
+    to NULL), ends at the export's time ``at``; what the export gives anew starts then.  The history
+    is partitioned by ``valid_to``, so only current versions and those that end now are written:
+    ended versions stay as they are, and a run that failed or is repeated changes nothing twice.
+    An export older than the newest version is refused, as is one that gives a key twice.
+    """
+    rows = export.select(key, *attrs, at).distinct()
+    check = rows.agg(F.min(at), F.max(at), F.count("*"), F.count_distinct(F.struct(key))).first()
+    if not check[2]:
+        raise ValueError("an empty export has no time")
+    if check[0] != check[1] or check[2] != check[3]:
+        raise ValueError("an export has one time and one row per key")
+    time = check[0]
+    schema = T.StructType([*rows.schema.fields[:-1], *(T.StructField(c, rows.schema[at].dataType)
+                                                       for c in ("valid_from", "valid_to"))])
+    history = read_history(spark, path, schema)
+    newest = history.agg(F.greatest(F.max("valid_from"), F.max("valid_to"))).first()[0]
+    if newest is not None and newest > time:
+        raise ValueError(f"the history already reaches {newest}")
+
+    old = history.filter("is_current").select(key, F.struct(*attrs).alias("old"), "valid_from")
+    new = rows.select(F.col(key).alias("new_key"), F.struct(*attrs).alias("new"))
+    both = old.join(new, F.col(key).eqNullSafe(F.col("new_key")), "full_outer")
+    kept = F.coalesce(F.to_json("old", {"ignoreNullFields": "false"}) == F.to_json("new", {"ignoreNullFields": "false"}),
+                      F.lit(False))
+    staged = f"{new_run_dir(spark, 'history')}/compared"
+    both.withColumn("kept", kept).write.parquet(staged)
+    both = spark.read.parquet(staged)
+    now = F.lit(time).cast(rows.schema[at].dataType)
+    ended = both.filter("not kept and old is not null").select(key, "old.*", "valid_from", now.alias("valid_to"))
+    current = both.filter("new is not null").select(
+        F.col("new_key").alias(key), "new.*", F.when(F.col("kept"), F.col("valid_from")).otherwise(now).alias("valid_from"),
+        F.lit(None).cast(rows.schema[at].dataType).alias("valid_to"))
+    for part in (ended, current):  # versions end before their successors start, so a stopped run can be repeated
+        part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("valid_to").parquet(path)
+
+
 def compare_versions(a: DataFrame, b: DataFrame, key: str, attrs: list[str]) -> DataFrame:
     """Keys added, removed or changed from ``a`` to ``b``, with the differing columns."""
     left = a.select(key, *[F.col(c).alias(f"old_{c}") for c in attrs]).withColumn(

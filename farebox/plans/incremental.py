@@ -20,27 +20,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox import schemas as S
-from farebox.functions.time import month_of_file, month_start, timestamp_literal
+from farebox.functions.time import month_of_file, timestamp_literal
 from farebox.operators.merge import (
     append_new_columns,
-    in_partitions,
     high_water,
     merge_upsert,
 )
 from farebox.plans.marts import (
     FACT_PARTITION,
+    ROLLUP_SUMS,
     build_fact,
     fact_high_water,
-    monthly_zone_revenue,
     read_fact,
+    rollup_from_sums,
+    rollup_sums,
     store_fact,
     with_partition,
 )
 from farebox.session import new_run_dir, spark_job
 from farebox.sources.writers import write_partitioned
 
-ROLLUP_KEY = ["pu_zone", "revenue_month", "taxi_type"]
-
 
 def _file_month_at_most(month: str, before: bool = False) -> Column:
     m = month_of_file("source_file")
@@ -63,12 +62,17 @@ def fact_builder(spark: SparkSession, data_dir: str, file_filter: Column | None
     return build
 
 
-def refresh_fact(spark: SparkSession, path: str, build_batch, staging_root: str) -> DataFrame:
+def refresh_fact(spark: SparkSession, path: str, build_batch, staging_root: str,
+                 rollup_path: str | None = None) -> DataFrame:
     """One incremental run: merge batch trips later than the stored mark into ``path``.
 
     An absent or empty target gets the full build.  The batch is staged once
     (written) so that it is computed a single time, then upserted on trip_id,
     touching only the months it holds.  Returns the added rows (staged).
+
+    With ``rollup_path`` the batch's sums are stored there first, under the mark it
+    starts from.  A run that stopped before the merge finds the same mark again and
+    replaces its own sums, so no trip is missed or counted twice.
     """
     high = fact_high_water(spark, path)
     staged_path = f"{staging_root}/batch-{uuid.uuid4().hex}"
@@ -77,6 +81,8 @@ def refresh_fact(spark: SparkSession, path: str, build_batch, staging_root: str)
     added = spark.read.schema(with_partition(batch).schema).parquet(staged_path)
     if not added.inputFiles():
         return added
+    if rollup_path:
+        add_rollup_sums(added, rollup_path, "start" if high is None else high.isoformat())
     if high is None:
         write_partitioned(added, path, [FACT_PARTITION], mode="overwrite",
                           cluster_cols=["pickup_datetime"])
@@ -86,6 +92,21 @@ def refresh_fact(spark: SparkSession, path: str, build_batch, staging_root: str)
     return added
 
 
+def add_rollup_sums(added: DataFrame, path: str, after: str) -> None:
+    """Store the sums of added fact rows beside those already there, which are not touched.
+
+    ``after`` names the batch; sums stored under the same name are replaced.
+    """
+    write_partitioned(rollup_sums(added).withColumn("after", F.lit(after)), path, ["after"])
+
+
+def read_rollup(spark: SparkSession, path: str) -> DataFrame:
+    """The monthly rollup, its stored sums added up."""
+    key = ["pu_zone", "revenue_month", "taxi_type"]
+    sums = spark.read.parquet(path).groupBy(key).agg(*[F.sum(c).alias(c) for c in ROLLUP_SUMS])
+    return rollup_from_sums(sums)
+
+
 def high_water_dropped(prior: DataFrame, batch: DataFrame) -> DataFrame:
     """Batch rows a refresh would skip: new trip ids not later than the prior mark."""
     high = high_water(prior, "pickup_datetime")
@@ -99,27 +120,6 @@ def high_water_dropped(prior: DataFrame, batch: DataFrame) -> DataFrame:
         F.when(F.col("pickup_datetime") == timestamp_literal(high), "equal").otherwise("late").alias("reason"))
 
 
-def refresh_rollup(spark: SparkSession, rollup_path: str, fact_path: str, added: DataFrame,
-                   staging_root: str) -> None:
-    """Recompute only the rollup groups the added fact rows touch, and upsert them.
-
-    Touched groups are (zone name, month, taxi type) of the added rows; their
-    new values come from the fact rows of the touched months only (the month
-    partition filter prunes the rest of the fact).
-    """
-    touched = added.select(
-        F.coalesce(F.col("pu_zone"), F.lit("Unknown")).alias("pu_zone"),
-        month_start("pickup_datetime").alias("revenue_month"), "taxi_type").distinct()
-    months = touched.select(F.col("revenue_month").alias(FACT_PARTITION)).distinct()
-    fact = spark.read.parquet(fact_path)
-    touched_fact = in_partitions(fact, months, [FACT_PARTITION])
-    staged = f"{staging_root}/rollup-{uuid.uuid4().hex}"
-    monthly_zone_revenue(touched_fact).join(touched, ROLLUP_KEY, "left_semi").write.parquet(staged)
-    recomputed = spark.read.parquet(staged)
-    merge_upsert(spark, recomputed, rollup_path, ROLLUP_KEY, ["revenue_month"], staging_root,
-                 key_determines_partition=True)
-
-
 def months_between(first: str, last: str) -> list[str]:
     """``yyyy-MM`` labels from ``first`` to ``last`` inclusive."""
     y, m = int(first[:4]), int(first[5:7])
@@ -141,9 +141,7 @@ def monthly_sequence(spark: SparkSession, data_dir: str, run_dir: str, first: st
     fact_path, rollup_path = f"{run_dir}/fct_trips", f"{run_dir}/agg_monthly_zone_revenue"
     for month in months_between(first, last):
         build = fact_builder(spark, data_dir, _file_month_at_most(month))
-        added = refresh_fact(spark, fact_path, build, f"{run_dir}/_staging")
-        if with_rollup and added.inputFiles():
-            refresh_rollup(spark, rollup_path, fact_path, added, f"{run_dir}/_staging")
+        refresh_fact(spark, fact_path, build, f"{run_dir}/_staging", rollup_path if with_rollup else None)
     return fact_path, rollup_path
 
 
@@ -199,8 +197,8 @@ def monthly_fact_refresh_sequence_job(spark: SparkSession, data_dir: str) -> Dat
 
 @spark_job
 def incremental_rollup_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rollup kept current through the monthly refreshes, touched groups only."""
+    """The rollup kept current through the monthly refreshes, each of which only adds its own sums."""
     run_dir = new_run_dir(spark, "incremental_rollup_refresh")
     _, rollup_path = monthly_sequence(spark, data_dir, run_dir, "2019-01", "2020-12",
                                       with_rollup=True)
-    return spark.read.parquet(rollup_path).select(*S.ROLLUP_COLUMNS)
+    return read_rollup(spark, rollup_path).select(*S.ROLLUP_COLUMNS)

@@ -57,33 +57,39 @@ def dim_vendors(fact: DataFrame) -> DataFrame:
             .withColumn("vendor_name", vendor_name("vendor_id")))
 
 
+ROLLUP_SUMS = ["revenue", "trips", "passengers", "passenger_trips", "distance", "distance_trips"]
+
+
+def rollup_sums(fact: DataFrame) -> DataFrame:
+    """Sums and counts per raw zone name, month and taxi type; sums of such sums may be added up."""
+    return fact.groupBy("pu_zone", month_start("pickup_datetime").alias("revenue_month"), "taxi_type").agg(
+        F.sum("total_amount").alias("revenue"), F.count("trip_id").alias("trips"),
+        F.sum("passenger_count").alias("passengers"), F.count("passenger_count").alias("passenger_trips"),
+        F.sum("trip_distance").alias("distance"), F.count("trip_distance").alias("distance_trips"))
+
+
+def rollup_from_sums(sums: DataFrame) -> DataFrame:
+    """The rollup of one row of sums per zone, month and type; a missing zone reads ``Unknown``.
+
+    Means are exact decimal or integer sums over the non-NULL count, as double.
+    """
+    def mean(total: str, count: str):
+        return F.try_divide(F.col(total).cast("double"), F.col(count).cast("double"))
+
+    return sums.select(
+        F.coalesce("pu_zone", F.lit("Unknown")).alias("pu_zone"), "revenue_month", "taxi_type",
+        F.col("revenue").cast(S.MONEY).alias("total_revenue_monthly"),
+        F.col("trips").cast("bigint").alias("total_trips_monthly"),
+        mean("passengers", "passenger_trips").alias("avg_passenger_count_monthly"),
+        mean("distance", "distance_trips").alias("avg_trip_distance_monthly"))
+
+
 def monthly_zone_revenue(fact: DataFrame) -> DataFrame:
     """Revenue, trips and mean passengers and distance per zone name, month, type.
 
-    Groups on the raw zone name, then labels the NULL group ``Unknown``, so
-    ids sharing a name merge.  Means are exact decimal or integer sums over
-    the non-NULL count, as double.
+    Groups on the raw zone name, so ids sharing a name merge.
     """
-    grouped = fact.groupBy(
-        F.col("pu_zone").alias("__zone"),
-        month_start("pickup_datetime").alias("revenue_month"),
-        "taxi_type",
-    ).agg(
-        F.sum("total_amount").alias("__revenue"),
-        F.count("trip_id").alias("total_trips_monthly"),
-        F.sum("passenger_count").alias("__pc_sum"), F.count("passenger_count").alias("__pc_n"),
-        F.sum("trip_distance").alias("__td_sum"), F.count("trip_distance").alias("__td_n"),
-    )
-    return grouped.select(
-        F.coalesce(F.col("__zone"), F.lit("Unknown")).alias("pu_zone"),
-        "revenue_month", "taxi_type",
-        F.col("__revenue").cast(S.MONEY).alias("total_revenue_monthly"),
-        F.col("total_trips_monthly").cast("bigint"),
-        F.try_divide(F.col("__pc_sum").cast("double"), F.col("__pc_n").cast("double"))
-        .alias("avg_passenger_count_monthly"),
-        F.try_divide(F.col("__td_sum").cast("double"), F.col("__td_n").cast("double"))
-        .alias("avg_trip_distance_monthly"),
-    )
+    return rollup_from_sums(rollup_sums(fact))
 
 
 # Storing the fact ---------------------------------------------------------

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from farebox import schemas as S
 from farebox.functions.time import duration_minutes
-from farebox.operators.history import compare_versions, snapshot_history
+from farebox.operators.history import add_export, compare_versions, read_history, snapshot_history
 from farebox.operators.merge import MergeRefused, merge_upsert
 from farebox.plans.marts import dim_zones
 from farebox.plans.trips import cleaned_from
@@ -29,6 +29,16 @@ def zone_history(revisions: DataFrame) -> DataFrame:
     return snapshot_history(zone_exports(revisions), "location_id", ATTRS, "exported_at")
 
 
+def add_zone_exports(spark: SparkSession, revisions: DataFrame, path: str) -> DataFrame:
+    """Add every export to the zone history stored at ``path``, one after the other."""
+    exports = zone_exports(revisions)
+    for row in exports.select("exported_at").distinct().orderBy("exported_at").collect():
+        one = exports.filter(F.col("exported_at") == F.lit(row.exported_at).cast("timestamp_ntz"))
+        add_export(spark, path, one, "location_id", ATTRS, "exported_at")
+    schema = exports.drop("exported_at").schema.add("valid_from", "timestamp_ntz").add("valid_to", "timestamp_ntz")
+    return read_history(spark, path, schema)
+
+
 def export_at(revisions: DataFrame, which: str) -> DataFrame:
     """The rows of the earliest (``first``) or latest (``last``) export."""
     agg = F.min if which == "first" else F.max
@@ -86,6 +96,13 @@ def zone_history_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone_history(read_table(spark, data_dir, "zone_revisions"))
 
 
+@spark_job
+def add_zone_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored zone history after every export was added to it in turn."""
+    return add_zone_exports(spark, read_table(spark, data_dir, "zone_revisions"),
+                            f"{new_run_dir(spark, 'add_zone_export')}/zone_history")
+
+
 @spark_job
 def compare_zone_exports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Differences between the earliest and the latest zone export."""
