@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -105,18 +105,45 @@ class Check:
     meta: dict = field(default_factory=dict)
 
 
-def run_checks(spark: SparkSession, tables: dict[str, DataFrame],
-               checks: list[Check]) -> DataFrame:
+class RowCheckCounts:
+    """Counts the rows that fail a table's row checks while the table is written.
+
+    ``watch`` the rows just before they are written, with no shuffle in between, so that a
+    task that is run again counts once.
+    """
+
+    def __init__(self, checks: list[Check]) -> None:
+        self._checks = [c for c in checks if c.kind == "row"]
+        self._observed: dict[str, Observation] = {}
+
+    def watch(self, df: DataFrame, table: str) -> DataFrame:
+        own = [c for c in self._checks if c.table == table]
+        if not own:
+            return df
+        self._observed[table] = Observation(f"checks of {table}")
+        return df.observe(self._observed[table], *[F.count_if(c.predicate).alias(c.name) for c in own])
+
+    def failures(self) -> dict[tuple[str, str], int]:
+        """Failing rows by table and check, of the tables written so far."""
+        return {(c.table, c.name): self._observed[c.table].get.get(c.name, 0)
+                for c in self._checks if c.table in self._observed}
+
+
+def run_checks(spark: SparkSession, tables: dict[str, DataFrame], checks: list[Check],
+               counted: dict[tuple[str, str], int] | None = None) -> DataFrame:
     """One row per check: check_name, table_name, failures, passed, blocking.
 
-    Row checks on one table run as one ``count_if`` aggregation over a single
-    scan of it; each grouped check is one aggregation whose failing groups are
-    counted.  All results are unioned into one small frame.
+    Row checks ``counted`` while their table was written need no scan; the others of a table
+    run as one ``count_if`` aggregation over a single scan of it.  Each grouped check is one
+    aggregation whose failing groups are counted.  All results are unioned into one small frame.
     """
-    parts: list[DataFrame] = []
+    counted = counted or {}
+    known = [(c.name, c.table, counted[c.table, c.name], c.blocking) for c in checks if (c.table, c.name) in counted]
+    parts: list[DataFrame] = [spark.createDataFrame(
+        known, "check_name string, table_name string, failures bigint, blocking boolean")] if known else []
     by_table: dict[str, list[Check]] = {}
     for check in checks:
-        if check.kind == "row":
+        if check.kind == "row" and (check.table, check.name) not in counted:
             by_table.setdefault(check.table, []).append(check)
     for table, row_checks in by_table.items():
         counts = tables[table].agg(*[F.count_if(c.predicate).alias(f"c{i}")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from farebox import schemas as S
 from farebox.operators.quality import (
     Check,
+    RowCheckCounts,
     accepted_values,
     blocking_failures,
     null_counts,
@@ -93,41 +94,34 @@ def declared_checks() -> list[Check]:
     return checks
 
 
-def build_models(spark: SparkSession, data_dir: str, run_dir: str) -> dict[str, DataFrame]:
+def build_models(spark: SparkSession, data_dir: str, run_dir: str,
+                 counts: RowCheckCounts) -> dict[str, DataFrame]:
     """Build every model; tables are written once under ``run_dir`` and read back.
 
-    Staging models stay lazy views; the intermediate trips, the dimensions,
-    the fact and the rollup are written, so each later reader scans files
-    instead of recomputing the deduplication.
+    Every later reader scans files instead of computing a model again, and the row
+    checks in ``counts`` are made while the tables are written.
     """
-    green = stage_green(read_table(spark, data_dir, "green_tripdata"))
-    yellow = stage_yellow(read_table(spark, data_dir, "yellow_tripdata"))
+    def kept(df: DataFrame, name: str) -> DataFrame:
+        write_table(counts.watch(df, name), f"{run_dir}/{name}")
+        return spark.read.parquet(f"{run_dir}/{name}")
+
     payments = read_table(spark, data_dir, "payment_types")
-    zones = dim_zones(read_table(spark, data_dir, "taxi_zones"))
-    raw_union = union_trips(
-        stage_green(read_table(spark, data_dir, "green_tripdata"), distinct=False),
-        stage_yellow(read_table(spark, data_dir, "yellow_tripdata"), distinct=False))
-    write_table(clean_trips(union_trips(green, yellow), payments, maxima_from=raw_union),
-                f"{run_dir}/int_trips")
-    int_trips = spark.read.parquet(f"{run_dir}/int_trips")
-    write_table(stage_fhv(read_table(spark, data_dir, "fhv_tripdata")), f"{run_dir}/stg_fhv_taxi_trips")
-    write_table(zones, f"{run_dir}/dim_zones")
-    zones_t = spark.read.parquet(f"{run_dir}/dim_zones")
-    store_fact(fact_trips(int_trips, zones_t), f"{run_dir}/fct_trips")
-    fact = read_fact(spark, f"{run_dir}/fct_trips")
-    write_table(dim_vendors(fact), f"{run_dir}/dim_vendors")
-    write_table(monthly_zone_revenue(fact), f"{run_dir}/agg_monthly_zone_revenue")
-    return {
-        "stg_green_taxi_trips": green,
-        "stg_yellow_taxi_trips": yellow,
-        "stg_fhv_taxi_trips": spark.read.parquet(f"{run_dir}/stg_fhv_taxi_trips"),
-        "int_trips": int_trips,
-        "dim_zones": zones_t,
-        "fct_trips": fact,
-        "dim_vendors": spark.read.parquet(f"{run_dir}/dim_vendors"),
-        "agg_monthly_zone_revenue": spark.read.parquet(f"{run_dir}/agg_monthly_zone_revenue"),
+    tables = {
         "payment_type_lookup": payments,
+        "stg_green_taxi_trips": kept(stage_green(read_table(spark, data_dir, "green_tripdata")), "stg_green_taxi_trips"),
+        "stg_yellow_taxi_trips": kept(stage_yellow(read_table(spark, data_dir, "yellow_tripdata")),
+                                      "stg_yellow_taxi_trips"),
+        "stg_fhv_taxi_trips": kept(stage_fhv(read_table(spark, data_dir, "fhv_tripdata")), "stg_fhv_taxi_trips"),
+        "dim_zones": kept(dim_zones(read_table(spark, data_dir, "taxi_zones")), "dim_zones"),
     }
+    staged = union_trips(tables["stg_green_taxi_trips"], tables["stg_yellow_taxi_trips"])
+    tables["int_trips"] = kept(clean_trips(staged, payments), "int_trips")
+    fact = fact_trips(tables["int_trips"], tables["dim_zones"])
+    store_fact(counts.watch(fact, "fct_trips"), f"{run_dir}/fct_trips")
+    tables["fct_trips"] = read_fact(spark, f"{run_dir}/fct_trips")
+    tables["dim_vendors"] = kept(dim_vendors(tables["fct_trips"]), "dim_vendors")
+    tables["agg_monthly_zone_revenue"] = kept(monthly_zone_revenue(tables["fct_trips"]), "agg_monthly_zone_revenue")
+    return tables
 
 
 def publish(spark: SparkSession, tables: dict[str, DataFrame], run_dir: str,
@@ -149,8 +143,10 @@ def checked_publication(spark: SparkSession, data_dir: str, run_dir: str,
 
     Returns each check's result and whether the models were ``published``.
     """
-    tables = build_models(spark, data_dir, run_dir)
-    write_table(run_checks(spark, tables, checks or declared_checks()), f"{run_dir}/_check_results")
+    checks = checks or declared_checks()
+    counts = RowCheckCounts(checks)
+    tables = build_models(spark, data_dir, run_dir, counts)
+    write_table(run_checks(spark, tables, checks, counts.failures()), f"{run_dir}/_check_results")
     results = spark.read.parquet(f"{run_dir}/_check_results")
     published = not blocking_failures(results) and bool(publish(spark, tables, run_dir, namespace))
     return results.withColumn("published", F.lit(published))

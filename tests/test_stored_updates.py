@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farebox.operators.history import add_export, snapshot_history
+from farebox.operators.quality import Check, RowCheckCounts, run_checks
 from farebox.plans import incremental, marts, sql, zones
 from farebox.session import new_run_dir
 from tests.compare import assert_same
@@ -49,3 +50,15 @@ def test_rollup_sums_are_added_once_and_survive_a_zone_named_unknown(spark, sf00
     assert found.dtypes == expected.dtypes and found.count() == expected.count()
     assert found.exceptAll(expected).count() == 0
     fact.unpersist()
+
+
+def test_row_checks_counted_while_writing_equal_a_scan(spark):
+    checks = [Check("negative", "t", "row", predicate=F.col("id") < 3), Check("none", "t", "row", predicate=F.lit(False)),
+              Check("other", "u", "row", predicate=F.col("id") == 1)]
+    counts = RowCheckCounts(checks)
+    path = new_run_dir(spark, "test")
+    counts.watch(spark.range(10), "t").write.parquet(path)
+    tables = {"t": spark.read.parquet(path), "u": spark.range(4)}
+    assert counts.failures() == {("t", "negative"): 3, ("t", "none"): 0}
+    found = run_checks(spark, tables, checks, counts.failures())
+    assert sorted(found.collect()) == sorted(run_checks(spark, tables, checks).collect())
