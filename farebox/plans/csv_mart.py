@@ -24,7 +24,7 @@ from farebox.plans.marts import (
 from farebox.plans.staging import stage_green, stage_yellow
 from farebox.plans.trips import clean_trips, union_trips
 from farebox.session import new_run_dir, spark_job
-from farebox.sources.csv_text import clean_line, data_lines, feed_of
+from farebox.sources.csv_text import feed_of, fields_by_header, file_headers
 from farebox.sources.tables import external_parquet, read_table
 from farebox.sources.writers import create_schema, write_partitioned, write_table
 
@@ -43,43 +43,18 @@ def _typed(name: str, text: F.Column) -> F.Column:
     return text.try_cast(T.DoubleType())
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """``source_file, header``: the column names of each file, blanks and quotes removed."""
-    return (lines.filter(F.col("line_number") == 1).groupBy("source_file")
-            .agg(F.max(clean_line()).alias("line"))
-            .select("source_file", F.transform(
-                F.split(F.regexp_replace("line", '"', ""), ",", -1), lambda name: F.trim(name)).alias("header")))
-
-
 def parse_by_header(lines: DataFrame, headers: DataFrame, declared: list[str]) -> DataFrame:
     """The data lines with typed ``declared`` columns and, as text, all others any header names.
 
-    Names compare without case; of a name that a header repeats, the first position counts.
     ``bad_column`` names the first declared column whose text fails its type; only such lines
-    keep their ``line``.  The headers are a row per file: Spark sends them to every task while
-    they are small, and only their distinct names and greatest width reach the driver.
+    keep their ``line``.
     """
-    known = {name.lower() for name in declared}
-    names = headers.select(F.explode("header").alias("name")).filter("name <> ''")
-    others = [r.name for r in names.groupBy(F.lower("name").alias("key"))
-              .agg(F.min("name").alias("name")).orderBy("key").collect() if r.key not in known]
-    width = headers.agg(F.max(F.size("header"))).first()[0] or 1
-    lower = F.transform("header", F.lower)
-    places = headers.select("source_file", *[
-        F.array_position(lower, name.lower()).cast("int").alias(f"__at{i}")
-        for i, name in enumerate(declared + others)])
-    texts = ", ".join(f"f{i} string" for i in range(width))
-    split = (data_lines(lines).join(places, "source_file", "left")
-             .withColumn("__f", F.from_csv("line", texts, {"mode": "PERMISSIVE"}))
-             .withColumn("__f", F.array(*[F.col(f"__f.f{i}") for i in range(width)])))
-    text = {name: F.nullif(F.get("__f", F.col(f"__at{i}") - 1), F.lit(""))
-            for i, name in enumerate(declared + others)}
+    split, text = fields_by_header(lines, headers, declared)
     bad = F.coalesce(*[F.when(text[n].isNotNull() & _typed(n, text[n]).isNull(), F.lit(n))
                        for n in declared])
     return split.select(
         "source_file", "line_number", F.when(bad.isNotNull(), F.col("line")).alias("line"),
-        bad.alias("bad_column"), *[_typed(n, text[n]).alias(n) for n in declared],
-        *[text[n].alias(n) for n in others])
+        bad.alias("bad_column"), *[(_typed(n, t) if n in declared else t).alias(n) for n, t in text.items()])
 
 
 def replace_raw_from_csv(spark: SparkSession, lines: DataFrame, feed: str, location: str,

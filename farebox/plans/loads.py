@@ -24,6 +24,8 @@ from farebox.sources.csv_text import (
     data_lines,
     feed_of,
     field_count,
+    fields_by_header,
+    file_headers,
     hashed_rows,
     parse_lines,
     warehouse_columns,
@@ -251,8 +253,8 @@ def convert_csv(spark: SparkSession, lines: DataFrame, feed: str, target: str) -
     """Convert a feed's landed CSV files to Parquet partitioned by ``source_month``.
 
     Files already converted are skipped; a month's late second file is not.
-    Column names come from the widest header among the pending files, types
-    from the text of all their rows, so every value fits.  Each run writes a
+    Every file is read by its own header, whatever the order of its columns; types come
+    from the text of all pending rows, so every value fits.  Each run writes a
     load of its own with its own types; ``read_converted`` widens them.
     Returns one row per month: rows and whether this run converted any.
     """
@@ -263,15 +265,13 @@ def convert_csv(spark: SparkSession, lines: DataFrame, feed: str, target: str) -
     if loads:
         done = align_by_name([load.select("source_file") for load in loads]).distinct()
         pending = feed_lines.join(done, "source_file", "left_anti")
-    headers = [r[0] for r in pending.filter(F.col("line_number") == 1)
-               .select(clean_line()).distinct().collect()]
-    if headers:
-        names = max((h.split(",") for h in headers), key=len)
-        names = [n.strip() for n in names]
-        schema = ", ".join(f"`{n}` string" for n in names)
-        texts = (data_lines(pending)
-                 .withColumn("__f", F.from_csv(F.col("line"), schema, {"mode": "PERMISSIVE"}))
-                 .select("source_month", "source_file", *[F.col(f"__f.`{n}`").alias(n) for n in names]))
+    headers = f"{new_run_dir(spark, 'headers')}/{feed}"
+    write_table(file_headers(pending), headers)
+    headers = spark.read.parquet(headers)
+    if headers.limit(1).count():
+        split, text = fields_by_header(pending, headers, [])
+        names = list(text)
+        texts = split.select("source_month", "source_file", *[t.alias(n) for n, t in text.items()])
         types = infer_types(texts, names)
         typed = texts.select("source_month", "source_file", F.lit(len(loads)).alias("load"),
                              *[F.col(f"`{n}`").try_cast(types[n]).alias(n) for n in names])

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farebox.session import spark_job
+from farebox.session import new_run_dir, spark_job
 from farebox import schemas as S
 from farebox.functions.names import vendor_name
 from farebox.functions.time import (
@@ -34,6 +34,7 @@ from farebox.plans.marts import (
 )
 from farebox.plans.staging import stage_fhv
 from farebox.sources.tables import read_table
+from farebox.sources.writers import write_table
 
 
 # Questions over the raw feeds ---------------------------------------------
@@ -197,6 +198,31 @@ def approx_distinct_trips(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
+def route_sketches(fact: DataFrame, precision: int = 14) -> DataFrame:
+    """``pickup_month, routes``: a small mergeable summary of each month's distinct routes.
+
+    With 2**14 registers an estimate is off by less than 1 % in two of three cases.
+    """
+    route = F.concat(*[F.coalesce(F.col(c).cast("string"), F.lit("")) if c else F.lit(">")
+                       for c in ("pu_location_id", None, "do_location_id")])
+    return fact.groupBy(month_start("pickup_datetime").alias("pickup_month")) \
+        .agg(F.hll_sketch_agg(route, precision).alias("routes"))
+
+
+def distinct_routes(sketches: DataFrame) -> DataFrame:
+    """Distinct routes of the year up to each month, and of all months up to it, from the summaries.
+
+    There is one small row per month, so the windows may run in one task.
+    """
+    month = F.year("pickup_month") * 12 + F.month("pickup_month")
+    up_to_now = Window.orderBy(month)
+    spans = {"routes_year": up_to_now.rangeBetween(-11, 0),
+             "routes_to_date": up_to_now.rangeBetween(Window.unboundedPreceding, 0)}
+    return sketches.select("pickup_month", *[
+        F.hll_sketch_estimate(F.hll_union_agg("routes").over(span)).cast("double").alias(name)
+        for name, span in spans.items()])
+
+
 def nest_trips_by_zone_day(fact: DataFrame) -> DataFrame:
     """One row per pickup location and day with that day's trips, ordered."""
     with_day = fact.withColumn("pickup_date", F.to_date("pickup_datetime"))
@@ -450,3 +476,11 @@ def zone_demand_all_feeds_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone_demand(build_fact(spark, data_dir),
                        stage_fhv(read_table(spark, data_dir, "fhv_tripdata")),
                        zones_dim_from(spark, data_dir))
+
+
+@spark_job
+def distinct_routes_rolling_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct routes per rolling year, from stored monthly summaries."""
+    path = f"{new_run_dir(spark, 'distinct_routes_rolling_year')}/route_sketches"
+    write_table(route_sketches(build_fact(spark, data_dir)), path)
+    return distinct_routes(spark.read.parquet(path))

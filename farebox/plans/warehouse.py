@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from farebox import schemas as S
 from farebox.functions.time import month_label, month_of_file
 from farebox.operators.merge import in_partitions
+from farebox.operators.partitioning import file_spans, interleaved
 from farebox.session import new_run_dir, spark_job, table_path
 from farebox.sources.tables import external_parquet, read_table, scan_parquet_by_name
 from farebox.sources.writers import (
@@ -219,3 +220,30 @@ def partition_scheme_layouts_job(spark: SparkSession, data_dir: str) -> DataFram
     """Rows and files per partition of the yellow trips under five partition schemes."""
     return compare_layouts(read_table(spark, data_dir, "yellow_tripdata"), partition_schemes(),
                            new_run_dir(spark, "partition_scheme_layouts"))
+
+
+CLUSTERED_FILES = 128  # at least
+CLUSTERED_FILE_ROWS = 2_000_000
+SEVERAL_COLUMNS = ["pickup_date", "PULocationID", "DOLocationID"]
+
+
+def cluster_by_columns(df: DataFrame, columns: list[str], location: str, files: int) -> DataFrame:
+    """Write ``df`` so that a filter on any one of ``columns`` skips many files, and read it back.
+
+    Rows are ordered along a curve through all columns and cut into ``files`` ranges; rows in the
+    same place of the curve are told apart by their content, so a frequent value fills several files.
+    """
+    place = [interleaved(df, columns).alias("place"), F.xxhash64(*df.columns).alias("row")]
+    df.select("*", *place).repartitionByRange(files, "place", "row").drop("place", "row") \
+        .write.parquet(location)
+    return df.sparkSession.read.schema(df.schema).parquet(location)
+
+
+@spark_job
+def cluster_by_several_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the yellow trips, clustered by day and both zones, a filter on one of them reads."""
+    trips = read_table(spark, data_dir, "yellow_tripdata").withColumn("pickup_date", F.to_date("tpep_pickup_datetime"))
+    rows = trips.count()
+    location = f"{new_run_dir(spark, 'cluster_by_several_columns')}/yellow_trips"
+    stored = cluster_by_columns(trips, SEVERAL_COLUMNS, location, max(CLUSTERED_FILES, rows // CLUSTERED_FILE_ROWS))
+    return file_spans(stored, SEVERAL_COLUMNS)

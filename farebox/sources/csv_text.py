@@ -100,3 +100,37 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
 def warehouse_columns(feed: str) -> list[str]:
     """Output columns of a warehouse load of ``feed``."""
     return ["unique_row_id", "filename"] + [name for name, _ in S.CSV_LAYOUTS[feed]]
+
+
+def file_headers(lines: DataFrame) -> DataFrame:
+    """``source_file, header``: the column names of each file, blanks and quotes removed."""
+    return (lines.filter(F.col("line_number") == 1).groupBy("source_file")
+            .agg(F.max(clean_line()).alias("line"))
+            .select("source_file", F.transform(
+                F.split(F.regexp_replace("line", '"', ""), ",", -1), lambda name: F.trim(name)).alias("header")))
+
+
+def fields_by_header(lines: DataFrame, headers: DataFrame,
+                     declared: list[str]) -> tuple[DataFrame, dict[str, Column]]:
+    """The data lines split by their own file's header, and each column's text in them.
+
+    The columns are the ``declared`` ones and all others that any header names.  Names compare
+    without case; of a name that a header repeats, the first position counts.  The headers are a
+    row per file: Spark sends them to every task while they are small, and only their distinct
+    names and greatest width reach the driver.
+    """
+    known = {name.lower() for name in declared}
+    names = headers.select(F.explode("header").alias("name")).filter("name <> ''")
+    others = [r.name for r in names.groupBy(F.lower("name").alias("key"))
+              .agg(F.min("name").alias("name")).orderBy("key").collect() if r.key not in known]
+    width = headers.agg(F.max(F.size("header"))).first()[0] or 1
+    lower = F.transform("header", F.lower)
+    places = headers.select("source_file", *[
+        F.array_position(lower, name.lower()).cast("int").alias(f"__at{i}")
+        for i, name in enumerate(declared + others)])
+    texts = ", ".join(f"f{i} string" for i in range(width))
+    split = (data_lines(lines).join(places, "source_file", "left")
+             .withColumn("__f", F.from_csv("line", texts, {"mode": "PERMISSIVE"}))
+             .withColumn("__f", F.array(*[F.col(f"__f.f{i}") for i in range(width)])))
+    return split, {name: F.nullif(F.get("__f", F.col(f"__at{i}") - 1), F.lit(""))
+                   for i, name in enumerate(declared + others)}

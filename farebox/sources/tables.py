@@ -101,12 +101,17 @@ def with_file_name(df: DataFrame, column: str = "filename") -> DataFrame:
 
 
 def read_seed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a small static lookup from CSV with a declared schema.
+    """Read a lookup from CSV files with a header and a declared schema.
 
-    ``NA`` and ``N/A`` stay text: no value is read as missing except an empty field.
+    Quoted text stays as written: ``NA``, empty text, blanks at either end, doubled quotes,
+    backslashes and line breaks.  Only an empty field without quotes is missing, and a value
+    that does not fit its type stops the load.  The reader needs a text that stands for missing
+    ones, so a field of a single NUL character would be missing too.
     """
-    return (spark.read.schema(schema).option("header", True)
-            .option("nullValue", None).option("emptyValue", None).csv(path))
+    return (spark.read.schema(schema).option("header", True).option("multiLine", True)
+            .option("quote", '"').option("escape", '"').option("emptyValue", "").option("nullValue", "\0").option("lineSep", "\n")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .option("mode", "FAILFAST").csv(path))
 
 
 def external_parquet(spark: SparkSession, name: str, location: str) -> DataFrame:
