@@ -36,7 +36,7 @@ from farebox.llm.tables import read_table, text_job, written
 from farebox.session import new_run_dir
 
 # Words in one block.
-BLOCK_WORDS = 2_500_000
+BLOCK_WORDS = 1_250_000
 # Counts up to this one are discounted.
 DISCOUNTED = 5
 _ASCII_LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
