@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from farebox.llm import mixture, periodic, source_audit
 from farebox.llm.vocabulary import Transducer, look_up, number_terms, store_ranges
 from farebox.llm.tables import written
@@ -190,3 +191,15 @@ def test_empty_tables(spark):
     assert mixture.mix(measured, mixture.source_targets(measured)).count() == 0
     assert periodic.summarise(periodic.collapse_runs(empty)).count() == 0
     assert source_audit.compare_sources(empty).count() == 0
+
+
+def test_pipeline_stages_keep_clashing_columns_and_miss_no_length(spark):
+    text = "the river bends past seven old mills before it meets the sea near a quiet harbour town"
+    rows = [(1, text, "mine"), (2, text, "other"), (None, text, "no id"), (3, "mail me at a.person@example.org now", None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, row_key_0 string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, table, "")
+    assert kept.columns == table.columns
+    assert sorted((r.doc_id, r.row_key_0) for r in kept.collect()) == [(1, "mine"), (3, None)]
+    masked = corpus_pipeline.mask_personal_data(spark, table, "")
+    assert masked.columns == table.columns
+    assert {r.doc_id: r.text for r in masked.collect()}[3] == "mail me at <EMAIL> now"
