@@ -27,18 +27,19 @@ def stage(raw: DataFrame, mapping: list[tuple[str, str, T.DataType]], keep: Colu
     return typed.distinct() if distinct else typed
 
 
-def _trip_keep(raw: DataFrame) -> Column:
+def trip_keep() -> Column:
+    """Raw trips that staging accepts: with a vendor and a non-negative total."""
     return F.col("VendorID").isNotNull() & (F.col("total_amount") >= 0)
 
 
 def stage_green(raw: DataFrame, distinct: bool = True) -> DataFrame:
     """Green trips with a vendor and a non-negative total, 19 typed columns, distinct."""
-    return stage(raw, S.STAGE_GREEN, _trip_keep(raw), distinct)
+    return stage(raw, S.STAGE_GREEN, trip_keep(), distinct)
 
 
 def stage_yellow(raw: DataFrame, distinct: bool = True) -> DataFrame:
     """Yellow trips with a vendor and a non-negative total, 17 typed columns, distinct."""
-    return stage(raw, S.STAGE_YELLOW, _trip_keep(raw), distinct)
+    return stage(raw, S.STAGE_YELLOW, trip_keep(), distinct)
 
 
 def stage_fhv(raw: DataFrame) -> DataFrame:
