@@ -10,10 +10,14 @@ import pytest
 
 from farebox.plans import (
     checks,
+    corrections,
+    fleet,
     incremental,
     loads,
     marts,
+    reconciliation,
     reports,
+    retrieval,
     sql,
     staging,
     trips,
@@ -89,6 +93,10 @@ CASES = [
     ("audit_load", loads.audit_load_job, sql.AUDIT_LOAD_SQL),
     ("csv_schema_drift_report", loads.csv_schema_drift_report_job,
      sql.CSV_SCHEMA_DRIFT_REPORT_SQL),
+    ("revenue_reconciliation", reconciliation.revenue_reconciliation_job,
+     reconciliation.REVENUE_RECONCILIATION_SQL),
+    ("trips_under_way", fleet.trips_under_way_job, fleet.TRIPS_UNDER_WAY_SQL),
+    ("retrieve_context", retrieval.retrieve_context_job, retrieval.BEST_PASSAGES_SQL),
 ]
 
 SLOW_CASES = [
@@ -96,6 +104,7 @@ SLOW_CASES = [
      sql.MONTHLY_FACT_REFRESH_SEQUENCE_SQL),
     ("incremental_rollup_refresh", incremental.incremental_rollup_refresh_job,
      sql.INCREMENTAL_ROLLUP_REFRESH_SQL),
+    ("refresh_fact_late_trips", corrections.refresh_fact_late_trips_job, sql.FACT_TRIPS_SQL),
 ]
 
 
