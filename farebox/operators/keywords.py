@@ -1,7 +1,18 @@
-"""Finding the passages that best match the words of questions."""
+"""Finding the passages that best match the words of questions.
+
+Questions are taken in blocks of bounded size.  Each block is matched with all passages where they
+are read, as one product of matrices per batch: passages by terms, times terms by questions.  Only
+the best passages of each batch leave a task, so passages are never shuffled.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +20,10 @@ from pyspark.sql import functions as F
 SATURATION = 1.2
 LENGTH_SHARE = 0.75
 DECIMALS = 6
+# Bounds of a block of questions, and of a matrix of passages by terms.
+BLOCK_TERMS = 20_000
+BLOCK_QUESTIONS = 500
+MATRIX_CELLS = 4_000_000
 
 
 def terms(text: Column | str) -> Column:
@@ -17,62 +32,81 @@ def terms(text: Column | str) -> Column:
     return F.transform(found, F.lower)
 
 
-def matched_terms(passages: DataFrame, key: list[str], text_col: str, asked: DataFrame) -> DataFrame:
-    """``key, term, gain`` of every term of ``asked`` in every passage that holds it.
-
-    ``gain`` is what the term adds to a score before its rarity: it grows with the term's
-    occurrences, up to ``SATURATION + 1``, and shrinks with the passage's length.
-    """
-    split = passages.select(*key, terms(text_col).alias("terms")).withColumn("length", F.size("terms"))
-    mean = split.agg(F.avg("length").alias("mean_length"))
-    counts = (split.select(*key, "length", F.explode("terms").alias("term"))
-              .join(asked.select("term").distinct(), "term", "left_semi")
-              .groupBy(*key, "length", "term").agg(F.count("*").alias("n")))
-    room = SATURATION * (1 - LENGTH_SHARE + LENGTH_SHARE * F.col("length") / F.col("mean_length"))
-    return counts.join(F.broadcast(mean)).select(
-        *key, "term", ((SATURATION + 1) * F.col("n") / (F.col("n") + room)).alias("gain"))
-
+def weigh_terms(asked: DataFrame, split: DataFrame, n_passages: int) -> DataFrame:
+    """``question, term, rarity`` of the questions' terms that any passage holds."""
+    n = F.col("n")
+    held = (split.select(F.explode(F.array_distinct("terms")).alias("term"))
+            .groupBy("term").agg(F.count("*").alias("n")))
+    return asked.join(held, "term").select(
+        "question", "term", F.log(1 + (n_passages - n + 0.5) / (n + 0.5)).alias("rarity"))
 
-def weigh_terms(asked: DataFrame, matched: DataFrame, n_passages: int) -> DataFrame:
-    """``question, term, rarity, rarest, reach``: the questions' terms that any passage holds.
 
-    ``rarest`` numbers a question's terms from the rarest on.  ``reach`` bounds the score of a
-    passage that holds this term and all more frequent ones, but none that is rarer.
+def question_blocks(weighed: DataFrame) -> Iterator[pa.Table]:
+    """The weighed terms, whole questions together, in blocks of about the sizes above."""
+    size = weighed.agg(F.count("*").alias("terms"), F.count_distinct("question").alias("questions")).first()
+    n = max(-(-size.terms // BLOCK_TERMS), -(-size.questions // BLOCK_QUESTIONS))
+    for k in range(n):
+        yield weighed.filter(F.pmod(F.xxhash64("question"), F.lit(n)) == k).toArrow()
+
+
+def _matcher(block, mean_length: float, k: int):
+    """The ``k`` best passages of every batch for each question of a block."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asked = block.value
+        vocabulary, questions = (asked[c].combine_chunks().unique() for c in ("term", "question"))
+        weights = np.zeros((len(vocabulary), len(questions)))
+        weights[pc.index_in(asked["term"], vocabulary).to_numpy(),
+                pc.index_in(asked["question"], questions).to_numpy()] = asked["rarity"].to_numpy()
+        rows = max(1, MATRIX_CELLS // len(vocabulary))
+        for whole in batches:
+            for start in range(0, whole.num_rows, rows):
+                batch = whole.slice(start, rows)
+                scores = np.round(_gains(batch["terms"], vocabulary, mean_length) @ weights, DECIMALS)
+                place = np.argsort(pc.sort_indices(batch.select(batch.schema.names[:-1]), sort_keys=[
+                    (c, "ascending") for c in batch.schema.names[:-1]]).to_numpy())
+                best = [(q, i) for q in range(len(questions)) for i in _best(scores[:, q], place, k)]
+                question, passage = np.array(best, np.int64).reshape(-1, 2).T
+                yield pa.RecordBatch.from_arrays(
+                    [questions.take(pa.array(question)), *[c.take(pa.array(passage)) for c in batch.columns[:-1]],
+                     pa.array(scores[passage, question])], ["question", *batch.schema.names[:-1], "score"])
+    return run
+
+
+def _gains(words: pa.Array, vocabulary: pa.Array, mean_length: float) -> np.ndarray:
+    """What each term adds to a passage's score, before its rarity.
+
+    It grows with the term's occurrences, up to ``SATURATION + 1``, and shrinks with length.
     """
-    n = F.col("n")
-    held = matched.groupBy("term").agg(F.count("*").alias("n"))
-    weighed = asked.join(held, "term").select(
-        "question", "term", F.log(1 + (n_passages - n + 0.5) / (n + 0.5)).alias("rarity"))
-    by_question = Window.partitionBy("question")
-    frequent_first = by_question.orderBy("rarity", "term").rowsBetween(Window.unboundedPreceding, 0)
-    return weighed.select(
-        "*", F.row_number().over(by_question.orderBy(F.desc("rarity"), F.desc("term"))).alias("rarest"),
-        (F.sum("rarity").over(frequent_first) * (SATURATION + 1)).alias("reach"))
+    length = pc.list_value_length(words).to_numpy()
+    term = pc.fill_null(pc.index_in(words.flatten(), vocabulary), -1).to_numpy()
+    cell = (np.repeat(np.arange(len(words)), length) * len(vocabulary) + term)[term >= 0]
+    n = np.bincount(cell, minlength=len(words) * len(vocabulary)).reshape(len(words), -1)
+    room = SATURATION * (1 - LENGTH_SHARE + LENGTH_SHARE * length / mean_length)
+    return (SATURATION + 1) * n / np.maximum(n + room[:, None], 1e-9)
 
 
-def best_scores(scored: DataFrame, key: list[str], k: int) -> DataFrame:
-    """Each question's ``k`` best passages with their ``rank``; ties go to the smaller key."""
-    order = Window.partitionBy("question").orderBy(F.desc("score"), *key)
-    return scored.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+def _best(scores: np.ndarray, place: np.ndarray, k: int) -> np.ndarray:
+    """The ``k`` highest positive scores; ties go to the smaller place."""
+    floor = np.partition(scores, -k)[-k] if len(scores) > k else 0
+    able = np.flatnonzero((scores >= floor) & (scores > 0))
+    return able[np.lexsort((place[able], -scores[able]))][:k]
 
 
-def top_k_by_words(weighed: DataFrame, matched: DataFrame, key: list[str], k: int,
-                   first_terms: int = 3) -> DataFrame:
-    """``question, key, score, rank`` of the ``k`` passages that match each question best.
+def top_k_by_words(questions: DataFrame, passages: DataFrame, key: list[str], text_col: str, k: int) -> DataFrame:
+    """``question, key, score, rank`` of the ``k`` passages that match each question's words best.
 
-    Exact without scoring every passage that shares a frequent word.  The scores by a question's
-    ``first_terms`` rarest terms alone give a floor: ``k`` passages reach at least that much.
-    A passage that holds only terms whose ``reach`` stays below the floor cannot be among the
-    best, so candidates are found through the other terms, and only these are scored in full.
+    ``questions`` has ``question, text``; equal questions are pooled.  Ties go to the smaller key.
+    A question whose words no passage holds has no rows.
     """
-    def scored(pairs: DataFrame) -> DataFrame:
-        return pairs.groupBy("question", *key).agg(
-            F.round(F.sum(F.col("rarity") * F.col("gain")), DECIMALS).alias("score"))
-
-    rare = scored(weighed.filter(F.col("rarest") <= first_terms).join(matched, "term"))
-    floor = best_scores(rare, key, k).filter(F.col("rank") == k).select("question", F.col("score").alias("floor"))
-    telling = weighed.join(floor, "question", "left").filter(
-        F.col("floor").isNull() | (F.col("reach") >= F.col("floor") - 10 ** (1 - DECIMALS)))
-    candidates = telling.select("question", "term").join(matched, "term").select("question", *key).distinct()
-    full = candidates.join(matched, key).join(weighed.select("question", "term", "rarity"), ["question", "term"])
-    return best_scores(scored(full).filter("score > 0"), key, k)
+    context = passages.sparkSession.sparkContext
+    split = passages.select(*key, terms(text_col).alias("terms"))
+    known = split.agg(F.count("*").alias("n"), F.avg(F.size("terms")).alias("mean_length")).first()
+    asked = questions.select("question", F.explode(terms("text")).alias("term")).distinct()
+    weighed = weigh_terms(asked, split, known.n).checkpoint()
+    types = dict(passages.dtypes) | {"question": dict(questions.dtypes)["question"], "score": "double"}
+    schema = ", ".join(f"{c} {types[c]}" for c in ["question", *key, "score"])
+    found = [split.mapInArrow(_matcher(context.broadcast(block), known.mean_length, k), schema)
+             for block in question_blocks(weighed)]
+    best = reduce(DataFrame.unionByName, found) if found else passages.sparkSession.createDataFrame([], schema)
+    order = Window.partitionBy("question").orderBy(F.desc("score"), *key)
+    return best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)

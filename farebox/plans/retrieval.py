@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.session import new_run_dir, spark_job
-from farebox.operators.keywords import matched_terms, terms, top_k_by_words, weigh_terms
+from farebox.operators.keywords import top_k_by_words
 from farebox.operators.text import chunk_words
 from farebox.operators.vectors import top_k_similar
 from farebox.sources.tables import read_table
@@ -37,8 +37,8 @@ def question_contexts(questions: DataFrame, passages: DataFrame, folder: str,
     """``item_id, passages``: for each question its ``k`` best passages in rank order.
 
     ``questions`` has ``item_id, text``; ``passages`` has ``doc_id, chunk_index, chunk_text``.
-    The passages, the terms they share with questions and the contexts are written to ``folder``.
-    A question whose words no passage holds has no context.
+    The passages and the contexts are written to ``folder``.  A question whose words no passage
+    holds has no context.
     """
     def stored(df: DataFrame, name: str) -> DataFrame:
         write_table(df, f"{folder}/{name}")
@@ -46,11 +46,8 @@ def question_contexts(questions: DataFrame, passages: DataFrame, folder: str,
 
     key = ["doc_id", "chunk_index"]
     passages = stored(passages.select(*key, "chunk_text"), "passages")
-    asked = stored(questions.select(F.col("item_id").alias("question"), F.explode(terms("text")).alias("term"))
-                   .distinct(), "question_terms")
-    matched = stored(matched_terms(passages, key, "chunk_text", asked), "matched_terms")
-    weighed = stored(weigh_terms(asked, matched, passages.count()), "weighed_terms")
-    best = top_k_by_words(weighed, matched, key, k).join(passages, key)
+    asked = questions.select(F.col("item_id").alias("question"), "text")
+    best = stored(top_k_by_words(asked, passages, key, "chunk_text", k), "best").join(passages, key)
     passage = F.struct("rank", *key, "score", "chunk_text")
     return stored(best.groupBy(F.col("question").alias("item_id"))
                   .agg(F.array_sort(F.collect_list(passage)).alias("passages")), "contexts")
