@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.session import new_run_dir
 from farebox.sources.tables import try_read_parquet
 
+# Groups of keys told apart when two tables are compared.
+COMPARED_GROUPS = 10_000
+
+
 def numbered_exports(exports: DataFrame, at: str) -> DataFrame:
     """Distinct export times numbered 1.. in time order.
 
@@ -98,22 +102,49 @@ def add_export(spark: SparkSession, path: str, export: DataFrame, key: str, attr
         part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("valid_to").parquet(path)
 
 
-def compare_versions(a: DataFrame, b: DataFrame, key: str, attrs: list[str]) -> DataFrame:
-    """Keys added, removed or changed from ``a`` to ``b``, with the differing columns."""
-    left = a.select(key, *[F.col(c).alias(f"old_{c}") for c in attrs]).withColumn(
-        "__in_a", F.lit(True))
-    right = b.select(key, *[F.col(c).alias(f"new_{c}") for c in attrs]).withColumn(
-        "__in_b", F.lit(True))
-    both = left.join(right, key, "full_outer")
-    differing = F.filter(
+def differing_groups(a: DataFrame, b: DataFrame, key: str, attrs: list[str], groups: int) -> DataFrame:
+    """``__group``: the groups of keys, out of ``groups``, in which ``a`` and ``b`` differ.
+
+    Every row adds its hash for ``a`` and takes it away for ``b``; groups with equal rows come to
+    zero.  Missing values are hashed as such.  Only one sum per group and task is shuffled.
+    """
+    def signed(df: DataFrame, sign: int) -> DataFrame:
+        row = F.xxhash64(key, *attrs, *[F.col(c).isNull() for c in attrs])
+        return df.select(_group_of(key, groups).alias("__group"),
+                         (row.cast("decimal(20,0)") * sign).alias("hash"), F.lit(sign).alias("n"))
+
+    return signed(a, 1).unionByName(signed(b, -1)).groupBy("__group").agg(
+        F.sum("hash").alias("hash"), F.sum("n").alias("n")).filter("hash <> 0 or n <> 0").select("__group")
+
+
+def _group_of(key: str, groups: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(groups))
+
+
+def compare_versions(a: DataFrame, b: DataFrame, key: str, attrs: list[str],
+                     groups: int = COMPARED_GROUPS) -> DataFrame:
+    """Keys added, removed or changed from ``a`` to ``b``, with the differing columns.
+
+    Exact copies of a row count once.  Rows are joined only in the groups of keys whose sums of
+    hashes differ, so between two large tables that are nearly alike few rows are shuffled.
+    """
+    differing = F.broadcast(differing_groups(a, b, key, attrs, groups))  # at most ``groups`` numbers
+
+    def side(df: DataFrame, prefix: str, present: str) -> DataFrame:
+        return (df.join(differing, _group_of(key, groups) == F.col("__group"), "left_semi")
+                .select(key, *[F.col(c).alias(f"{prefix}_{c}") for c in attrs]).distinct()
+                .withColumn(present, F.lit(True)))
+
+    both = side(a, "old", "__in_a").join(side(b, "new", "__in_b"), key, "full_outer")
+    changed = F.filter(
         F.array(*[F.when(~F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}")), F.lit(c))
                   for c in attrs]), lambda x: x.isNotNull())
     change = (F.when(F.col("__in_a").isNull(), "added")
               .when(F.col("__in_b").isNull(), "removed")
-              .when(F.size(differing) > 0, "changed"))
+              .when(F.size(changed) > 0, "changed"))
     out = both.select(
         key, change.alias("change"),
-        F.when(F.col("__in_a").isNotNull() & F.col("__in_b").isNotNull(), differing)
+        F.when(F.col("__in_a").isNotNull() & F.col("__in_b").isNotNull(), changed)
         .otherwise(F.array().cast("array<string>")).alias("changed_columns"),
         *[f"old_{c}" for c in attrs], *[f"new_{c}" for c in attrs])
     return out.filter(F.col("change").isNotNull())

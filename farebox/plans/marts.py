@@ -106,15 +106,24 @@ def store_fact(fact: DataFrame, path: str, mode: str = "overwrite",
                       path, [FACT_PARTITION], mode=mode, cluster_cols=["pickup_datetime"])
 
 
-def replace_fact(fact: DataFrame, path: str) -> None:
-    """Replace a stored fact as a whole: months and columns that ``fact`` lacks go.
+def replace_fact(fact: DataFrame, view: str) -> None:
+    """Replace the whole fact that readers see under the catalog name ``view``.
 
-    The contract is checked before anything is written.
+    The new fact is checked and written to a folder of its own; only then does the view switch to
+    it, in one catalog change.  A refresh that fails before leaves the old fact readable, and the
+    new one may be built from the old.  Old files stay, for the queries that still read them.
     """
-    checked = enforce_contract(fact, S.FACT_CONTRACT)
-    with_partition(checked).sortWithinPartitions(FACT_PARTITION, "pickup_datetime") \
-        .write.mode("overwrite").option("partitionOverwriteMode", "static") \
-        .partitionBy(FACT_PARTITION).parquet(path)
+    spark = fact.sparkSession
+    path = f"{new_run_dir(spark, 'replaced_fact')}/fact_trips"
+    store_fact(fact, path)
+    show_fact(spark, path, view)
+
+
+def show_fact(spark: SparkSession, path: str, view: str) -> None:
+    """Let the view ``view`` show the fact stored at ``path``, its storage month last."""
+    stored = try_read_parquet(spark, path)
+    columns = ", ".join(f"`{c}`" for c in stored.columns)
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM parquet.`{path}`")
 
 
 def with_partition(fact: DataFrame) -> DataFrame:

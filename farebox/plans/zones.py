@@ -18,10 +18,14 @@ from farebox.sources.writers import write_table
 ATTRS = ["borough", "zone", "service_zone"]
 
 
+def typed_exports(revisions: DataFrame) -> DataFrame:
+    """Export rows as given, with an int ``location_id``."""
+    return revisions.select(F.col("locationid").cast("int").alias("location_id"), *ATTRS, "exported_at")
+
+
 def zone_exports(revisions: DataFrame) -> DataFrame:
     """Export rows with exact copies once and an int ``location_id``."""
-    return revisions.select(F.col("locationid").cast("int").alias("location_id"), *ATTRS,
-                            "exported_at").distinct()
+    return typed_exports(revisions).distinct()
 
 
 def zone_history(revisions: DataFrame) -> DataFrame:
@@ -40,11 +44,11 @@ def add_zone_exports(spark: SparkSession, revisions: DataFrame, path: str) -> Da
 
 
 def export_at(revisions: DataFrame, which: str) -> DataFrame:
-    """The rows of the earliest (``first``) or latest (``last``) export."""
+    """The rows of the earliest (``first``) or latest (``last``) export, copies included."""
     agg = F.min if which == "first" else F.max
     when = revisions.agg(agg("exported_at").alias("__at"))
-    return zone_exports(revisions).join(F.broadcast(when),
-                                        F.col("exported_at") == F.col("__at"), "left_semi")
+    return typed_exports(revisions).join(F.broadcast(when),
+                                         F.col("exported_at") == F.col("__at"), "left_semi")
 
 
 def compare_exports(revisions: DataFrame, a: DataFrame | None = None,

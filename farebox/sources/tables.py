@@ -67,12 +67,34 @@ def align_by_name(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), aligned)
 
 
-def _scans_by_schema(spark: SparkSession, paths: list[str]) -> list[DataFrame]:
-    """One scan for each distinct schema among the files of ``paths``."""
-    alike: dict[str, list[str]] = {}
-    for file in sorted(map(unquote, spark.read.parquet(*paths).inputFiles())):
-        alike.setdefault(spark.read.parquet(file).schema.json(), []).append(file)
-    return [spark.read.parquet(*files) for files in alike.values()]
+def _merged_schema(spark: SparkSession, paths: list[str]) -> T.StructType | None:
+    """The common schema of Parquet files, or None when types clash; tasks read the footers."""
+    try:
+        return spark.read.option("mergeSchema", "true").parquet(*paths).schema
+    except Exception as exc:  # a clash surfaces as an analysis error or as a task failure
+        if "merge" not in str(exc).lower() and "incompatible" not in str(exc).lower():
+            raise
+        return None
+
+
+def _files_by_schema(spark: SparkSession, files: list[str]) -> list[tuple[T.StructType, list[str]]]:
+    """Files that Spark can read together, with their common schema.
+
+    Clashing files are halved until each part agrees, so a type that changes once in a long
+    series of files costs a few merges, and only merged schemas reach the driver.
+    """
+    schema = _merged_schema(spark, files)
+    if schema is not None:
+        return [(schema, files)]
+    middle = len(files) // 2
+    parts: list[tuple[T.StructType, list[str]]] = []
+    for found, members in _files_by_schema(spark, files[:middle]) + _files_by_schema(spark, files[middle:]):
+        alike = next((m for s, m in parts if s == found), None)
+        if alike is None:
+            parts.append((found, list(members)))
+        else:
+            alike.extend(members)
+    return parts
 
 
 def scan_parquet_by_name(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -80,19 +102,14 @@ def scan_parquet_by_name(spark: SparkSession, paths: list[str]) -> DataFrame:
 
     A path may be a wildcard.  Files whose schemas agree are read together in one scan (Spark merges
     compatible schemas itself); only when the merge fails on a type clash are
-    the files split into one scan per distinct schema and aligned by ``align_by_name``.
+    the files split into scans that agree, which ``align_by_name`` stacks.
     Column names compare case-insensitively, as the staging casts do.
     """
-    try:
-        df = spark.read.option("mergeSchema", "true").parquet(*paths)
-        df.schema  # forces the footer merge, which is where clashes surface
-        return df
-    except AnalysisException:
-        return align_by_name(_scans_by_schema(spark, paths))
-    except Exception as exc:  # Spark wraps footer-merge clashes in a task failure
-        if "merge" not in str(exc).lower() and "incompatible" not in str(exc).lower():
-            raise
-        return align_by_name(_scans_by_schema(spark, paths))
+    schema = _merged_schema(spark, paths)
+    if schema is not None:
+        return spark.read.schema(schema).parquet(*paths)
+    files = sorted(map(unquote, spark.read.parquet(*paths).inputFiles()))
+    return align_by_name([spark.read.schema(s).parquet(*members) for s, members in _files_by_schema(spark, files)])
 
 
 def with_file_name(df: DataFrame, column: str = "filename") -> DataFrame:

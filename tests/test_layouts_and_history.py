@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from farebox.plans import csv_types, marts, reports, staging, trips, warehouse, zones
 
@@ -83,8 +84,14 @@ def test_fact_takes_the_zone_version_of_the_pickup(spark, data):
 def test_replacing_the_fact_leaves_nothing_old(spark, sf001, tmp_path):
     fact, path = marts.written_fact(spark, sf001), f"{tmp_path}/fact"
     marts.store_fact(fact.selectExpr("*", "1 as outdated"), path, new_columns=True)
+    marts.show_fact(spark, path, "replaced_trips")
     kept = fact.filter("pickup_datetime >= '2020-06-01'")
+    broken = kept.withColumn("trip_id", F.raise_error(F.lit("stopped halfway")).cast("string"))
+    with pytest.raises(Exception, match="stopped halfway"):
+        marts.replace_fact(broken, "replaced_trips")
+    assert spark.table("replaced_trips").filter("outdated = 1").count() == fact.count()
+    marts.replace_fact(kept, "replaced_trips")
     for _ in range(2):
-        marts.replace_fact(kept, path)
-        assert marts.read_fact(spark, path).columns == fact.columns
-        assert Counter(marts.read_fact(spark, path).collect()) == Counter(kept.collect())
+        found = spark.table("replaced_trips").drop(marts.FACT_PARTITION)
+        assert found.columns == fact.columns and Counter(found.collect()) == Counter(kept.collect())
+        marts.replace_fact(found, "replaced_trips")

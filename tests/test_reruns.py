@@ -16,7 +16,7 @@ from farebox.operators.merge import merge_upsert
 from farebox.operators.quality import Check
 from farebox.plans import checks, loads, trips
 from farebox.session import new_run_dir
-from farebox.sources.tables import scan_csv_declared, scan_parquet_by_name
+from farebox.sources.tables import _files_by_schema, scan_csv_declared, scan_parquet_by_name
 from farebox.streaming.ingest import load_micro_batch
 
 
@@ -55,6 +55,15 @@ def test_a_wildcard_over_clashing_types_keeps_every_value(spark, tmp_path):
     assert found.filter("a = 'x' and b = 3").count() == 1 and found.count() == 3
 
 
+def test_a_type_that_changes_in_a_long_series_splits_it_once(spark, tmp_path):
+    for month in range(12):
+        value = f"'{month}' as a, {month} as b" if 5 <= month < 9 else f"{month}L as a"
+        spark.range(1).selectExpr(*value.split(", ")).coalesce(1).write.parquet(f"{tmp_path}/m{month:02}")
+    files = sorted(spark.read.parquet(f"{tmp_path}/*").inputFiles())
+    assert [len(members) for _, members in _files_by_schema(spark, files)] == [8, 4]
+    assert sorted(int(r.a) for r in scan_parquet_by_name(spark, [f"{tmp_path}/*"]).collect()) == [*range(12)]
+
+
 def test_a_month_without_a_file_gives_an_empty_table(spark, sf001):
     lines = spark.read.parquet(f"{sf001}/tripdata_csv.parquet").limit(0)
     target = f"{new_run_dir(spark, 'test_missing')}/yellow"

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from farebox.operators.history import add_export, snapshot_history
+from farebox.operators.history import add_export, compare_versions, differing_groups, snapshot_history
 from farebox.operators.quality import Check, RowCheckCounts, run_checks
 from farebox.plans import incremental, marts, sql, zones
 from farebox.session import new_run_dir
@@ -62,3 +62,16 @@ def test_row_checks_counted_while_writing_equal_a_scan(spark):
     assert counts.failures() == {("t", "negative"): 3, ("t", "none"): 0}
     found = run_checks(spark, tables, checks, counts.failures())
     assert sorted(found.collect()) == sorted(run_checks(spark, tables, checks).collect())
+
+
+def test_comparison_joins_only_groups_that_differ(spark):
+    old = {k: ("x", None) if k % 3 else (None, "x") for k in range(3000)}
+    new = {k: v for k, v in old.items() if k != 7} | {8: (None, "x"), 9: ("x", None), 5000: ("y", "y")}
+    a, b = (spark.createDataFrame([(k, *v) for k, v in rows.items()] * copies, "k int, p string, q string")
+            for rows, copies in ((old, 2), (new, 2)))
+    assert 1 <= differing_groups(a, b, "k", ["p", "q"], 1000).count() <= 4
+    assert differing_groups(a, a, "k", ["p", "q"], 1000).count() == 0
+    for groups in (1, 1000):
+        found = {r.k: (r.change, r.changed_columns) for r in compare_versions(a, b, "k", ["p", "q"], groups).collect()}
+        assert found == {7: ("removed", []), 8: ("changed", ["p", "q"]), 9: ("changed", ["p", "q"]),
+                         5000: ("added", [])}
