@@ -1,20 +1,21 @@
-"""A Katz backoff language model of word pairs, trained on and applied to a document table.
+"""A Katz backoff language model, trained on and applied to a document table.
 
-Counts are discounted by Good and Turing's estimate.  What the pairs seen after a word leave
-over goes to the words not seen after it, in proportion to their own probability and with a
-weight that makes each word's distribution sum to one.  All words that training never saw
-count as one event.
+Sequences of up to ``order`` words are counted, and counts discounted by Good and Turing's
+estimate.  What the words seen after a context leave over goes to the words not seen after it, in
+proportion to their probability after the context without its first word, and so on down to
+single words.  The weight of each such step makes a context's distribution sum to one.  All words
+that training never saw count as one event.
 
 Neither texts nor the model are gathered anywhere.  Documents are stored once as blocks of
-word numbers; a block asks for the totals of its distinct words and pairs, and the answers are
+word numbers; a block asks for the totals of its distinct sequences, and the answers are
 stored in a table partitioned by block, where the next pass over the same block finds them:
 
-1. counts of words;
-2. counts of pairs;
-3. the weight of backing off from each word;
-4. the scores.
+1. counts of words, then of ever longer sequences;
+2. the weights of backing off from contexts of one word, then from ever longer ones;
+3. the scores.
 
-A frequent word is one entry per block, however often it occurs.
+A frequent word is one entry per block, however often it occurs.  A sequence can only recur in
+another block if its parts do, so blocks ask for no sequence with a part that is theirs alone.
 """
 
 from __future__ import annotations
@@ -36,7 +37,11 @@ from farebox.llm.tables import read_table, text_job, written
 from farebox.session import new_run_dir
 
 # Words in one block.
-BLOCK_WORDS = 1_250_000
+BLOCK_WORDS = 1_000_000
+# Words in the longest counted sequence.
+ORDER = 3
+# Blocks whose questions one task answers.
+BLOCKS_PER_PART = 4
 # Counts up to this one are discounted.
 DISCOUNTED = 5
 _ASCII_LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
@@ -55,23 +60,22 @@ class Block:
     words: np.ndarray
     hashes: np.ndarray
 
-    def word_keys(self) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct words' hashes in ascending order, and each word's place among them."""
-        keys, place = np.unique(self.hashes, return_inverse=True)
-        return keys, place[self.words]
+    def starts(self) -> np.ndarray:
+        """The place of each text's first word."""
+        return np.cumsum(self.sizes) - self.sizes
 
-    def pairs(self, place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Distinct pairs: hashes in ascending order, place of each occurrence, and both words.
+    def codes(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of the ``length - 1`` words before each word, and of those and the word itself.
 
-        The word before a text's first is the end of text.
+        The words before a text are ends of text.
         """
-        before = np.concatenate(([0], place[:-1]))
-        before[0] = place[-1] if len(place) else 0
-        hashed = np.unique(self.hashes)
-        code = (hashed[before] * _ODD) ^ (hashed[place] + (hashed[before] >> np.uint64(29)))
-        code = (code ^ (code >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-        keys, first, pair = np.unique(code, return_index=True, return_inverse=True)
-        return keys, pair, before[first], place[first]
+        word, end = self.hashes[self.words], self.hashes[:1]
+        contexts, codes, edge = word[:0], word, end
+        for _ in range(length - 1):
+            contexts = np.roll(codes, 1)
+            contexts[self.starts()] = edge
+            codes, edge = _joined(contexts, word), _joined(edge, end)
+        return contexts, codes
 
     def in_training(self) -> np.ndarray:
         return np.repeat(self.trains, self.sizes)
@@ -91,6 +95,44 @@ class Block:
 _BLOCK = "block string, doc_ids array<long>, trains binary, sizes binary, words binary, hashes binary"
 
 
+def _joined(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """A hash of a context and the word after it, from theirs."""
+    code = (context * _ODD) ^ (word + (context >> np.uint64(29)))
+    return (code ^ (code >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+
+
+class Sequences:
+    """The distinct sequences of ``length`` words in a block, in ascending order of their hashes.
+
+    ``place`` says which of them ends at each word, and ``first`` gives one such word for each.
+    ``asked`` marks those that other blocks may hold too.  ``settle`` adds what training says:
+    ``total`` counts, ``own`` marks what this block adds up for all, ``shared`` what others hold.
+    """
+
+    def __init__(self, block: Block, length: int, shorter: Sequences | None) -> None:
+        self.contexts, codes = block.codes(length)
+        self.keys, self.first, self.place = np.unique(codes, return_index=True, return_inverse=True)
+        self.here = np.bincount(self.place[block.in_training()], minlength=len(self.keys))
+        self.shorter = shorter
+        self.asked = np.ones(len(self.keys), bool)
+        if shorter:
+            begins = np.zeros(len(codes), bool)
+            begins[block.starts()] = True
+            begins, before = begins[self.first], shorter.place[self.first - 1]
+            self.contexts = self.contexts[self.first]
+            self.context_total = np.where(begins, shorter.texts, shorter.total[before])
+            self.context_shared = begins | shorter.shared[before]
+            self.without_first = shorter.place[self.first]
+            self.asked = self.context_shared & shorter.shared[self.without_first]
+
+    def settle(self, answer: np.ndarray) -> Sequences:
+        found = self.here * 4 + 1
+        found[self.asked] = answer
+        self.total, self.shared, self.own = found >> 2, found & 2 > 0, found & 1 > 0
+        self.texts = self.shorter.texts if self.shorter else self.total[self.place[-1]]
+        return self
+
+
 def blocks(batches: Iterator[pa.RecordBatch], block_words: int) -> Iterator[Block]:
     """Cut the documents of one task into blocks, named after the task."""
     number, held, words, sizes, ids, trains = 0, 0, [], [], [], []
@@ -135,42 +177,49 @@ _ASKED = "part int, block string, keys binary, first binary, second binary"
 _ANSWERED = "block string, part int, answer binary"
 
 
-def _questions(block: Block, keys: np.ndarray, first: np.ndarray, second: np.ndarray | None,
+def _questions(name: str, keys: np.ndarray, first: np.ndarray, second: np.ndarray | None,
                parts: int) -> pa.RecordBatch:
     """A block's ascending keys with one or two numbers each, dealt into ranges of keys."""
     bounds = [(k << 64) // parts for k in range(1, parts)]
     cuts = [0, *np.searchsorted(keys, np.array(bounds, np.uint64)).tolist(), len(keys)]
     spans = [(p, a, b) for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
-    return pa.record_batch({
-        "part": pa.array([p for p, _, _ in spans], pa.int32()),
-        "block": pa.array([block.name] * len(spans), pa.string()),
-        "keys": pa.array([_bytes(np.diff(keys[a:b], prepend=np.uint64(0))) for _, a, b in spans], pa.binary()),
-        "first": pa.array([_bytes(first[a:b]) for _, a, b in spans], pa.binary()),
-        "second": pa.array([None if second is None else _bytes(second[a:b]) for _, a, b in spans],
-                           pa.binary())})
+    return _asked([(p, name, _bytes(np.diff(keys[a:b], prepend=np.uint64(0))), _bytes(first[a:b]),
+                    None if second is None else _bytes(second[a:b])) for p, a, b in spans])
+
+
+def _asked(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = {"part": pa.int32(), "block": pa.string(), "keys": pa.binary(), "first": pa.binary(), "second": pa.binary()}
+    return pa.record_batch({c: pa.array([r[i] for r in rows], t) for i, (c, t) in enumerate(kinds.items())})
+
+
+def _totals_of(counts: np.ndarray) -> np.ndarray:
+    """How many counts have each small value, how many are not zero, and their sum."""
+    small = np.bincount(np.minimum(counts, DISCOUNTED + 2), minlength=DISCOUNTED + 3)
+    return np.array([*small[1:DISCOUNTED + 2], (counts > 0).sum(), counts.sum()], np.int64)
 
 
 def _count_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Twice the total count of every asked key, plus one in the first block that asks.
+    """Four times the total count of every asked key, plus two if several blocks ask, plus one in the first.
 
-    A row of totals says how many keys have each small count, how many any, and their sum.
+    One more row adds up the totals of the part's keys and those of the keys that blocks kept.
     """
     rows = [r for b in batches for r in b.to_pylist()]
     if not rows:
         return
+    part, totals = rows[0]["part"], sum(_numbers(r["first"], np.int64) for r in rows if r["block"] == _TOTALS)
+    rows = [r for r in rows if r["block"] != _TOTALS]
     keys = [np.cumsum(_numbers(r["keys"], np.uint64), dtype=np.uint64) for r in rows]
-    _, first, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-    counts = np.concatenate([_numbers(r["first"], np.int64) for r in rows])
-    total = np.bincount(place, weights=counts).astype(np.int64)
-    answer = total[place] * 2
+    _, first, place, askers = np.unique(np.concatenate([np.zeros(0, np.uint64), *keys]), return_index=True,
+                                        return_inverse=True, return_counts=True)
+    counts = np.concatenate([np.zeros(0, np.int64), *(_numbers(r["first"], np.int64) for r in rows)])
+    total = np.bincount(place, weights=counts, minlength=len(first)).astype(np.int64)
+    answer = (total * 4 + 2 * (askers > 1))[place]
     answer[first] += 1
-    small = np.bincount(np.minimum(total, DISCOUNTED + 2), minlength=DISCOUNTED + 3)
-    totals = np.array([*small[1:DISCOUNTED + 2], (total > 0).sum(), total.sum()], np.int64)
-    yield _answers(rows, keys, answer, [(_TOTALS, rows[0]["part"], _bytes(totals))])
+    yield _answers(rows, keys, answer, [(_TOTALS, part, _bytes(totals + _totals_of(total)))])
 
 
 def _sum_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The quotient of the two sums of every asked key."""
+    """The weight that follows from the two sums of every asked key."""
     rows = [r for b in batches for r in b.to_pylist()]
     if not rows:
         return
@@ -178,8 +227,12 @@ def _sum_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     _, place = np.unique(np.concatenate(keys), return_inverse=True)
     mass, known = (np.bincount(place, weights=np.concatenate([_numbers(r[c], np.float64) for r in rows]))
                    for c in ("first", "second"))
-    weight = np.maximum(1 - mass, 1e-12) / np.maximum(1 - known, 1e-12)
-    yield _answers(rows, keys, weight[place], [])
+    yield _answers(rows, keys, _weight(mass, known)[place], [])
+
+
+def _weight(mass: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """What a context's seen words leave over, by what they leave over without its first word."""
+    return np.maximum(1 - mass, 1e-12) / np.maximum(1 - known, 1e-12)
 
 
 def _answers(rows: list[dict], keys: list[np.ndarray], answer: np.ndarray, more: list) -> pa.RecordBatch:
@@ -194,16 +247,19 @@ def _stored(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
             for row in batch.slice(i, 1).to_pylist())
 
 
-def _ask(stored: DataFrame, question: Callable[[Block], tuple], reduce: Callable, step: str) -> str:
-    """Put a question about every block's keys and store the answers by block."""
-    spark = stored.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+def _ask(stored: DataFrame, question: Callable[[Block], tuple], reduce: Callable, parts: int, step: str) -> str:
+    """Put a question about every block's keys and store the answers by block.
 
+    A question has ascending keys, one or two numbers for each, and the totals of the keys it leaves out.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _stored(batches):
-            yield _questions(block, *question(block), parts)
+            *numbers, left_out = question(block)
+            yield _questions(block.name, *numbers, parts)
+            if left_out is not None:
+                yield _asked([(int(block.hashes[-1] % np.uint64(parts)), _TOTALS, b"", _bytes(left_out), None)])
 
-    folder = new_run_dir(spark, step)
+    folder = new_run_dir(stored.sparkSession, step)
     stored.mapInArrow(run, _ASKED).repartitionById(parts, "part").mapInArrow(reduce, _ANSWERED) \
         .repartition("block").write.partitionBy("block").parquet(folder)
     return folder
@@ -212,10 +268,10 @@ def _ask(stored: DataFrame, question: Callable[[Block], tuple], reduce: Callable
 def _answer(folder: str, name: str, kind: type) -> np.ndarray:
     """The stored answers to a block's question, in the order of its keys."""
     store, root = fs.FileSystem.from_uri(folder)
-    files = [f.path for f in store.get_file_info(fs.FileSelector(f"{root}/block={name}"))
+    files = [f.path for f in store.get_file_info(fs.FileSelector(f"{root}/block={name}", allow_not_found=True))
              if f.path.endswith(".parquet")]
     rows = [r for f in files for r in pq.ParquetFile(store.open_input_file(f)).read().to_pylist()]
-    return np.concatenate([_numbers(r["answer"], kind) for r in sorted(rows, key=lambda r: r["part"])])
+    return np.concatenate([np.zeros(0, kind), *(_numbers(r["answer"], kind) for r in sorted(rows, key=lambda r: r["part"]))])
 
 
 @dataclass(frozen=True)
@@ -256,24 +312,67 @@ def discount_factors(seen: np.ndarray) -> np.ndarray:
     return factors
 
 
-class WordModel:
-    """Probabilities of single words; one occurrence in ``total + 1`` is kept for new words."""
-
-    def __init__(self, words: Discounts) -> None:
-        self.words, self.unknown = words, 1 - words.mass / (words.total + 1)
-
-    def probability(self, counts: np.ndarray) -> np.ndarray:
-        return np.where(counts > 0, self.words.kept(counts) / (self.words.total + 1), self.unknown)
+@dataclass
+class Model:
+    """The stored answers so far: counts by length of sequence, and weights by length of context."""
+
+    counts: list[str]
+    discounts: list[Discounts]
+    weights: list[str]
+
+    def sequences(self, block: Block, longest: int) -> list[Sequences]:
+        """A block's sequences of one to ``longest`` words, settled as far as they are counted."""
+        found: list[Sequences] = []
+        for length in range(1, longest + 1):
+            found.append(Sequences(block, length, found[-1] if found else None))
+            if length <= len(self.counts):
+                found[-1].settle(_answer(self.counts[length - 1], block.name, np.int64))
+        return found
+
+    def chances(self, block: Block, found: list[Sequences]) -> np.ndarray:
+        """The probability of the last word of each of the longest sequences after the words before it.
+
+        One occurrence of ``total + 1`` of each context is kept for words not seen there.
+        """
+        words, *longer = found
+        single = self.discounts[0]
+        chance = np.where(words.total > 0, single.kept(words.total) / (single.total + 1),
+                          1 - single.mass / (single.total + 1))
+        for seen, discounts, table in zip(longer, self.discounts[1:], self.weights):
+            lower = chance[seen.without_first]
+            _, place, shared, mass, known = self.left_over(seen, discounts, lower)
+            weight = _weight(mass, known)
+            weight[shared] = _answer(table, block.name, np.float64)
+            chance = np.where(seen.total > 0, discounts.kept(seen.total) / (seen.context_total + 1),
+                              np.where(seen.context_total > 0, weight[place], 1) * lower)
+        return chance
+
+    @staticmethod
+    def left_over(seen: Sequences, discounts: Discounts, lower: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The distinct contexts, each sequence's place among them, and which of them others hold.
+
+        Then, added up over the words this block counts after each context, their probabilities
+        after it and after it without its first word.
+        """
+        contexts, place = np.unique(seen.contexts, return_inverse=True)
+        shared = np.zeros(len(contexts), bool)
+        shared[place] = seen.context_shared
+        own = seen.own & (seen.total > 0)
+        mass = discounts.kept(seen.total[own]) / (seen.context_total[own] + 1)
+        return (contexts, place, shared, np.bincount(place[own], mass, len(contexts)),
+                np.bincount(place[own], lower[own], len(contexts)))
 
 
 def score(docs: DataFrame, trains: F.Column, id_col: str = "doc_id", text_col: str = "text",
-          block_words: int = BLOCK_WORDS) -> DataFrame:
+          order: int = ORDER, block_words: int = BLOCK_WORDS) -> DataFrame:
     """Train on the documents where ``trains`` holds and score all of them.
 
     ``doc_id, n_tokens, n_known, train_tokens, base_score, score``: the last is the model's log10
-    probability of the text with its end, ``base_score`` that of single words with one added to
-    each count.  A null text is empty.
+    probability of the text with its end, from sequences of up to ``order`` words; ``base_score``
+    is that of single words with one added to each count.  A null text is empty.
     """
+    if order < 1:
+        raise ValueError("the order is at least one word")
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(trains, F.lit(False)).alias("trains"),
                         F.coalesce(F.col(text_col), F.lit("")).alias("text"))
@@ -282,50 +381,37 @@ def score(docs: DataFrame, trains: F.Column, id_col: str = "doc_id", text_col: s
         return (block.to_row() for block in blocks(batches, block_words))
 
     stored = written(texts.mapInArrow(cut, _BLOCK), "word-blocks", {"compression": "zstd"})
-
-    def count_words(block: Block):
-        keys, place = block.word_keys()
-        return keys, np.bincount(place[block.in_training()], minlength=len(keys)), None
-
-    def count_pairs(block: Block):
-        keys, pair, _, _ = block.pairs(block.word_keys()[1])
-        return keys, np.bincount(pair[block.in_training()], minlength=len(keys)), None
-
-    word_table = _ask(stored, count_words, _count_answers, "word-counts")
-    pair_table = _ask(stored, count_pairs, _count_answers, "pair-counts")
-    words, pairs = Discounts.read(spark, word_table), Discounts.read(spark, pair_table)
-    model = WordModel(words)
-
-    def weigh(block: Block):
-        keys, place = block.word_keys()
-        count = _answer(word_table, block.name, np.int64) >> 1
-        _, _, before, after = block.pairs(place)
-        found = _answer(pair_table, block.name, np.int64)
-        own = (found & 1 == 1) & (found > 1)
-        mass = pairs.kept(found[own] >> 1) / (count[before[own]] + 1)
-        return (keys, np.bincount(before[own], mass, len(keys)),
-                np.bincount(before[own], model.probability(count[after[own]]), len(keys)))
-
-    weight_table = _ask(stored, weigh, _sum_answers, "backoff-weights")
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), stored.count() // BLOCKS_PER_PART)
+    model = Model([], [], [])
+    for length in range(1, order + 1):
+        def count(block: Block, length: int = length, model: Model = model):
+            found = model.sequences(block, length)[-1]
+            return found.keys[found.asked], found.here[found.asked], None, _totals_of(found.here[~found.asked])
+
+        table = _ask(stored, count, _count_answers, parts, f"counts-of-{length}-words")
+        model = Model([*model.counts, table], [*model.discounts, Discounts.read(spark, table)], [])
+    for length in range(2, order + 1):
+        def weigh(block: Block, length: int = length, model: Model = model):
+            *shorter, seen = model.sequences(block, length)
+            lower = model.chances(block, shorter)[seen.without_first]
+            contexts, _, shared, mass, known = model.left_over(seen, model.discounts[length - 1], lower)
+            return contexts[shared], mass[shared], known[shared], None
+
+        model = Model(model.counts, model.discounts, [
+            *model.weights, _ask(stored, weigh, _sum_answers, parts, f"weights-of-{length - 1}-words")])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _stored(batches):
-            _, place = block.word_keys()
-            count = _answer(word_table, block.name, np.int64) >> 1
-            weight = _answer(weight_table, block.name, np.float64)
-            _, pair, before, after = block.pairs(place)
-            seen = _answer(pair_table, block.name, np.int64) >> 1
-            single = model.probability(count[after])
-            chance = np.where(seen > 0, pairs.kept(seen) / (count[before] + 1),
-                              np.where(count[before] > 0, weight[before], 1) * single)
-            base = np.log10((count + 1) / (words.total + (words.distinct + 1)))
-            starts = np.cumsum(block.sizes) - block.sizes
+            found = model.sequences(block, order)
+            words, starts, single = found[0], block.starts(), model.discounts[0]
+            base = np.log10((words.total + 1) / (single.total + (single.distinct + 1)))
+            chance = np.log10(model.chances(block, found))
             yield pa.record_batch({
                 "doc_id": pa.array(block.doc_ids, pa.int64()), "n_tokens": pa.array(block.sizes),
-                "n_known": pa.array(np.add.reduceat((count[place] > 0).astype(np.int64), starts)),
-                "train_tokens": pa.array(np.full(len(starts), words.total)),
-                "base_score": pa.array(np.add.reduceat(base[place], starts)),
-                "score": pa.array(np.add.reduceat(np.log10(chance)[pair], starts))})
+                "n_known": pa.array(np.add.reduceat((words.total > 0).astype(np.int64)[words.place], starts)),
+                "train_tokens": pa.array(np.full(len(starts), single.total)),
+                "base_score": pa.array(np.add.reduceat(base[words.place], starts)),
+                "score": pa.array(np.add.reduceat(chance[found[-1].place], starts))})
 
     return stored.mapInArrow(run, "doc_id long, n_tokens long, n_known long, train_tokens long, "
                                  "base_score double, score double")

@@ -6,6 +6,7 @@ and columns that clash with names the operators use inside.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import math
 import os
@@ -197,8 +198,9 @@ def test_quality_without_labels_scores_every_text(spark, docs):
     assert {r.score for r in quality.score(docs, quality.train(docs, none)).collect()} == {0.5}
 
 
-def test_language_model_sums_to_one_and_counts_exactly(spark, stored):
-    rows = language_model.score(stored, F.col("doc_id") % 2 == 0, block_words=300).collect()
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_language_model_sums_to_one_and_counts_exactly(spark, stored, order):
+    rows = language_model.score(stored, F.col("doc_id") % 2 == 0, order=order, block_words=300).collect()
     texts = {i * 3: (t or "").encode().lower().split() + [b""] for i, t in enumerate(made_up_texts())}
     count = Counter(w for d, t in texts.items() if d % 2 == 0 for w in t)
     total = sum(count.values())
@@ -206,31 +208,41 @@ def test_language_model_sums_to_one_and_counts_exactly(spark, stored):
         base = sum(math.log10((count[w] + 1) / (total + len(count) + 1)) for w in texts[r.doc_id])
         assert (r.n_tokens, r.train_tokens) == (len(texts[r.doc_id]), total)
         assert r.n_known == sum(count[w] > 0 for w in texts[r.doc_id]) and math.isclose(r.base_score, base)
-    trained = [t for d, t in texts.items() if d % 2 == 0]
-    pairs = Counter(p for t in trained for p in zip([b"", *t], t))
 
-    def discounted(counts):
+    def sequences(text, length):
+        padded = [b""] * (length - 1) + text
+        return [tuple(padded[i:i + length]) for i in range(len(text))]
+
+    kept, seen_after = {}, {}
+    for length in range(1, order + 1):
+        counts = Counter(s for d, t in texts.items() if d % 2 == 0 for s in sequences(t, length))
         sizes = Counter(counts.values())
         factors = language_model.discount_factors(np.array([sizes[r] for r in range(1, 7)]))
-        return {x: c * factors[min(c, 6)] for x, c in counts.items()}
-
-    kept_words, kept_pairs = discounted(count), discounted(pairs)
-    single = {w: c / (total + 1) for w, c in kept_words.items()}
-    single[None] = 1 - sum(single.values())
-
-    def chance(before, word):
-        if (before, word) in kept_pairs:
-            return kept_pairs[before, word] / (count[before] + 1)
-        followers = [w for b, w in kept_pairs if b == before]
-        left = 1 - sum(kept_pairs[before, w] for w in followers) / (count[before] + 1)
-        share = left / (1 - sum(single[w] for w in followers)) if count[before] else 1
-        return share * single[word if count[word] else None]
-
-    for before in count:
-        assert math.isclose(sum(chance(before, w) for w in [*count, "never seen"]), 1)
+        for s, c in counts.items():
+            kept[s] = c * factors[min(c, 6)]
+            seen_after.setdefault(s[:-1], Counter())[s[-1]] = c
+    unknown = 1 - sum(kept[w,] for w in count) / (total + 1)
+
+    @functools.cache
+    def chance(context, word):
+        seen = seen_after.get(context, Counter())
+        if word in seen:
+            return kept[*context, word] / (seen.total() + 1)
+        if not context:
+            return unknown
+        return share(context) * chance(context[1:], word)
+
+    @functools.cache
+    def share(context):
+        seen = seen_after.get(context, ())
+        left, lower = (1 - sum(chance(c, w) for w in seen) for c in (context, context[1:]))
+        return left / lower if seen else 1
+
+    for context in [c for c in seen_after if len(c) == order - 1][:200]:
+        assert math.isclose(sum(chance(context, w) for w in [*count, "never seen"]), 1)
     for r in rows:
-        text = texts[r.doc_id]
-        assert math.isclose(r.score, sum(math.log10(chance(*p)) for p in zip([b"", *text], text)))
+        expected = sum(math.log10(chance(s[:-1], s[-1])) for s in sequences(texts[r.doc_id], order))
+        assert math.isclose(r.score, expected, rel_tol=1e-9)
 
 
 def test_training_order_is_a_permutation_and_reads_back(spark, stored):
