@@ -11,7 +11,7 @@ word numbers; a block asks for the totals of its distinct sequences, and the ans
 stored in a table partitioned by block, where the next pass over the same block finds them:
 
 1. counts of words, then of ever longer sequences;
-2. the weights of backing off from contexts of one word, then from ever longer ones;
+2. the weights of backing off from contexts, where a text outside the training holds the context;
 3. the scores.
 
 A frequent word is one entry per block, however often it occurs.  A sequence can only recur in
@@ -101,34 +101,52 @@ def _joined(context: np.ndarray, word: np.ndarray) -> np.ndarray:
     return (code ^ (code >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
 
 
+def _distinct(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct codes in ascending order, a place where each stands, and which one stands at each place."""
+    order = np.argsort(codes)
+    ascending = codes[order]
+    new = np.concatenate(([True], ascending[1:] != ascending[:-1]))[:len(codes)]
+    which = np.empty(len(codes), np.int64)
+    which[order] = np.cumsum(new) - 1
+    return ascending[new], order[new], which
+
+
 class Sequences:
     """The distinct sequences of ``length`` words in a block, in ascending order of their hashes.
 
-    ``place`` says which of them ends at each word, and ``first`` gives one such word for each.
-    ``asked`` marks those that other blocks may hold too.  ``settle`` adds what training says:
-    ``total`` counts, ``own`` marks what this block adds up for all, ``shared`` what others hold.
+    ``place`` says which of them ends at each word.  ``asked`` marks those that other blocks may
+    hold too; ``here`` is twice the block's own count, plus one if a text outside the training
+    holds the sequence.  ``settle`` adds what all blocks say: ``total`` counts, ``own`` marks what
+    this block adds up for all, ``shared`` what others hold, ``held_out`` what stands outside the
+    training.
     """
 
     def __init__(self, block: Block, length: int, shorter: Sequences | None) -> None:
-        self.contexts, codes = block.codes(length)
-        self.keys, self.first, self.place = np.unique(codes, return_index=True, return_inverse=True)
-        self.here = np.bincount(self.place[block.in_training()], minlength=len(self.keys))
-        self.shorter = shorter
-        self.asked = np.ones(len(self.keys), bool)
-        if shorter:
+        trains = block.in_training()
+        if shorter is None:
+            self.keys, _, which = _distinct(block.hashes)
+            self.place = which[block.words]
+            self.asked = np.ones(len(self.keys), bool)
+        else:
+            contexts, codes = block.codes(length)
+            self.keys, at, self.place = _distinct(codes)
             begins = np.zeros(len(codes), bool)
             begins[block.starts()] = True
-            begins, before = begins[self.first], shorter.place[self.first - 1]
-            self.contexts = self.contexts[self.first]
+            begins, before = begins[at], shorter.place[at - 1]
+            self.contexts = contexts[at]
             self.context_total = np.where(begins, shorter.texts, shorter.total[before])
             self.context_shared = begins | shorter.shared[before]
-            self.without_first = shorter.place[self.first]
+            self.weighed = (begins | shorter.held_out[before]) & (self.context_total > 0)
+            self.without_first = shorter.place[at]
             self.asked = self.context_shared & shorter.shared[self.without_first]
+        self.shorter = shorter
+        self.here = np.bincount(self.place[trains], minlength=len(self.keys)) * 2
+        self.here[self.place[~trains]] |= 1
 
     def settle(self, answer: np.ndarray) -> Sequences:
         found = self.here * 4 + 1
         found[self.asked] = answer
-        self.total, self.shared, self.own = found >> 2, found & 2 > 0, found & 1 > 0
+        self.total, self.held_out, self.shared, self.own = found >> 3, found & 4 > 0, found & 2 > 0, found & 1 > 0
         self.texts = self.shorter.texts if self.shorter else self.total[self.place[-1]]
         return self
 
@@ -199,9 +217,11 @@ def _totals_of(counts: np.ndarray) -> np.ndarray:
 
 
 def _count_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Four times the total count of every asked key, plus two if several blocks ask, plus one in the first.
+    """Eight times the total count of every asked key, plus three marks.
 
-    One more row adds up the totals of the part's keys and those of the keys that blocks kept.
+    They say whether a text outside the training holds it (4), whether several blocks ask (2),
+    and whether this is the first of them (1).  One more row adds up the totals of the part's keys and
+    those of the keys that blocks kept.
     """
     rows = [r for b in batches for r in b.to_pylist()]
     if not rows:
@@ -212,8 +232,9 @@ def _count_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     _, first, place, askers = np.unique(np.concatenate([np.zeros(0, np.uint64), *keys]), return_index=True,
                                         return_inverse=True, return_counts=True)
     counts = np.concatenate([np.zeros(0, np.int64), *(_numbers(r["first"], np.int64) for r in rows)])
-    total = np.bincount(place, weights=counts, minlength=len(first)).astype(np.int64)
-    answer = (total * 4 + 2 * (askers > 1))[place]
+    total = np.bincount(place, weights=counts >> 1, minlength=len(first)).astype(np.int64)
+    held_out = np.bincount(place, weights=counts & 1, minlength=len(first)) > 0
+    answer = (total * 8 + 4 * held_out + 2 * (askers > 1))[place]
     answer[first] += 1
     yield _answers(rows, keys, answer, [(_TOTALS, part, _bytes(totals + _totals_of(total)))])
 
@@ -314,11 +335,11 @@ def discount_factors(seen: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Model:
-    """The stored answers so far: counts by length of sequence, and weights by length of context."""
+    """The stored answers so far: counts by length of sequence, and the weights of contexts."""
 
     counts: list[str]
     discounts: list[Discounts]
-    weights: list[str]
+    weights: str = ""
 
     def sequences(self, block: Block, longest: int) -> list[Sequences]:
         """A block's sequences of one to ``longest`` words, settled as far as they are counted."""
@@ -329,38 +350,46 @@ class Model:
                 found[-1].settle(_answer(self.counts[length - 1], block.name, np.int64))
         return found
 
-    def chances(self, block: Block, found: list[Sequences]) -> np.ndarray:
-        """The probability of the last word of each of the longest sequences after the words before it.
+    def seen_chances(self, found: list[Sequences]) -> list[np.ndarray]:
+        """By length, the probability of each sequence's last word after the others; 0 if never seen.
 
         One occurrence of ``total + 1`` of each context is kept for words not seen there.
         """
-        words, *longer = found
-        single = self.discounts[0]
-        chance = np.where(words.total > 0, single.kept(words.total) / (single.total + 1),
-                          1 - single.mass / (single.total + 1))
-        for seen, discounts, table in zip(longer, self.discounts[1:], self.weights):
-            lower = chance[seen.without_first]
-            _, place, shared, mass, known = self.left_over(seen, discounts, lower)
-            weight = _weight(mass, known)
-            weight[shared] = _answer(table, block.name, np.float64)
-            chance = np.where(seen.total > 0, discounts.kept(seen.total) / (seen.context_total + 1),
-                              np.where(seen.context_total > 0, weight[place], 1) * lower)
-        return chance
+        return [d.kept(s.total) / ((s.context_total if s.shorter else d.total) + 1)
+                for s, d in zip(found, self.discounts)]
 
-    @staticmethod
-    def left_over(seen: Sequences, discounts: Discounts, lower: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The distinct contexts, each sequence's place among them, and which of them others hold.
+    def left_over(self, found: list[Sequences]) -> tuple[np.ndarray, ...]:
+        """The contexts of all lengths that need a weight, in ascending order of their hashes.
 
-        Then, added up over the words this block counts after each context, their probabilities
-        after it and after it without its first word.
+        Then which of them other blocks hold, and, added up over the words this block counts after
+        each, their probabilities after it and after it without its first word.  Those words
+        were seen after the shorter context too, so no other weight is needed.
         """
-        contexts, place = np.unique(seen.contexts, return_inverse=True)
-        shared = np.zeros(len(contexts), bool)
-        shared[place] = seen.context_shared
-        own = seen.own & (seen.total > 0)
-        mass = discounts.kept(seen.total[own]) / (seen.context_total[own] + 1)
-        return (contexts, place, shared, np.bincount(place[own], mass, len(contexts)),
-                np.bincount(place[own], lower[own], len(contexts)))
+        chances, rows = self.seen_chances(found), []
+        for seen, chance, lower in zip(found[1:], chances[1:], chances):
+            contexts, at, place = _distinct(seen.contexts[seen.weighed])
+            own = (seen.own & (seen.total > 0))[seen.weighed]
+            sums = [np.bincount(place[own], c[seen.weighed][own], len(contexts))
+                    for c in (chance, lower[seen.without_first])]
+            rows.append((contexts, seen.context_shared[seen.weighed][at], *sums))
+        columns = [np.concatenate(c) for c in zip(*rows)]
+        order = np.argsort(columns[0])
+        return tuple(c[order] for c in columns)
+
+    def chances(self, block: Block, found: list[Sequences]) -> np.ndarray:
+        """The probability of the last word of each of the longest sequences after the words before it."""
+        chance, *longer = self.seen_chances(found)
+        single = self.discounts[0]
+        chance = np.where(found[0].total > 0, chance, 1 - single.mass / (single.total + 1))
+        if longer:
+            contexts, shared, mass, known = self.left_over(found)
+            weight = _weight(mass, known)
+            weight[shared] = _answer(self.weights, block.name, np.float64)
+        for seen, direct in zip(found[1:], longer):
+            lower, unseen = chance[seen.without_first], seen.weighed & (seen.total == 0)
+            lower[unseen] *= weight[np.searchsorted(contexts, seen.contexts[unseen])]
+            chance = np.where(seen.total > 0, direct, lower)
+        return chance
 
 
 def score(docs: DataFrame, trains: F.Column, id_col: str = "doc_id", text_col: str = "text",
@@ -382,23 +411,20 @@ def score(docs: DataFrame, trains: F.Column, id_col: str = "doc_id", text_col: s
 
     stored = written(texts.mapInArrow(cut, _BLOCK), "word-blocks", {"compression": "zstd"})
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), stored.count() // BLOCKS_PER_PART)
-    model = Model([], [], [])
+    model = Model([], [])
     for length in range(1, order + 1):
         def count(block: Block, length: int = length, model: Model = model):
             found = model.sequences(block, length)[-1]
-            return found.keys[found.asked], found.here[found.asked], None, _totals_of(found.here[~found.asked])
+            return found.keys[found.asked], found.here[found.asked], None, _totals_of(found.here[~found.asked] >> 1)
 
         table = _ask(stored, count, _count_answers, parts, f"counts-of-{length}-words")
-        model = Model([*model.counts, table], [*model.discounts, Discounts.read(spark, table)], [])
-    for length in range(2, order + 1):
-        def weigh(block: Block, length: int = length, model: Model = model):
-            *shorter, seen = model.sequences(block, length)
-            lower = model.chances(block, shorter)[seen.without_first]
-            contexts, _, shared, mass, known = model.left_over(seen, model.discounts[length - 1], lower)
+        model = Model([*model.counts, table], [*model.discounts, Discounts.read(spark, table)])
+    if order > 1:
+        def weigh(block: Block, model: Model = model):
+            contexts, shared, mass, known = model.left_over(model.sequences(block, order))
             return contexts[shared], mass[shared], known[shared], None
 
-        model = Model(model.counts, model.discounts, [
-            *model.weights, _ask(stored, weigh, _sum_answers, parts, f"weights-of-{length - 1}-words")])
+        model = Model(model.counts, model.discounts, _ask(stored, weigh, _sum_answers, parts, "backoff-weights"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _stored(batches):
