@@ -2,10 +2,12 @@
 
 A quoted line starts with one ``>`` per level.  The passages a message quotes at the first
 level are the words of the message it answers, and those at the next level are what that
-message quoted itself.  Passages are normalised and hashed, whole and line by line.  All
-earlier writers of a rare passage and the latest earlier writer of a frequent one are
-compared with the whole quote; the message with most quoted text in common is the one
-answered.  Following the answers up gives each message's thread and depth.
+message quoted itself.  Passages are normalised and hashed, whole and line by line.  The
+earlier message with most quoted text in common is the one answered.  All earlier writers of
+a rare passage and the latest earlier writer of a frequent one are compared first.  Where
+another writer of frequent passages could still share as much, all of them are searched, those
+with the same frequent passages together.  Following the answers up gives each message's thread
+and depth.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.llm.tables import written
@@ -92,9 +94,9 @@ def link_quotations(messages: DataFrame, few_writers: int = FEW_WRITERS) -> Data
     ``messages`` has ``list_id, message_id, sent, text``: the mailing list, an id, a number that
     grows with the time of sending, and the text with its quotes.  A message answers the earlier
     one of its list that wrote most of what it quotes; of equals, the one that itself quoted most
-    of the deeper quotes, then the latest.  Passages with more than ``few_writers`` writers only
-    bring in the latest of them, but count for every message compared.  A message that quotes
-    nothing known starts a thread.  Sorting by ``thread_id, depth, message_id`` gives the reading
+    of the deeper quotes, then the one with most passages in common, then the latest.  Passages with
+    more than ``few_writers`` writers are searched in another way, with the same answers.  A message
+    that quotes nothing known starts a thread.  Sorting by ``thread_id, depth, message_id`` gives the reading
     order.  Repeated ids are reduced to one row; rows without an id or list are left out, a null
     text is empty, and a null ``sent`` counts as zero.
     """
@@ -105,39 +107,77 @@ def link_quotations(messages: DataFrame, few_writers: int = FEW_WRITERS) -> Data
     parsed = written(_parsed(clean), "messages")
     held = parsed.select("list_id", "message_id", "sent", F.inline("held"))
     quoted = parsed.select("list_id", "message_id", "sent", F.inline("quoted"))
-    shared = _compared(held, quoted, few_writers) \
-        .join(quoted.select("message_id", "passage", "own", "deeper"), "message_id") \
-        .join(held.select(F.col("message_id").alias("answers"), "passage", "sent"), ["answers", "passage"])
-    answers = shared.groupBy("message_id", "answers").agg(
-        F.sum("own").alias("own"), F.sum("deeper").alias("deeper"), F.max("sent").alias("sent")) \
-        .filter("own > 0").groupBy("message_id").agg(
-            F.max_by("answers", F.struct("own", "deeper", "sent", "answers")).alias("answers"))
+    answers = _answers(held, quoted, few_writers).select("message_id", "best.answers")
     linked = written(parsed.select("list_id", "message_id", "text").join(answers, "message_id", "left"),
                      "answers")
     return linked.join(_threads(linked), "message_id") \
         .select("list_id", "message_id", "answers", "thread_id", "depth", "text")
 
 
-def _compared(held: DataFrame, quoted: DataFrame, few_writers: int) -> DataFrame:
-    """``message_id, answers``: each quoting message with the earlier ones it may answer."""
+def _answers(held: DataFrame, quoted: DataFrame, few_writers: int) -> DataFrame:
+    """``message_id, best``: the earlier message with most in common, after what they have in common."""
     frequent = written(held.groupBy(_PASSAGE).count().filter(F.col("count") > few_writers)
                        .select(_PASSAGE), "frequent-passages")
     writers = held.join(frequent, _PASSAGE, "left_anti") \
         .select(*_PASSAGE, F.struct("sent", "message_id").alias("writer"))
     rare = quoted.join(writers, _PASSAGE).filter(F.col("writer") < F.struct("sent", "message_id")) \
         .select("message_id", F.col("writer.message_id").alias("answers"))
-    row = [*_PASSAGE, "sent", "message_id"]
-    rows = held.select(*row, F.lit(True).alias("writes")).union(quoted.select(*row, F.lit(False)))
-    return rare.union(_latest_writers(rows.join(frequent, _PASSAGE, "left_semi"))).distinct()
+    if frequent.isEmpty():
+        return _best(rare.distinct(), held, quoted)
+    held_often = held.join(frequent, _PASSAGE, "left_semi")
+    latest = written(_latest_writers(held_often, quoted.join(frequent, _PASSAGE, "left_semi")), "latest-writers")
+    best = written(_best(rare.union(latest.select("message_id", "answers")).distinct(), held, quoted), "best-answers")
+    others = _best(_other_writers(held_often, quoted, latest, best), held, quoted)
+    return best.union(others).groupBy("message_id").agg(F.max("best").alias("best"))
+
+
+def _in_common() -> list[Column]:
+    return [F.sum("own").alias("own"), F.sum("deeper").alias("deeper"), F.count("*").alias("passages")]
+
 
+def _best(compared: DataFrame, held: DataFrame, quoted: DataFrame) -> DataFrame:
+    """The best of the ``answers`` that each ``message_id`` is compared with."""
+    return compared.join(quoted.select("message_id", "passage", "own", "deeper"), "message_id") \
+        .join(held.select(F.col("message_id").alias("answers"), "passage", "sent"), ["answers", "passage"]) \
+        .groupBy("message_id", "answers").agg(*_in_common(), F.max("sent").alias("sent")) \
+        .filter("own > 0").groupBy("message_id").agg(
+            F.max(F.struct("own", "deeper", "passages", "sent", "answers")).alias("best"))
+
+
+def _other_writers(held: DataFrame, quoted: DataFrame, latest: DataFrame, best: DataFrame) -> DataFrame:
+    """``message_id, answers``: writers of frequent passages only that may be better than ``best``.
 
-def _latest_writers(rows: DataFrame) -> DataFrame:
-    """``message_id, answers``: the latest earlier writer of each passage a message quotes.
+    None can have more in common than all frequent passages with an earlier writer.  One that has
+    them all is no later than the latest writer of each.  Quotes that this does not settle are
+    compared with every different set of frequent passages that messages hold (``held``); of the
+    messages with one set, the latest earlier one stands for all.
+    """
+    score = F.struct("own", "deeper", "passages")
+    known = F.struct("best.own", "best.deeper", "best.passages")
+    shared = quoted.join(latest, [*_PASSAGE, "message_id"])
+    unsettled = shared.groupBy("message_id").agg(*_in_common(), F.collect_set("answers").alias("latest")) \
+        .join(best, "message_id") \
+        .filter((score > known) | (score == known) & ~F.array_contains("latest", F.col("best.answers"))) \
+        .select("message_id", "best")
+    writers = written(held.groupBy("list_id", "message_id", "sent").agg(
+        F.xxhash64(F.array_sort(F.collect_set("passage"))).alias("set")), "passage-sets")
+    sets = writers.groupBy("list_id", "set").agg(F.min("message_id").alias("message_id")) \
+        .join(held.select("message_id", "passage"), "message_id").drop("message_id")
+    near = shared.join(unsettled, "message_id").join(sets, _PASSAGE) \
+        .groupBy("list_id", "message_id", "sent", "set", "best").agg(*_in_common()).filter(score >= known)
+    return _latest_writers(writers.withColumnRenamed("set", "passage"), near.withColumnRenamed("set", "passage")) \
+        .select("message_id", "answers").distinct()
+
+
+def _latest_writers(held: DataFrame, quoted: DataFrame) -> DataFrame:
+    """``list_id, passage, message_id, answers``: the latest earlier writer of each passage a message quotes.
 
     The rows are dealt out in order of passage and time, so those of one passage can lie in many
     parts; each part is searched alone, and the latest writer of the parts before it is carried in.
     """
     order = ["sent", "message_id", "writes"]
+    row = [*_PASSAGE, "sent", "message_id"]
+    rows = held.select(*row, F.lit(True).alias("writes")).union(quoted.select(*row, F.lit(False)))
     dealt = written(rows.repartitionByRange(*_PASSAGE, *order)
                     .withColumn("part", F.spark_partition_id()), "passages-in-order")
     writer = F.when(F.col("writes"), F.struct("sent", "message_id"))
@@ -148,7 +188,7 @@ def _latest_writers(rows: DataFrame) -> DataFrame:
         .withColumn("carried", F.max("latest").over(parts)).drop("latest").filter("carried is not null")
     return dealt.withColumn("latest", F.max(writer).over(inside)).filter("not writes") \
         .join(carried, [*_PASSAGE, "part"], "left") \
-        .select("message_id", F.coalesce("latest", "carried")["message_id"].alias("answers")) \
+        .select(*_PASSAGE, "message_id", F.coalesce("latest", "carried")["message_id"].alias("answers")) \
         .filter("answers is not null")
 
 

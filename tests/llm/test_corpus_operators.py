@@ -295,6 +295,24 @@ def test_quotations_tell_writers_of_the_same_words_apart(spark, few_writers):
     assert {i: answers for i, answers in found.items() if answers} == expected
 
 
+@pytest.mark.parametrize("few_writers", [0, 3, 1000])
+def test_quotations_find_an_old_writer_of_several_frequent_lines(spark, few_writers):
+    rng = random.Random(5)
+    lines = ["Bring a brush.", "At noon.", "Wear old clothes.", "No dogs.", "Call me"]  # made up for the test
+    texts = [rng.sample(lines, rng.choice([1, 1, 2, 3])) for _ in range(150)]
+    held = [[t[0], f"number {i}", *t[1:]] for i, t in enumerate(texts)]  # no quote holds a whole message
+    asked = [rng.sample(lines, rng.choice([2, 3])) for _ in range(60)]
+    mails = [(1, i, i, "\n".join(t)) for i, t in enumerate(held)] + [
+        (1, 1000 + i, 2 * i + 20, "\n".join(f"> {line}" for line in t)) for i, t in enumerate(asked)]
+    messages = spark.createDataFrame(mails, "list_id long, message_id long, sent long, text string")
+    found = {r.message_id: r.answers for r in quotations.link_quotations(messages, few_writers).collect()}
+    for i, t in enumerate(asked):
+        def in_common(writer, t=t):
+            both = set(t) & set(texts[writer])
+            return sum(map(len, both)), len(both), writer
+        assert found[1000 + i] == max(range(min(150, 2 * i + 21)), key=in_common)
+
+
 def test_pipeline_keeps_one_row_of_near_duplicates_whatever_their_ids(spark):
     one, two, three = (" ".join(random.Random(i).choices(WORDS, k=80)) for i in range(3))
     rows = [(1, one), (1, one), (2, one), (1, two), (None, two), (None, three), (None, three)]
