@@ -5,8 +5,9 @@ into blocks of about ``block_rows``.  A block is first searched by itself, which
 vector a similarity that its k-th best match must reach.  By the triangle inequality no vector
 of a cluster is nearer to a query than the cluster's centre is, less the cluster's radius; so
 only blocks of clusters that could still hold a better match are compared.  Two blocks meet
-once, for both directions, as one NumPy matrix product, and only the ``k`` best matches of
-each vector leave a task.
+once, for both directions, as one NumPy matrix product.  A task gets a few blocks to compare with
+a few others, so a block travels once for several pairs, and only the ``k`` best matches of each
+vector leave the task.
 
 How much is skipped depends on the data: vectors that lie in groups leave few pairs of blocks,
 evenly spread ones need them all.
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from farebox.session import new_run_dir
 
 BLOCK_ROWS = 2048  # vectors per block: two blocks and their score matrix fit in one task
+BLOCKS_TOGETHER = 4  # neighbouring blocks that travel to a task together
 MOST_CENTRES = 256  # centres of each vector length; they travel with every task
 _ROUNDING = 1e-6  # distances are compared with this much to spare
 
@@ -143,6 +145,15 @@ def block_pairs(index: ClusterIndex, own: DataFrame) -> DataFrame:
         .select("dim", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b")).distinct()
 
 
+def blocks_by_task(pairs: DataFrame) -> DataFrame:
+    """``dim, near_a, near_b, block, meets``: the blocks of every task, and those each is compared with there."""
+    task = ["dim", *[F.floor(F.col(c) / BLOCKS_TOGETHER).alias(f"near_{c}") for c in ("a", "b")]]
+    sides = F.array(F.struct(F.col("a").alias("block"), F.col("b").alias("other")),
+                    F.struct(F.col("b").alias("block"), F.lit(None).cast("long").alias("other")))
+    return pairs.select(*task, F.explode(sides).alias("p")) \
+        .groupBy("dim", "near_a", "near_b", "p.block").agg(F.collect_set("p.other").alias("meets"))
+
+
 def top_k_similar(df: DataFrame, id_col: str, vec_col: str, k: int,
                   block_rows: int = BLOCK_ROWS) -> DataFrame:
     """For every usable vector, its ``k`` most similar other vectors of the same length.
@@ -154,14 +165,18 @@ def top_k_similar(df: DataFrame, id_col: str, vec_col: str, k: int,
     own = search_own_blocks(index, k)
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        first = rows[rows["block"] == rows["a"]]
-        second = rows[rows["block"] == rows["b"]]
-        sims = _cosines(_matrix(first), _matrix(second))
-        ids = first["vec_id"].to_numpy(), second["vec_id"].to_numpy()
-        return pd.concat([_best(sims, *ids, k), _best(sims.T, *ids[::-1], k)])
-
-    met = block_pairs(index, own).withColumn("block", F.explode(F.array("a", "b"))).join(index.rows, ["dim", "block"])
-    others = met.groupBy("dim", "a", "b").applyInPandas(compare, _CANDIDATES)
+        blocks = {b: (r["vec_id"].to_numpy(), _matrix(r), r["meets"].iloc[0]) for b, r in rows.groupby("block")}
+        found = []
+        for ids, vecs, meets in blocks.values():
+            for other_ids, other_vecs, _ in map(blocks.get, meets):
+                sims = _cosines(vecs, other_vecs)
+                found += [_best(sims, ids, other_ids, k), _best(sims.T, other_ids, ids, k)]
+        return pd.concat(found).sort_values(["similarity", "match_id"], ascending=[False, True]) \
+            .groupby("query_id").head(k)
+
+    met = blocks_by_task(block_pairs(index, own))
+    others = met.join(index.rows, ["dim", "block"]).groupBy("dim", "near_a", "near_b") \
+        .applyInPandas(compare, _CANDIDATES)
     candidates = own.filter("query_id is not null").select("query_id", "match_id", "similarity").union(others)
     w = Window.partitionBy("query_id").orderBy(F.col("similarity").desc(), F.col("match_id"))
     ranked = candidates.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)

@@ -4,7 +4,14 @@ from __future__ import annotations
 
 import numpy as np
 
-from farebox.operators.vectors import block_pairs, build_index, search_own_blocks, top_k_similar, usable_vectors
+from farebox.operators.vectors import (
+    block_pairs,
+    blocks_by_task,
+    build_index,
+    search_own_blocks,
+    top_k_similar,
+    usable_vectors,
+)
 
 
 def test_groups_of_vectors_skip_most_blocks_and_lose_no_match(spark):
@@ -27,3 +34,11 @@ def test_groups_of_vectors_skip_most_blocks_and_lose_no_match(spark):
     index = build_index(usable_vectors(df, "vec_id", "embedding"), block_rows=25)
     blocks = index.rows.select("dim", "block").distinct().count()
     assert block_pairs(index, search_own_blocks(index, 4)).count() < blocks * (blocks - 1) / 2 / 2
+
+
+def test_a_block_travels_once_for_several_pairs(spark):
+    pairs = {(a, b) for b in range(16) for a in range(b)}
+    tasks = blocks_by_task(spark.createDataFrame([(8, *p) for p in pairs], "dim int, a long, b long")).collect()
+    met = [(r.block, other) for r in tasks for other in r.meets]
+    assert len(met) == len(pairs) and set(met) == pairs
+    assert len(tasks) <= len(pairs) * 2 / 3
