@@ -77,6 +77,7 @@ def fact_as_of_pickup(trips: DataFrame, history: DataFrame) -> DataFrame:
 
     ``history`` holds versions as ``zone_history`` returns them.  A zone's versions never
     overlap, so a trip meets at most one per role; without one its attributes are NULL.
+    They are few, so they travel to the trips, which are not shuffled.
     """
     for role in ("pu_", "do_"):
         version = history.select(F.col("location_id").alias(f"{role}location_id"),
@@ -86,7 +87,7 @@ def fact_as_of_pickup(trips: DataFrame, history: DataFrame) -> DataFrame:
         same = trips[f"{role}location_id"] == version[f"{role}location_id"]
         in_force = (F.col(f"{role}from") <= F.col("pickup_datetime")) & (
             F.col(f"{role}to").isNull() | (F.col("pickup_datetime") < F.col(f"{role}to")))
-        trips = trips.join(version, same & in_force, "left").drop(version[f"{role}location_id"])
+        trips = trips.join(F.broadcast(version), same & in_force, "left").drop(version[f"{role}location_id"])
     return trips.withColumn("trip_duration_minutes", duration_minutes(
         "pickup_datetime", "dropoff_datetime")).select(*S.FACT_COLUMNS)
 
