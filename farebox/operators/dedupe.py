@@ -30,9 +30,11 @@ def keep_group_maxima(df: DataFrame, keys: list[str], measures: list[str],
     A row survives only when none of the key or measure columns is NULL and
     each measure equals its maximum over all rows with the same key.  Trips
     whose maxima lie on different rows vanish; rows tying on all columns all
-    survive.  Implemented as aggregate, then a semi join on key and maxima:
-    the rows are shuffled on all key and measure columns, so the rows of a
-    hot key spread over tasks, and adaptive execution splits a hot tie group.
+    survive.  Implemented as aggregate, then a join on key and maxima, which
+    has one row per key: the rows are shuffled on all key and measure columns,
+    so the rows of a hot key spread over tasks, and adaptive execution splits a
+    hot tie group.  An inner join stays above a union of feeds, so a following
+    ``distinct`` finds equal rows together and needs no shuffle of its own.
 
     A maximum does not change when rows repeat, so ``maxima_from`` may be a
     cheaper frame with the same rows before deduplication: its scan then
@@ -40,7 +42,7 @@ def keep_group_maxima(df: DataFrame, keys: list[str], measures: list[str],
     """
     maxima = group_maxima(df if maxima_from is None else maxima_from, keys, measures)
     complete = df.filter(_not_null(keys + measures))
-    return complete.join(maxima, keys + measures, "left_semi")
+    return complete.join(maxima, keys + measures).select(*df.columns)
 
 
 def count_kept_by_maxima(df: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:

@@ -104,11 +104,13 @@ def unioned_from(spark: SparkSession, data_dir: str, green_filter=None,
 
 def cleaned_from(spark: SparkSession, data_dir: str, green_filter=None,
                  yellow_filter=None) -> DataFrame:
-    """Cleaned trips from the raw feeds; maxima come from the rows before deduplication."""
-    return clean_trips(
-        unioned_from(spark, data_dir, green_filter, yellow_filter),
-        read_table(spark, data_dir, "payment_types"),
-        maxima_from=unioned_from(spark, data_dir, green_filter, yellow_filter, distinct=False))
+    """Cleaned trips from the raw feeds.
+
+    Exact copies are dropped last: rows that lie together by trip and maxima need no second shuffle.
+    """
+    rows = unioned_from(spark, data_dir, green_filter, yellow_filter, distinct=False)
+    kept = keep_group_maxima(rows, S.TRIP_KEY, S.TRIP_MEASURES).distinct()
+    return key_and_describe(kept, read_table(spark, data_dir, "payment_types"))
 
 
 @spark_job

@@ -1,4 +1,4 @@
-"""Trips are not shuffled to meet a short list."""
+"""Trips are not shuffled again where they already lie together, nor to meet a short list."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from farebox.operators.dedupe import keep_group_maxima
 from farebox.plans.zones import fact_as_of_pickup
 from farebox.schemas import CLEAN_COLUMNS
 
@@ -25,6 +26,14 @@ def plan(spark, capsys):
     spark.conf.set(setting, before)
 
 
+def test_dropping_copies_after_the_maxima_needs_no_shuffle(spark, plan):
+    rows = [(1, 5, "a"), (1, 5, "a"), (1, 5, "b"), (1, 4, "c"), (2, None, "d"), (None, 7, "e")]
+    feed = spark.createDataFrame(rows, "key int, measure int, other string")
+    kept = keep_group_maxima(feed.union(feed), ["key"], ["measure"])
+    assert plan(kept.distinct()).count("Exchange hashpartitioning") == plan(kept).count("Exchange hashpartitioning")
+    assert sorted(map(tuple, kept.distinct().collect())) == [(1, 5, "a"), (1, 5, "b")]
+
+
 def test_trips_are_not_shuffled_for_the_zone_history(spark, plan):
     trips = spark.range(3).selectExpr(*[
         "timestamp_ntz'2020-01-02 03:04:05' as " + c if c.endswith("datetime") else f"cast(id as int) as {c}"
