@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +25,21 @@ def group_maxima(df: DataFrame, keys: list[str], measures: list[str]) -> DataFra
             .groupBy(*keys).agg(*[F.max(m).alias(m) for m in measures]))
 
 
+def group_spread(df: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
+    """Per complete key: its maxima, whether its rows are ``uneven`` in a measure, and whether any is ``whole``.
+
+    A whole row has every measure.  The columns are ``of_<key>``, ``max_<measure>``, ``uneven`` and
+    ``whole``.  The first key is taken as an aggregate.  So Spark does not count these rows as lying
+    by key already, shuffles those it needs for a join, and can then split the other side's hot keys.
+    """
+    spread = (df.filter(_not_null(keys)).groupBy(*keys)
+              .agg(F.max(keys[0]).alias(f"of_{keys[0]}"), F.max(_not_null(measures)).alias("whole"),
+                   *[F.max(m).alias(f"max_{m}") for m in measures], *[F.min(m).alias(f"min_{m}") for m in measures]))
+    differs = [F.coalesce(F.col(f"min_{m}") < F.col(f"max_{m}"), F.lit(False)) for m in measures]
+    return spread.select(f"of_{keys[0]}", *[F.col(k).alias(f"of_{k}") for k in keys[1:]],
+                         *[f"max_{m}" for m in measures], reduce(lambda a, b: a | b, differs).alias("uneven"), "whole")
+
+
 def keep_group_maxima(df: DataFrame, keys: list[str], measures: list[str],
                       maxima_from: DataFrame | None = None) -> DataFrame:
     """Rows holding the group maximum of every measure at once.
@@ -30,19 +47,21 @@ def keep_group_maxima(df: DataFrame, keys: list[str], measures: list[str],
     A row survives only when none of the key or measure columns is NULL and
     each measure equals its maximum over all rows with the same key.  Trips
     whose maxima lie on different rows vanish; rows tying on all columns all
-    survive.  Implemented as aggregate, then a join on key and maxima, which
-    has one row per key: the rows are shuffled on all key and measure columns,
-    so the rows of a hot key spread over tasks, and adaptive execution splits a
-    hot tie group.  An inner join stays above a union of feeds, so a following
-    ``distinct`` finds equal rows together and needs no shuffle of its own.
-
-    A maximum does not change when rows repeat, so ``maxima_from`` may be a
-    cheaper frame with the same rows before deduplication: its scan then
-    reads only the key and measure columns and skips a full-row shuffle.
+    survive.  Where all rows of a key agree, each holds the maxima, so only the
+    maxima of the other keys are joined; adaptive execution broadcasts them if
+    they are few, and else splits hot keys.  An outer join stays above a union
+    of feeds, so a following ``distinct`` finds equal rows together.
+
+    ``maxima_from`` may give other rows to take the maxima from.  It must hold
+    all rows of ``df``, repeats aside: the rows before exact copies are removed
+    cost less, and rows that only raise the maxima may be added.
     """
-    maxima = group_maxima(df if maxima_from is None else maxima_from, keys, measures)
+    maxima = group_spread(df if maxima_from is None else maxima_from, keys, measures).filter("uneven and whole")
     complete = df.filter(_not_null(keys + measures))
-    return complete.join(maxima, keys + measures).select(*df.columns)
+    joined = complete.join(maxima, [F.col(k) == F.col(f"of_{k}") for k in keys], "left")
+    for m in measures:
+        joined = joined.filter(F.col(f"max_{m}").isNull() | (F.col(m) == F.col(f"max_{m}")))
+    return joined.select(*df.columns)
 
 
 def count_kept_by_maxima(df: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:

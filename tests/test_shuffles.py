@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from farebox.operators.dedupe import keep_group_maxima
+from farebox.plans.corrections import CHANGES, changes_of, current_trips
 from farebox.plans.zones import fact_as_of_pickup
 from farebox.schemas import CLEAN_COLUMNS
 
@@ -44,3 +45,32 @@ def test_trips_are_not_shuffled_for_the_zone_history(spark, plan):
     fact = fact_as_of_pickup(trips, history)
     assert "SortMergeJoin" not in plan(fact)
     assert sorted((r.pu_location_id, r.pu_zone) for r in fact.collect()) == [(0, None), (1, "z"), (2, None)]
+
+
+def test_only_the_maxima_of_keys_whose_rows_differ_are_joined(spark):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "4KB")
+    feed = spark.range(5000).selectExpr("id as key", "id % 7 as measure").union(
+        spark.createDataFrame([(1, 9), (2, None)], "key long, measure long"))
+    kept = keep_group_maxima(feed, ["key"], ["measure"])
+    rows = {r.key: r.measure for r in kept.collect()}
+    spark.conf.set(setting, before)
+    assert len(rows) == 5000 and rows[1] == 9 and rows[2] == 2
+    assert "BroadcastHashJoin" in kept._jdf.queryExecution().executedPlan().toString()
+
+
+def test_stored_trips_are_not_shuffled_for_the_few_that_arrive_late(spark, plan):
+    def change(second: int, kind: str, batch: str) -> dict:
+        return {**dict.fromkeys(CHANGES.names), "vendor_id": 1, "pu_location_id": 1, "do_location_id": 1,
+                "taxi_type": "green", "pickup_datetime": dt.datetime(2020, 1, 1, 0, 0, second),
+                "pickup_month": dt.date(2020, 1, 1), "kind": kind, "batch": batch}
+
+    stored = spark.createDataFrame([change(s, "trip", "2020-01") for s in range(5)], CHANGES)
+    late = spark.createDataFrame([change(3, "trip", "2020-02")], CHANGES)
+    found = changes_of(late, stored)
+    assert "SortMergeJoin" not in plan(found)
+    assert [r.pickup_datetime.second for r in found.collect()] == [3]
+    current = current_trips(stored.union(spark.createDataFrame([change(3, "replaced", "2020-02")], CHANGES)))
+    assert "SortMergeJoin" not in plan(current)
+    assert sorted(r.pickup_datetime.second for r in current.collect()) == [0, 1, 2, 4]
