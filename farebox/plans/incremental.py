@@ -107,15 +107,12 @@ def read_rollup(spark: SparkSession, path: str) -> DataFrame:
     return rollup_from_sums(sums)
 
 
-def high_water_dropped(prior: DataFrame, batch: DataFrame) -> DataFrame:
-    """Batch rows a refresh would skip: new trip ids not later than the prior mark."""
-    high = high_water(prior, "pickup_datetime")
+def high_water_dropped(new: DataFrame, high) -> DataFrame:
+    """Rows of ``new`` trips that a refresh would skip: those not later than the mark ``high``."""
     if high is None:
-        return batch.limit(0).select("trip_id", "taxi_type", "pickup_datetime",
-                                     F.lit(None).cast("string").alias("reason"))
-    candidates = batch.filter(F.col("pickup_datetime") <= timestamp_literal(high)).join(
-        prior.select("trip_id").distinct(), "trip_id", "left_anti")
-    return candidates.select(
+        return new.limit(0).select("trip_id", "taxi_type", "pickup_datetime",
+                                   F.lit(None).cast("string").alias("reason"))
+    return new.filter(F.col("pickup_datetime") <= timestamp_literal(high)).select(
         "trip_id", "taxi_type", "pickup_datetime",
         F.when(F.col("pickup_datetime") == timestamp_literal(high), "equal").otherwise("late").alias("reason"))
 
@@ -171,7 +168,7 @@ def high_water_dropped_rows_job(spark: SparkSession, data_dir: str) -> DataFrame
     """Trips the 2020-01 refresh skips because they are not later than the mark."""
     run_dir = new_run_dir(spark, "high_water_dropped_rows")
     prior = _prior(spark, data_dir, f"{run_dir}/fct_trips")
-    return high_water_dropped(prior, build_fact(spark, data_dir))
+    return high_water_dropped(build_fact(spark, data_dir, known=prior), high_water(prior, "pickup_datetime"))
 
 
 @spark_job
@@ -180,9 +177,7 @@ def fact_add_new_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "fact_add_new_columns")
     path = f"{run_dir}/fct_trips"
     prior = _prior(spark, data_dir, path)
-    batch = (build_fact(spark, data_dir)
-             .join(prior.select("trip_id").distinct(), "trip_id", "left_anti")
-             .withColumn("pickup_date", F.to_date("pickup_datetime")))
+    batch = build_fact(spark, data_dir, known=prior).withColumn("pickup_date", F.to_date("pickup_datetime"))
     append_new_columns(spark, with_partition(batch), path, [FACT_PARTITION])
     return read_fact(spark, path, S.FACT_COLUMNS + ["pickup_date"])
 

@@ -168,9 +168,9 @@ def zones_dim_from(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_fact(spark: SparkSession, data_dir: str, green_filter=None,
-               yellow_filter=None) -> DataFrame:
-    """The full fact plan from the raw feeds (lazy; nothing is written)."""
-    trips = cleaned_from(spark, data_dir, green_filter, yellow_filter)
+               yellow_filter=None, known: DataFrame | None = None) -> DataFrame:
+    """The full fact plan from the raw feeds (lazy; nothing is written), without trips in ``known``."""
+    trips = cleaned_from(spark, data_dir, green_filter, yellow_filter, known)
     return fact_trips(trips, zones_dim_from(spark, data_dir))
 
 

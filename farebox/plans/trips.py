@@ -102,14 +102,30 @@ def unioned_from(spark: SparkSession, data_dir: str, green_filter=None,
     return union_trips(stage_green(green, distinct), stage_yellow(yellow, distinct))
 
 
+def without_trips(trips: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows of ``trips``, not keyed yet, whose trip id no row of ``known`` has.
+
+    A trip id stands for the trip key with the pickup to the second, so these are compared.  They
+    take less room than ids, and rows take less before they are described.
+    """
+    def second(column: str) -> F.Column:
+        return F.date_trunc("second", column).cast(T.TimestampNTZType())
+
+    ids = known.select(*[(second(c) if c == "pickup_datetime" else F.col(c)).alias(f"known_{c}") for c in S.TRIP_KEY])
+    same = [(second(c) if c == "pickup_datetime" else F.col(c)) == F.col(f"known_{c}") for c in S.TRIP_KEY]
+    return trips.join(ids, same, "left_anti")
+
+
 def cleaned_from(spark: SparkSession, data_dir: str, green_filter=None,
-                 yellow_filter=None) -> DataFrame:
-    """Cleaned trips from the raw feeds.
+                 yellow_filter=None, known: DataFrame | None = None) -> DataFrame:
+    """Cleaned trips from the raw feeds, without those whose trip id is in ``known``.
 
-    Exact copies are dropped last: rows that lie together by trip and maxima need no second shuffle.
+    Known trips are left out first, with all their rows.  Exact copies are dropped last: rows that
+    lie together by trip need no second shuffle.
     """
     rows = unioned_from(spark, data_dir, green_filter, yellow_filter, distinct=False)
-    kept = keep_group_maxima(rows, S.TRIP_KEY, S.TRIP_MEASURES).distinct()
+    wanted = rows if known is None else without_trips(rows, known)
+    kept = keep_group_maxima(wanted, S.TRIP_KEY, S.TRIP_MEASURES, maxima_from=rows).distinct()
     return key_and_describe(kept, read_table(spark, data_dir, "payment_types"))
 
 

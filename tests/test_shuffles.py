@@ -8,6 +8,7 @@ import pytest
 
 from farebox.operators.dedupe import keep_group_maxima
 from farebox.plans.corrections import CHANGES, changes_of, current_trips
+from farebox.plans.trips import trip_id, without_trips
 from farebox.plans.zones import fact_as_of_pickup
 from farebox.schemas import CLEAN_COLUMNS
 
@@ -74,3 +75,15 @@ def test_stored_trips_are_not_shuffled_for_the_few_that_arrive_late(spark, plan)
     current = current_trips(stored.union(spark.createDataFrame([change(3, "replaced", "2020-02")], CHANGES)))
     assert "SortMergeJoin" not in plan(current)
     assert sorted(r.pickup_datetime.second for r in current.collect()) == [0, 1, 2, 4]
+
+
+def test_known_trips_are_left_out_as_their_ids_would_be(spark):
+    layout = "vendor_id int, pickup_datetime timestamp_ntz, pu_location_id int, do_location_id int, taxi_type string"
+    at = dt.datetime(2020, 1, 1, 8, 30, 5)
+    known = spark.createDataFrame([(1, at, 4, 5, "green")], layout)
+    trips = spark.createDataFrame([
+        (1, at.replace(microsecond=250), 4, 5, "green"), (1, at.replace(second=6), 4, 5, "green"),
+        (1, at, 4, 5, "yellow"), (None, at, 4, 5, "green")], layout)
+    by_id = trips.withColumn("id", trip_id()).join(known.select(trip_id().alias("id")), "id", "left_anti").drop("id")
+    left = without_trips(trips, known)
+    assert left.count() == 3 and left.exceptAll(by_id).count() == 0
