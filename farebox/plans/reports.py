@@ -29,7 +29,6 @@ from farebox.plans.marts import (
     build_fact,
     monthly_rollup,
     rollup_lazy,
-    written_fact,
     zones_dim_from,
 )
 from farebox.plans.staging import stage_fhv
@@ -466,8 +465,18 @@ def source_freshness_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @spark_job
 def nest_trips_bounds_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone and day's trips in ordered rows of at most 50."""
-    return nest_trips_in_parts(written_fact(spark, data_dir))
+    """Each zone and day's trips in ordered rows of at most 50.
+
+    Only the columns that are nested are stored, and trip ids travel as bytes, which sort like
+    their text and take half the room.
+    """
+    path = f"{new_run_dir(spark, 'nest_trips_bounds')}/trips"
+    write_table(build_fact(spark, data_dir).select(
+        F.unhex("trip_id").alias("trip_id"), "pu_location_id", "pickup_datetime", "dropoff_datetime",
+        "do_location_id", "total_amount"), path)
+    parts = nest_trips_in_parts(spark.read.parquet(path))
+    return parts.withColumn("trips", F.transform(
+        "trips", lambda trip: trip.withField("trip_id", F.lower(F.hex(trip["trip_id"])))))
 
 
 @spark_job
