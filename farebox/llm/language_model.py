@@ -192,23 +192,24 @@ def _numbers(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
-_ASKED = "part int, block string, keys binary, first binary, second binary"
+_ASKED = "part int, block string, keys binary, first binary, second binary, wanted binary"
 _ANSWERED = "block string, part int, answer binary"
 
 
-def _questions(name: str, keys: np.ndarray, first: np.ndarray, second: np.ndarray | None,
-               parts: int) -> pa.RecordBatch:
-    """A block's ascending keys with one or two numbers each, dealt into ranges of keys."""
+def _questions(name: str, keys: np.ndarray, numbers: list[np.ndarray], parts: int) -> pa.RecordBatch:
+    """A block's ascending keys with up to three numbers each, dealt into ranges of keys."""
     bounds = [(k << 64) // parts for k in range(1, parts)]
     cuts = [0, *np.searchsorted(keys, np.array(bounds, np.uint64)).tolist(), len(keys)]
     spans = [(p, a, b) for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
-    return _asked([(p, name, _bytes(np.diff(keys[a:b], prepend=np.uint64(0))), _bytes(first[a:b]),
-                    None if second is None else _bytes(second[a:b])) for p, a, b in spans])
+    return _asked([(p, name, _bytes(np.diff(keys[a:b], prepend=np.uint64(0))), *(_bytes(n[a:b]) for n in numbers))
+                   for p, a, b in spans])
 
 
 def _asked(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = {"part": pa.int32(), "block": pa.string(), "keys": pa.binary(), "first": pa.binary(), "second": pa.binary()}
-    return pa.record_batch({c: pa.array([r[i] for r in rows], t) for i, (c, t) in enumerate(kinds.items())})
+    kinds = {"part": pa.int32(), "block": pa.string(), "keys": pa.binary(), "first": pa.binary(), "second": pa.binary(),
+             "wanted": pa.binary()}
+    return pa.record_batch({c: pa.array([r[i] if i < len(r) else None for r in rows], t)
+                            for i, (c, t) in enumerate(kinds.items())})
 
 
 def _totals_of(counts: np.ndarray) -> np.ndarray:
@@ -241,7 +242,7 @@ def _count_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _sum_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The weight that follows from the two sums of every asked key."""
+    """The weight that follows from the two sums of every asked key, for those who want it."""
     rows = [r for b in batches for r in b.to_pylist()]
     if not rows:
         return
@@ -249,7 +250,8 @@ def _sum_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     _, place = np.unique(np.concatenate(keys), return_inverse=True)
     mass, known = (np.bincount(place, weights=np.concatenate([_numbers(r[c], np.float64) for r in rows]))
                    for c in ("first", "second"))
-    yield _answers(rows, keys, _weight(mass, known)[place], [])
+    wanted = [_numbers(r["wanted"], np.bool_) for r in rows]
+    yield _answers(rows, [k[w] for k, w in zip(keys, wanted)], _weight(mass, known)[place[np.concatenate(wanted)]], [])
 
 
 def _weight(mass: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -272,14 +274,14 @@ def _stored(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
 def _ask(stored: DataFrame, question: Callable[[Block], tuple], reduce: Callable, parts: int, step: str) -> str:
     """Put a question about every block's keys and store the answers by block.
 
-    A question has ascending keys, one or two numbers for each, and the totals of the keys it leaves out.
+    A question has ascending keys, up to three numbers for each, and the totals of the keys it leaves out.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _stored(batches):
-            *numbers, left_out = question(block)
-            yield _questions(block.name, *numbers, parts)
+            keys, *numbers, left_out = question(block)
+            yield _questions(block.name, keys, numbers, parts)
             if left_out is not None:
-                yield _asked([(int(block.hashes[-1] % np.uint64(parts)), _TOTALS, b"", _bytes(left_out), None)])
+                yield _asked([(int(block.hashes[-1] % np.uint64(parts)), _TOTALS, b"", _bytes(left_out))])
 
     folder = new_run_dir(stored.sparkSession, step)
     stored.mapInArrow(run, _ASKED).repartitionById(parts, "part").mapInArrow(reduce, _ANSWERED) \
@@ -364,7 +366,8 @@ class Model:
 
         Then which of them other blocks hold, and, added up over the words this block counts after
         each, their probabilities after it and after it without its first word.  Those words
-        were seen after the shorter context too, so no other weight is needed.
+        were seen after the shorter context too, so no other weight is needed.  Last, which of the
+        contexts stand before a word never seen there: only for these will the block use a weight.
         """
         chances, rows = self.seen_chances(found), []
         for seen, chance, lower in zip(found[1:], chances[1:], chances):
@@ -372,7 +375,8 @@ class Model:
             own = (seen.own & (seen.total > 0))[seen.weighed]
             sums = [np.bincount(place[own], c[seen.weighed][own], len(contexts))
                     for c in (chance, lower[seen.without_first])]
-            rows.append((contexts, seen.context_shared[seen.weighed][at], *sums))
+            unseen = np.bincount(place[seen.total[seen.weighed] == 0], minlength=len(contexts)) > 0
+            rows.append((contexts, seen.context_shared[seen.weighed][at], *sums, unseen))
         columns = [np.concatenate(c) for c in zip(*rows)]
         order = np.argsort(columns[0])
         return tuple(c[order] for c in columns)
@@ -383,9 +387,9 @@ class Model:
         single = self.discounts[0]
         chance = np.where(found[0].total > 0, chance, 1 - single.mass / (single.total + 1))
         if longer:
-            contexts, shared, mass, known = self.left_over(found)
+            contexts, shared, mass, known, used = self.left_over(found)
             weight = _weight(mass, known)
-            weight[shared] = _answer(self.weights, block.name, np.float64)
+            weight[shared & used] = _answer(self.weights, block.name, np.float64)
         for seen, direct in zip(found[1:], longer):
             lower, unseen = chance[seen.without_first], seen.weighed & (seen.total == 0)
             lower[unseen] *= weight[np.searchsorted(contexts, seen.contexts[unseen])]
@@ -416,14 +420,15 @@ def score(docs: DataFrame, trains: F.Column, id_col: str = "doc_id", text_col: s
     for length in range(1, order + 1):
         def count(block: Block, length: int = length, model: Model = model):
             found = model.sequences(block, length)[-1]
-            return found.keys[found.asked], found.here[found.asked], None, _totals_of(found.here[~found.asked] >> 1)
+            return found.keys[found.asked], found.here[found.asked], _totals_of(found.here[~found.asked] >> 1)
 
         table = _ask(stored, count, _count_answers, parts, f"counts-of-{length}-words")
         model = Model([*model.counts, table], [*model.discounts, Discounts.read(spark, table)])
     if order > 1:
         def weigh(block: Block, model: Model = model):
-            contexts, shared, mass, known = model.left_over(model.sequences(block, order))
-            return contexts[shared], mass[shared], known[shared], None
+            contexts, shared, mass, known, used = model.left_over(model.sequences(block, order))
+            asked = shared & (used | (mass > 0))
+            return contexts[asked], mass[asked], known[asked], used[asked], None
 
         model = Model(model.counts, model.discounts, _ask(stored, weigh, _sum_answers, parts, "backoff-weights"))
 

@@ -245,6 +245,18 @@ def test_language_model_sums_to_one_and_counts_exactly(spark, stored, order):
         assert math.isclose(r.score, expected, rel_tol=1e-9)
 
 
+def test_language_model_stores_only_the_weights_it_uses(spark, monkeypatch):
+    """A text that training holds word for word never backs off, whatever contexts it shares with others."""
+    folders, ask = {}, language_model._ask
+    monkeypatch.setattr(language_model, "_ask", lambda *args: folders.setdefault(args[-1], ask(*args)))
+    words = [f"w{i * i % 37}" for i in range(400)]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i in range(6)], "doc_id long, text string").repartition(3)
+    scores = {r.score for r in language_model.score(docs, F.col("doc_id") % 2 == 0, block_words=300).collect()}
+    stored = spark.read.parquet(folders["backoff-weights"]).collect()
+    assert len(scores) == 1
+    assert sum(len(language_model._numbers(bytes(r.answer), np.float64)) for r in stored) == 0
+
+
 def test_training_order_is_a_permutation_and_reads_back(spark, stored):
     for total in (1, 2, 5, 1000):
         assert sorted(training_order.slots(np.arange(total), total, 9)) == list(range(total))
