@@ -56,7 +56,16 @@ def keep_group_maxima(df: DataFrame, keys: list[str], measures: list[str],
     all rows of ``df``, repeats aside: the rows before exact copies are removed
     cost less, and rows that only raise the maxima may be added.
     """
-    maxima = group_spread(df if maxima_from is None else maxima_from, keys, measures).filter("uneven and whole")
+    return with_maxima(df, differing_maxima(df if maxima_from is None else maxima_from, keys, measures), keys, measures)
+
+
+def differing_maxima(df: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
+    """The spread of the keys whose rows differ in a measure, and of which a row could hold all maxima."""
+    return group_spread(df, keys, measures).filter("uneven and whole")
+
+
+def with_maxima(df: DataFrame, maxima: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
+    """``keep_group_maxima`` of ``df`` by its ``differing_maxima``, which may have been stored before."""
     complete = df.filter(_not_null(keys + measures))
     joined = complete.join(maxima, [F.col(k) == F.col(f"of_{k}") for k in keys], "left")
     for m in measures:

@@ -27,6 +27,7 @@ from farebox.operators.quality import (
     unique,
     unique_combination,
 )
+from farebox.plans.corrections import sent_if_few
 from farebox.plans.marts import (
     build_fact,
     dim_vendors,
@@ -37,7 +38,7 @@ from farebox.plans.marts import (
     store_fact,
 )
 from farebox.plans.staging import stage_fhv, stage_green, stage_yellow
-from farebox.plans.trips import clean_trips, cleaned_from, union_trips
+from farebox.plans.trips import clean_trips, cleaned_from, trip_maxima, union_trips
 from farebox.session import new_run_dir, spark_job
 from farebox.sources.tables import external_parquet, read_table
 from farebox.sources.writers import write_table
@@ -115,7 +116,10 @@ def build_models(spark: SparkSession, data_dir: str, run_dir: str,
         "dim_zones": kept(dim_zones(read_table(spark, data_dir, "taxi_zones")), "dim_zones"),
     }
     staged = union_trips(tables["stg_green_taxi_trips"], tables["stg_yellow_taxi_trips"])
-    tables["int_trips"] = kept(clean_trips(staged, payments), "int_trips")
+    # Stored first, the maxima are counted before the join: if few, no trip is shuffled for them.
+    maxima = kept(trip_maxima(staged), "_trip_maxima")
+    cleaned = clean_trips(staged, payments, maxima=sent_if_few(maxima, maxima.count()))
+    tables["int_trips"] = kept(cleaned, "int_trips")
     fact = fact_trips(tables["int_trips"], tables["dim_zones"])
     store_fact(counts.watch(fact, "fct_trips"), f"{run_dir}/fct_trips")
     tables["fct_trips"] = read_fact(spark, f"{run_dir}/fct_trips")

@@ -11,7 +11,9 @@ from farebox.functions.keys import surrogate_key
 from farebox.operators.dedupe import (
     count_kept_by_maxima,
     deduplicate_scalable,
+    differing_maxima,
     keep_group_maxima,
+    with_maxima,
 )
 from farebox.operators.lookups import lookup_default
 from farebox.plans.staging import stage_green, stage_yellow
@@ -52,14 +54,23 @@ def key_and_describe(trips: DataFrame, payments: DataFrame) -> DataFrame:
             .select(*S.CLEAN_COLUMNS))
 
 
+def trip_maxima(unioned: DataFrame) -> DataFrame:
+    """The maxima of the trip keys whose rows differ in a measure: few, since few trips are corrected."""
+    return differing_maxima(unioned, S.TRIP_KEY, S.TRIP_MEASURES)
+
+
 def clean_trips(unioned: DataFrame, payments: DataFrame,
-                maxima_from: DataFrame | None = None) -> DataFrame:
+                maxima_from: DataFrame | None = None, maxima: DataFrame | None = None) -> DataFrame:
     """Trips holding every group maximum of their key, keyed and described.
 
     ``maxima_from`` may give the unioned rows before exact copies are removed;
-    the maxima are the same and cost less to compute from it.
+    the maxima are the same and cost less to compute from it.  ``maxima`` may give
+    those of ``trip_maxima`` instead.
     """
-    kept = keep_group_maxima(unioned, S.TRIP_KEY, S.TRIP_MEASURES, maxima_from)
+    if maxima is None:
+        kept = keep_group_maxima(unioned, S.TRIP_KEY, S.TRIP_MEASURES, maxima_from)
+    else:
+        kept = with_maxima(unioned, maxima, S.TRIP_KEY, S.TRIP_MEASURES)
     return key_and_describe(kept, payments)
 
 

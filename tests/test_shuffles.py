@@ -7,10 +7,13 @@ import datetime as dt
 import pytest
 
 from farebox.operators.dedupe import keep_group_maxima
+from farebox.operators.quality import RowCheckCounts
+from farebox.plans import checks
 from farebox.plans.corrections import CHANGES, changes_of, current_trips
 from farebox.plans.trips import trip_id, without_trips
 from farebox.plans.zones import fact_as_of_pickup
-from farebox.schemas import CLEAN_COLUMNS
+from farebox.schemas import CLEAN_COLUMNS, FEED_RAW
+from farebox.session import new_run_dir
 
 
 @pytest.fixture
@@ -87,3 +90,32 @@ def test_known_trips_are_left_out_as_their_ids_would_be(spark):
     by_id = trips.withColumn("id", trip_id()).join(known.select(trip_id().alias("id")), "id", "left_anti").drop("id")
     left = without_trips(trips, known)
     assert left.count() == 3 and left.exceptAll(by_id).count() == 0
+
+
+def test_building_the_models_shuffles_no_trips_for_the_few_maxima(spark, plan, monkeypatch):
+    folder = new_run_dir(spark, "test-models")
+
+    def raw(column: str) -> str:
+        if column.lower().endswith("datetime"):
+            return f"timestamp_ntz'2020-01-02 03:04:05' as {column}"
+        if column == "trip_distance":  # two lengths of each trip
+            return "cast(id div 10 as double) as trip_distance"
+        kind = "string" if "flag" in column or "base" in column.lower() else "double"
+        return f"cast(id % 10 as {kind}) as {column}"
+
+    for feed, columns in FEED_RAW.items():
+        spark.range(20).selectExpr(*map(raw, columns)).write.parquet(f"{folder}/{feed}_tripdata.parquet")
+    spark.sql("select 1L locationid, 'b' borough, 'z' zone, 's' service_zone").write.parquet(f"{folder}/taxi_zones.parquet")
+    spark.sql("select 1L payment_type, 'Card' description").write.parquet(f"{folder}/payment_types.parquet")
+    plans, clean = [], checks.clean_trips
+
+    def cleaned(*args, **kwargs):
+        trips = clean(*args, **kwargs)
+        plans.append(plan(trips))
+        return trips
+
+    monkeypatch.setattr(checks, "clean_trips", cleaned)
+    trips = checks.build_models(spark, folder, f"{folder}/models", RowCheckCounts([]))["int_trips"]
+    assert "hashpartitioning(vendor_id" not in plans[0]
+    assert sorted((r.taxi_type, r.vendor_id, int(r.trip_distance)) for r in trips.collect()) == [
+        (taxi, vendor, 1) for taxi in ("green", "yellow") for vendor in range(10)]
