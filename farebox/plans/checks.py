@@ -61,6 +61,12 @@ def _unique(table: str, column: str) -> Check:
                  failures=lambda t: unique(t[table], column))
 
 
+def _unique_trip_id(table: str) -> Check:
+    """Trip ids are hex text; as bytes, half of it is shuffled."""
+    return Check(f"unique_{table}_trip_id", table, "set",
+                 failures=lambda t: unique(t[table].select(F.unhex("trip_id").alias("trip_id")), "trip_id"))
+
+
 def _relationship(table: str, column: str, parent: str, field_: str) -> Check:
     return Check(f"relationships_{table}_{column}__{field_}__{parent}", table, "set",
                  failures=lambda t: relationships(t[table], column, t[parent], field_))
@@ -73,12 +79,12 @@ def declared_checks() -> list[Check]:
         checks += [_nn(table, c) for c in ("vendor_id", "pickup_datetime", "dropoff_datetime")]
     checks += [_nn("int_trips", c) for c in
                ("trip_id", "vendor_id", "pickup_datetime", "dropoff_datetime", "taxi_type")]
-    checks += [_unique("int_trips", "trip_id"),
+    checks += [_unique_trip_id("int_trips"),
                _accepted("int_trips", "taxi_type", TAXI_TYPES),
                _accepted("int_trips", "payment_type", PAYMENT_CODES)]
     checks += [_unique("dim_vendors", "vendor_id"), _nn("dim_vendors", "vendor_id"),
                _unique("dim_zones", "location_id"), _nn("dim_zones", "location_id")]
-    checks += [_unique("fct_trips", "trip_id")]
+    checks += [_unique_trip_id("fct_trips")]
     checks += [_nn("fct_trips", c) for c in S.FACT_NOT_NULL]
     checks += [_relationship("fct_trips", "pu_location_id", "dim_zones", "location_id"),
                _relationship("fct_trips", "do_location_id", "dim_zones", "location_id"),
