@@ -97,7 +97,8 @@ def in_partitions(df: DataFrame, parts: DataFrame, partition_cols: list[str]) ->
 
     The smallest and largest listed values bound the scan, so folders outside
     them are pruned when the query is planned; a null-safe semi join then
-    keeps exactly the listed ones.
+    keeps exactly the listed ones.  ``parts`` holds one row per partition, so it
+    is sent to every task and the rows of ``df`` are not shuffled.
     """
     bounds = parts.agg(*[f(c) for c in partition_cols for f in (F.min, F.max)]).first()
     for i, c in enumerate(partition_cols):
@@ -106,7 +107,7 @@ def in_partitions(df: DataFrame, parts: DataFrame, partition_cols: list[str]) ->
             df = df.filter(F.col(c).between(low, high) | F.col(c).isNull())
     listed = parts.select(*[F.col(c).alias(f"__p_{c}") for c in partition_cols])
     same = [F.col(c).eqNullSafe(F.col(f"__p_{c}")) for c in partition_cols]
-    return df.join(listed, reduce(lambda a, b: a & b, same), "left_semi")
+    return df.join(F.broadcast(listed), reduce(lambda a, b: a & b, same), "left_semi")
 
 
 def _clear_partition(rows: DataFrame, path: str, partition: dict[str, object]) -> None:

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from farebox.operators.dedupe import keep_group_maxima
+from farebox.operators.merge import in_partitions
 from farebox.operators.quality import RowCheckCounts
 from farebox.plans import checks
 from farebox.plans.corrections import CHANGES, changes_of, current_trips
@@ -119,3 +120,13 @@ def test_building_the_models_shuffles_no_trips_for_the_few_maxima(spark, plan, m
     assert "hashpartitioning(vendor_id" not in plans[0]
     assert sorted((r.taxi_type, r.vendor_id, int(r.trip_distance)) for r in trips.collect()) == [
         (taxi, vendor, 1) for taxi in ("green", "yellow") for vendor in range(10)]
+
+
+def test_stored_rows_are_not_shuffled_to_pick_their_partitions(spark, plan):
+    layout = "row int, day date"
+    days = [dt.date(2020, 1, 1), dt.date(2020, 1, 2), dt.date(2020, 1, 3), None]
+    stored = spark.createDataFrame([(i, day) for i, day in enumerate(days * 2)], layout)
+    touched = spark.createDataFrame([(0, days[0]), (0, days[2]), (1, days[2]), (0, None)], layout).select("day").distinct()
+    picked = in_partitions(stored, touched, ["day"])
+    assert "SortMergeJoin" not in plan(picked)
+    assert sorted(r.row for r in picked.collect()) == [0, 2, 3, 4, 6, 7]
