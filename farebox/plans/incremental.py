@@ -38,6 +38,7 @@ from farebox.plans.marts import (
     with_partition,
 )
 from farebox.session import new_run_dir, spark_job
+from farebox.sources.tables import read_table
 from farebox.sources.writers import write_partitioned
 
 
@@ -46,10 +47,27 @@ def _file_month_at_most(month: str, before: bool = False) -> Column:
     return m < F.lit(month) if before else m <= F.lit(month)
 
 
-def fact_builder(spark: SparkSession, data_dir: str, file_filter: Column | None = None):
+def feeds_by_file_month(spark: SparkSession, data_dir: str, location: str) -> dict[str, DataFrame]:
+    """The raw green and yellow trips, stored by ``file_month`` and ordered by pickup.
+
+    A refresh then opens only the folders up to its month and skips the parts of them that hold no
+    later pickup, instead of reading all raw trips.  A file without a month in its name comes first.
+    """
+    feeds = {}
+    for feed, pickup in (("green", "lpep_pickup_datetime"), ("yellow", "tpep_pickup_datetime")):
+        raw = read_table(spark, data_dir, f"{feed}_tripdata")
+        rows = raw.withColumn("file_month", month_of_file("source_file")).drop("source_file").replace("", "-", "file_month")
+        write_partitioned(rows, f"{location}/{feed}", ["file_month"], cluster_cols=[pickup])
+        feeds[feed] = spark.read.schema(rows.schema).parquet(f"{location}/{feed}")
+    return feeds
+
+
+def fact_builder(spark: SparkSession, data_dir: str, file_filter: Column | None = None,
+                 feeds: dict[str, DataFrame] | None = None):
     """A function of the high-water mark giving the batch fact above it.
 
-    ``file_filter`` restricts the raw rows (e.g. to files up to a month).
+    ``file_filter`` restricts the raw rows (e.g. to files up to a month), which may come from
+    ``feeds_by_file_month``.
     """
     def build(high) -> DataFrame:
         green, yellow = file_filter, file_filter
@@ -58,7 +76,7 @@ def fact_builder(spark: SparkSession, data_dir: str, file_filter: Column | None
             y = F.col("tpep_pickup_datetime") > timestamp_literal(high)
             green = g if green is None else green & g
             yellow = y if yellow is None else yellow & y
-        return build_fact(spark, data_dir, green, yellow)
+        return build_fact(spark, data_dir, green, yellow, feeds=feeds)
     return build
 
 
@@ -132,12 +150,14 @@ def monthly_sequence(spark: SparkSession, data_dir: str, run_dir: str, first: st
     """Grow the fact month by month, as a monthly schedule would.
 
     Each month's batch is the fact of raw files up to that month; each run
-    reads only the pickups above the current mark.  Each run's output is a
-    written table, so lineage never grows across months.
+    reads only the pickups above the current mark, for which the raw trips are
+    stored by file month once.  Each run's output is a written table, so lineage
+    never grows across months.
     """
+    feeds = feeds_by_file_month(spark, data_dir, f"{run_dir}/raw_trips")
     fact_path, rollup_path = f"{run_dir}/fct_trips", f"{run_dir}/agg_monthly_zone_revenue"
     for month in months_between(first, last):
-        build = fact_builder(spark, data_dir, _file_month_at_most(month))
+        build = fact_builder(spark, data_dir, F.col("file_month") <= month, feeds)
         refresh_fact(spark, fact_path, build, f"{run_dir}/_staging", rollup_path if with_rollup else None)
     return fact_path, rollup_path
 

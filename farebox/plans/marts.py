@@ -168,9 +168,10 @@ def zones_dim_from(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_fact(spark: SparkSession, data_dir: str, green_filter=None,
-               yellow_filter=None, known: DataFrame | None = None) -> DataFrame:
+               yellow_filter=None, known: DataFrame | None = None,
+               feeds: dict[str, DataFrame] | None = None) -> DataFrame:
     """The full fact plan from the raw feeds (lazy; nothing is written), without trips in ``known``."""
-    trips = cleaned_from(spark, data_dir, green_filter, yellow_filter, known)
+    trips = cleaned_from(spark, data_dir, green_filter, yellow_filter, known, feeds)
     return fact_trips(trips, zones_dim_from(spark, data_dir))
 
 

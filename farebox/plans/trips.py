@@ -102,10 +102,14 @@ def key_audit(trips: DataFrame) -> DataFrame:
 
 
 def unioned_from(spark: SparkSession, data_dir: str, green_filter=None,
-                 yellow_filter=None, distinct: bool = True) -> DataFrame:
-    """Unioned trips from the raw feeds, each optionally pre-filtered."""
-    green = read_table(spark, data_dir, "green_tripdata")
-    yellow = read_table(spark, data_dir, "yellow_tripdata")
+                 yellow_filter=None, distinct: bool = True,
+                 feeds: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Unioned trips from the raw feeds, each optionally pre-filtered.
+
+    ``feeds`` may give the raw ``green`` and ``yellow`` rows, if they are stored elsewhere too.
+    """
+    green, yellow = (feeds[feed] if feeds else read_table(spark, data_dir, f"{feed}_tripdata")
+                     for feed in ("green", "yellow"))
     if green_filter is not None:
         green = green.filter(green_filter)
     if yellow_filter is not None:
@@ -128,13 +132,14 @@ def without_trips(trips: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def cleaned_from(spark: SparkSession, data_dir: str, green_filter=None,
-                 yellow_filter=None, known: DataFrame | None = None) -> DataFrame:
+                 yellow_filter=None, known: DataFrame | None = None,
+                 feeds: dict[str, DataFrame] | None = None) -> DataFrame:
     """Cleaned trips from the raw feeds, without those whose trip id is in ``known``.
 
     Known trips are left out first, with all their rows.  Exact copies are dropped last: rows that
     lie together by trip need no second shuffle.
     """
-    rows = unioned_from(spark, data_dir, green_filter, yellow_filter, distinct=False)
+    rows = unioned_from(spark, data_dir, green_filter, yellow_filter, distinct=False, feeds=feeds)
     wanted = rows if known is None else without_trips(rows, known)
     kept = keep_group_maxima(wanted, S.TRIP_KEY, S.TRIP_MEASURES, maxima_from=rows).distinct()
     return key_and_describe(kept, read_table(spark, data_dir, "payment_types"))

@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from farebox.operators.dedupe import keep_group_maxima
 from farebox.operators.merge import in_partitions
 from farebox.operators.quality import RowCheckCounts
-from farebox.plans import checks
+from farebox.plans import checks, trips
 from farebox.plans.corrections import CHANGES, changes_of, current_trips
+from farebox.plans.incremental import feeds_by_file_month, monthly_sequence
 from farebox.plans.trips import trip_id, without_trips
 from farebox.plans.zones import fact_as_of_pickup
 from farebox.schemas import CLEAN_COLUMNS, FEED_RAW
@@ -130,3 +132,24 @@ def test_stored_rows_are_not_shuffled_to_pick_their_partitions(spark, plan):
     picked = in_partitions(stored, touched, ["day"])
     assert "SortMergeJoin" not in plan(picked)
     assert sorted(r.row for r in picked.collect()) == [0, 2, 3, 4, 6, 7]
+
+
+def test_monthly_refreshes_do_not_read_all_raw_trips_again(spark, sf001, monkeypatch):
+    read, names = trips.read_table, []
+    monkeypatch.setattr(trips, "read_table", lambda *args: names.append(args[-1]) or read(*args))
+    monthly_sequence(spark, sf001, new_run_dir(spark, "test-months"), "2019-01", "2019-02")
+    assert set(names) == {"payment_types"}
+
+
+def test_a_month_opens_only_the_files_up_to_it(spark, plan):
+    folder = new_run_dir(spark, "test-files")
+    # Made-up trips; one file has no month in its name, and there are no green trips.
+    rows = spark.createDataFrame([(1, "yellow_2019-02"), (2, "yellow_2019-01"), (3, "yellow"), (4, "yellow_2019-03")],
+                                 "VendorID long, source_file string")
+    for feed, pickup, some in (("green", "lpep_pickup_datetime", rows.limit(0)), ("yellow", "tpep_pickup_datetime", rows)):
+        some.withColumn(pickup, F.lit("2019-01-01").cast("timestamp_ntz")).write.parquet(f"{folder}/{feed}_tripdata.parquet")
+    feeds = feeds_by_file_month(spark, folder, f"{folder}/stored")
+    opened = {feed: rows.filter("file_month <= '2019-02'") for feed, rows in feeds.items()}
+    assert "PartitionFilters: [isnotnull(file_month" in plan(opened["yellow"])
+    assert sorted(r.VendorID for r in opened["yellow"].collect()) == [1, 2, 3]
+    assert opened["green"].count() == 0
