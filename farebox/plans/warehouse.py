@@ -122,12 +122,17 @@ def partition_schemes() -> dict[str, Column]:
     }
 
 
-def compare_layouts(df: DataFrame, schemes: dict[str, Column], location: str) -> DataFrame:
-    """Write ``df`` once under each scheme and count rows and files per partition."""
+def compare_layouts(df: DataFrame, schemes: dict[str, Column], location: str,
+                    fine: tuple[str, ...] = ("hour",)) -> DataFrame:
+    """Write ``df`` once under each scheme and count rows and files per partition.
+
+    Only for the ``fine`` schemes, of thousands of partitions, are rows shuffled to gather each
+    partition in few files.  Under the others each task writes its rows where they are.
+    """
     found = []
     for scheme, value in schemes.items():
         copy = df.withColumn("partition_value", value)
-        write_partitioned(copy, f"{location}/{scheme}", ["partition_value"], rebalance=True)
+        write_partitioned(copy, f"{location}/{scheme}", ["partition_value"], rebalance=scheme in fine)
         back = df.sparkSession.read.schema(copy.schema).parquet(f"{location}/{scheme}")
         found.append(partition_stats(back, "partition_value").select(
             F.lit(scheme).alias("scheme"), "partition_value", "n_rows", "n_files"))

@@ -14,6 +14,7 @@ from farebox.plans import checks, trips
 from farebox.plans.corrections import CHANGES, changes_of, current_trips
 from farebox.plans.incremental import feeds_by_file_month, monthly_sequence
 from farebox.plans.trips import trip_id, without_trips
+from farebox.plans.warehouse import compare_layouts
 from farebox.plans.zones import fact_as_of_pickup
 from farebox.schemas import CLEAN_COLUMNS, FEED_RAW
 from farebox.session import new_run_dir
@@ -134,6 +135,12 @@ def test_stored_rows_are_not_shuffled_to_pick_their_partitions(spark, plan):
     assert sorted(r.row for r in picked.collect()) == [0, 2, 3, 4, 6, 7]
 
 
+def test_only_fine_layouts_gather_their_partitions(spark):
+    rows = spark.range(0, 8, 1, 4).select("id")
+    layouts = compare_layouts(rows, {"hour": F.lit("a"), "month": F.lit("a")}, new_run_dir(spark, "test-layouts"))
+    assert sorted(map(tuple, layouts.collect())) == [("hour", "a", 8, 1), ("month", "a", 8, 4)]
+
+
 def test_monthly_refreshes_do_not_read_all_raw_trips_again(spark, sf001, monkeypatch):
     read, names = trips.read_table, []
     monkeypatch.setattr(trips, "read_table", lambda *args: names.append(args[-1]) or read(*args))
